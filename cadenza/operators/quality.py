@@ -8,7 +8,7 @@ clean and star tables, so that a load can be blocked before it writes.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,7 +101,7 @@ class Contract:
         key: list[str],
         nullable: Iterable[str] = (),
         lengths: dict[str, int] | None = None,
-        checks: dict[str, Column] | None = None,
+        checks: dict[str, Callable[[], Column]] | None = None,
     ):
         self.name = name
         self.key = key
@@ -116,14 +116,14 @@ CONTRACTS = {
         ["event_id"],
         nullable=["device_id", "silver_loaded_at"],
         lengths={"source": 20},
-        checks={"ms_played": F.col("ms_played") >= 0},
+        checks={"ms_played": lambda: F.col("ms_played") >= 0},
     ),
     "history": Contract(
         "history",
         ["user_id", "valid_from"],
         nullable=["country", "valid_to"],
         lengths={"country": 2, "plan_code": 30},
-        checks={"valid_to": F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))},
+        checks={"valid_to": lambda: F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))},
     ),
     "dim_user": Contract("dim_user", ["user_sk"], nullable=["country", "valid_to"]),
     "dim_content": Contract(
@@ -131,7 +131,7 @@ CONTRACTS = {
         ["content_sk"],
         nullable=["artist_name"],
         lengths={"title": 300, "content_type": 20, "artist_name": 200},
-        checks={"duration_seconds": F.col("duration_seconds") > 0},
+        checks={"duration_seconds": lambda: F.col("duration_seconds") > 0},
     ),
     "dim_device": Contract(
         "dim_device", ["device_sk"], nullable=["os_version"], lengths={"device_type": 20, "os_version": 50}
@@ -151,7 +151,7 @@ def row_rule_counts(df: DataFrame, contract: Contract) -> DataFrame:
     for c, limit in contract.lengths.items():
         aggs.append(F.count_if(F.coalesce(F.char_length(c) > limit, F.lit(False))).alias(f"{contract.name}.{c}.length"))
     for c, ok in contract.checks.items():
-        aggs.append(F.count_if(~F.coalesce(ok, F.lit(True))).alias(f"{contract.name}.{c}.check"))
+        aggs.append(F.count_if(~F.coalesce(ok(), F.lit(True))).alias(f"{contract.name}.{c}.check"))
     wide = df.agg(*aggs)
     names = [f"`{a}`" for a in wide.columns]
     stack = ", ".join(f"'{n[1:-1]}', {n}" for n in names)

@@ -292,9 +292,9 @@ def load_once(spark: SparkSession, source_dir: str) -> DataFrame:
     """Two guarded landings: the play batch into empty bronze, then raw deliveries (refused)."""
     sources = Sources(spark, source_dir)
     store = fresh_store(spark, "load-once")
-    first = W.land_playback(store, sources.playback_events)
+    first = W.land_playback(store, sources.playback_events, report=True)
     raw_rows = B.raw_as_bronze(sources.raw_deliveries).drop("delivery_id")
-    second = W.land_batch(store, raw_rows)
+    second = W.land_batch(store, raw_rows, report=True)
     rows = [(1, first.rows_offered, first.rows_landed, first.bronze_rows), (2, second.rows_offered, second.rows_landed, second.bronze_rows)]
     return _rows(spark, rows, "attempt int, rows_offered bigint, rows_landed bigint, bronze_rows bigint")
 
@@ -551,10 +551,8 @@ def incremental_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
     store, sources = _landed(spark, source_dir, "incremental", with_raw=False)
     W.load_silver(store)
     W.rebuild_star(store, sources)
-    before = {p.path for p in store.parts("silver")}
     W.append_deliveries(store, sources.raw_deliveries)
-    W.load_silver(store)
-    new_parts = [p for p in store.parts("silver") if p.path not in before]
+    new_parts = W.load_silver(store)
     days = [r["d"] for r in store.read_parts("silver", new_parts).select(utc_date("started_at").alias("d")).distinct().collect()]
     W.refresh_days(store, days)
     return store.read("fact")

@@ -61,53 +61,66 @@ class Landing:
     bronze_rows: int
 
 
-def land_batch(store: Store, batch: DataFrame) -> Landing:
+def land_batch(store: Store, batch: DataFrame, *, report: bool = False) -> Landing | None:
     """Append a batch of bronze rows only when bronze holds no row at all.
 
     ``batch`` carries the bronze text columns (see ``bronze.land_events``);
     ids are assigned here. Run against a non-empty bronze it adds nothing.
+    With ``report`` the offered, landed and resulting bronze row counts are
+    returned (three extra counting passes).
     """
     ensure_layers(store)
     bronze = store.read("bronze")
-    offered = batch.count()
     if not bronze.isEmpty():
-        return Landing(offered, 0, bronze.count())
-    if offered:
-        store.write("bronze", B.number_rows(batch, bronze), mode="append")
-    return Landing(offered, offered, store.read("bronze").count())
+        return Landing(batch.count(), 0, bronze.count()) if report else None
+    parts = store.stage("bronze", B.number_rows(batch, bronze))
+    store.commit({"bronze": Change(parts, "append")})
+    if not report:
+        return None
+    landed = store.read_parts("bronze", parts).count()
+    return Landing(landed, landed, store.read("bronze").count())
 
 
-def land_playback(store: Store, events: DataFrame, **kwargs) -> Landing:
+def land_playback(store: Store, events: DataFrame, *, report: bool = False, **kwargs) -> Landing | None:
     """Land operational plays as text with provenance, once."""
-    return land_batch(store, B.land_events(events, **kwargs))
+    return land_batch(store, B.land_events(events, **kwargs), report=report)
+
 
+def append_deliveries(store: Store, raw: DataFrame, *, now=None) -> list[Part]:
+    """Append raw deliveries unchecked; ids grow with ``delivery_id`` above every existing id.
 
-def append_deliveries(store: Store, raw: DataFrame, *, now=None) -> int:
-    """Append raw deliveries unchecked; ids grow with ``delivery_id`` above every existing id."""
+    Returns the committed bronze parts holding the appended rows.
+    """
     ensure_layers(store)
     bronze = store.read("bronze")
     rows = B.number_rows(B.raw_as_bronze(raw, now=now), bronze, order_by="delivery_id")
-    store.write("bronze", rows, mode="append")
-    return raw.count()
+    parts = store.stage("bronze", rows)
+    store.commit({"bronze": Change(parts, "append")})
+    return parts
 
 
 # ---------------------------------------------------------------- silver
-def load_silver(store: Store, *, late_after: dt.timedelta = S.LATE_AFTER, loaded_at: dt.datetime | None = None, stop_before_commit: bool = False) -> int:
+def load_silver(
+    store: Store,
+    *,
+    late_after: dt.timedelta = S.LATE_AFTER,
+    loaded_at: dt.datetime | None = None,
+    stop_before_commit: bool = False,
+) -> list[Part]:
     """One silver load: insert the newest valid copy of every event id silver lacks.
 
     Fails without publishing if any gated row cannot be typed. Returns the
-    number of inserted rows.
+    committed silver parts holding the inserted rows.
     """
     ensure_layers(store)
     stamp = F.lit(loaded_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     candidates = S.clean_events(store.read("bronze"), late_after)
     fresh = S.insert_unseen(store.read("silver"), candidates, stamp)
     parts = store.stage("silver", fresh)
-    inserted = store.read_parts("silver", parts).count()
     if stop_before_commit:
         raise Interrupted("silver load stopped before its commit")
     store.commit({"silver": Change(parts, "append")})
-    return inserted
+    return parts
 
 
 # ---------------------------------------------------------------- gold

@@ -62,6 +62,25 @@ def warehouse(spark: SparkSession, source_dir: str) -> Store:
     return store
 
 
+_SETUPS: dict[tuple[str, str, str], Store] = {}
+
+
+def _from_setup(spark: SparkSession, source_dir: str, setup: str, build, name: str) -> Store:
+    """A private fork of a setup state built once per application and source folder.
+
+    Scenario queries change the warehouse (refresh, purge, append); each gets
+    its own fork, so they never see one another's changes, while the shared
+    starting state is built only once.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), setup)
+    with _LOCK:
+        base = _SETUPS.get(key)
+        if base is None:
+            base = build()
+            _SETUPS[key] = base
+    return base.fork(job_dir(spark, name))
+
+
 def _star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     store = warehouse(spark, source_dir)
     return {t: store.read(t) for t in ("silver", "history", "dim_user", "dim_content", "dim_device", "dim_date", "fact")}
@@ -345,6 +364,13 @@ def _two_loads(spark: SparkSession, source_dir: str, name: str, *, star_after_fi
     return store, sources
 
 
+def _incremental_start(spark: SparkSession, source_dir: str, name: str) -> Store:
+    """Star over load 1, then raw deliveries appended and load 2 (the start of the refresh jobs)."""
+    return _from_setup(
+        spark, source_dir, "incremental-start", lambda: _two_loads(spark, source_dir, "incremental-start", star_after_first=True)[0], name
+    )
+
+
 def merge_insert_only(spark: SparkSession, source_dir: str) -> DataFrame:
     store, _ = _two_loads(spark, source_dir, "merge")
     return store.read("silver")
@@ -506,7 +532,7 @@ def warehouse_full_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_append_new(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact of load 1, then new grains of the fact over load 2 appended (twice; the second adds nothing)."""
-    store, _ = _two_loads(spark, source_dir, "fact-append", star_after_first=True)
+    store = _incremental_start(spark, source_dir, "fact-append")
     dims = {t: store.read(t) for t in ("dim_user", "dim_content", "dim_device", "dim_date")}
     for _ in range(2):
         candidates = G.with_month_key(G.build_fact(store.read("silver"), dims["dim_user"], dims["dim_content"], dims["dim_device"], dims["dim_date"]))
@@ -515,14 +541,14 @@ def fact_append_new(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def refresh_window(spark: SparkSession, source_dir: str) -> DataFrame:
-    store, _ = _two_loads(spark, source_dir, "refresh", star_after_first=True)
+    store = _incremental_start(spark, source_dir, "refresh")
     W.refresh_window(store)
     return store.read("fact")
 
 
 def refresh_window_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     """A refresh stopped after staging, then run again: it resumes from the staged copy."""
-    store, _ = _two_loads(spark, source_dir, "refresh-restart", star_after_first=True)
+    store = _incremental_start(spark, source_dir, "refresh-restart")
     try:
         W.refresh_window(store, stop_after="staged")
     except W.Interrupted:
@@ -532,7 +558,7 @@ def refresh_window_restart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def window_play_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    store, _ = _two_loads(spark, source_dir, "window-count", star_after_first=True)
+    store = _incremental_start(spark, source_dir, "window-count")
     start, end = W.DEFAULT_REFRESH_START, W.DEFAULT_REFRESH_END
 
     def plays() -> int:
@@ -573,6 +599,6 @@ def monthly_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def purge_events(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources(spark, source_dir)
-    store = full_build(fresh_store(spark, "purge"), sources)
+    store = warehouse(spark, source_dir).fork(job_dir(spark, "purge"))
     counts = W.purge_events(store, W.purge_ids(sources.purge_requests))
     return _rows(spark, [(t, b, a) for t, (b, a) in counts.items()], "layer string, rows_before bigint, rows_after bigint")

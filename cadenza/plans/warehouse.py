@@ -322,7 +322,7 @@ def _rewrite_without(store: Store, table: str, doomed: DataFrame, match) -> Chan
     parts = [p for p in store.parts(table) if p.path is not None]
     if not parts:
         return None
-    df = store.read_parts(table, parts).withColumn("_file", F.col("_metadata.file_path"))
+    df = store.read_parts(table, parts, with_file=True)
     hits = {r["_file"] for r in match(df, doomed).select("_file").distinct().collect()}
     if not hits:
         return None

@@ -126,25 +126,42 @@ class Store:
             parts = [p for p in parts if p.month_key in wanted]
         return self.read_parts(table, parts)
 
-    def read_parts(self, table: str, parts: list[Part]) -> DataFrame:
-        """The rows of the given parts of ``table`` (committed or only staged)."""
+    def read_parts(self, table: str, parts: list[Part], *, with_file: bool = False) -> DataFrame:
+        """The rows of the given parts of ``table`` (committed or only staged).
+
+        ``with_file`` adds ``_file``, the path of the file each row came from.
+        """
         schema = self.schemas[table]
         paths = [p.path for p in parts if p.path is not None]
+        out_cols = [f.name for f in schema.fields] + (["_file"] if with_file else [])
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            empty = self.spark.createDataFrame([], schema)
+            return empty.withColumn("_file", F.lit(None).cast("string")) if with_file else empty
+
+        def tagged(df: DataFrame) -> DataFrame:
+            return df.withColumn("_file", F.col("_metadata.file_path")) if with_file else df
+
         if table in MONTH_PARTITIONED:
             read_schema = T.StructType(
                 [f for f in schema.fields if f.name != "month_key"]
                 + [T.StructField("batch", T.StringType(), True), T.StructField("month_key", T.IntegerType(), True)]
             )
-            df = (
-                self.spark.read.schema(read_schema)
-                .option("basePath", f"{self.root}/data/{table}")
-                .parquet(*paths)
-                .drop("batch")
-            )
-            return df.select(*[f.name for f in schema.fields])
-        return self.spark.read.schema(schema).parquet(*paths)
+            # Parts of a forked store may live under another root; each root is
+            # read with its own base path so the month directories are discovered.
+            marker = f"/data/{table}/"
+            groups: dict[str, list[str]] = {}
+            for path in paths:
+                base = path[: path.index(marker) + len(marker) - 1]
+                groups.setdefault(base, []).append(path)
+            frames = [
+                tagged(self.spark.read.schema(read_schema).option("basePath", base).parquet(*group)).drop("batch")
+                for base, group in groups.items()
+            ]
+            df = frames[0]
+            for other in frames[1:]:
+                df = df.unionByName(other)
+            return df.select(*out_cols)
+        return tagged(self.spark.read.schema(schema).parquet(*paths)).select(*out_cols)
 
     # ------------------------------------------------------------ writing
     def new_batch_dir(self, table: str) -> str:
@@ -207,6 +224,24 @@ class Store:
         """Stage and commit one table in one step."""
         return self.commit({table: Change(self.stage(table, df), mode, months)})
 
+    def fork(self, root: str) -> "Store":
+        """A new store at ``root`` whose first version lists this store's current parts.
+
+        No data is copied: files are immutable, so both stores read the same
+        files, and each writes only under its own root from then on.
+        """
+        other = Store(self.spark, root, self.schemas)
+        kept = self.parts()
+        rows = [(p.table, p.path, p.month_key, p.note) for p in kept] or [("_empty", None, None, None)]
+        (
+            self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
+            .coalesce(1)
+            .write.mode("errorifexists")
+            .parquet(f"{other.commits_dir}/version=1")
+        )
+        other._version, other._parts, other._loaded = 1, list(kept), True
+        return other
+
     # ------------------------------------------------------------ bookkeeping
     def notes(self, table: str) -> list[Part]:
         """Marker entries (no data) recorded under ``table``, e.g. finished steps of a job."""

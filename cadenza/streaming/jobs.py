@@ -34,11 +34,12 @@ STREAMS = "_stream_epochs"
 
 
 def _done(store: Store, stream: str, epoch: int) -> bool:
-    return any(p.note == f"{stream}:{epoch}" for p in store.notes(STREAMS))
+    """Whether this stream (identified by its checkpoint folder) already committed ``epoch``."""
+    return any(p.note == f"{stream}#{epoch}" for p in store.notes(STREAMS))
 
 
 def _epoch_note(stream: str, epoch: int) -> dict[str, Change]:
-    return {STREAMS: Change([Part(STREAMS, None, None, f"{stream}:{epoch}")], "append")}
+    return {STREAMS: Change([Part(STREAMS, None, None, f"{stream}#{epoch}")], "append")}
 
 
 def feed_dir(store: Store, table: str) -> str:
@@ -71,7 +72,7 @@ def source_stream(spark: SparkSession, source_dir: str, name: str, schema) -> Da
 
 
 # ------------------------------------------------------------------ silver ingestion
-def ingest_raw_stream(store: Store, raw_stream: DataFrame, checkpoint: str, stream: str = "silver_ingest"):
+def ingest_raw_stream(store: Store, raw_stream: DataFrame, checkpoint: str, stream: str | None = None):
     """Start the continuous silver ingestion of a raw-delivery stream; returns the running query.
 
     Per micro-batch: bronze rows are numbered after every existing id, the
@@ -80,6 +81,8 @@ def ingest_raw_stream(store: Store, raw_stream: DataFrame, checkpoint: str, stre
     together. The inserted rows are then published to the silver feed.
     """
 
+    stream = stream or checkpoint
+
     def per_batch(batch: DataFrame, epoch: int) -> None:
         store.refresh()
         if _done(store, stream, epoch):
@@ -118,9 +121,11 @@ def streaming_silver_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------------ fact maintenance
-def maintain_fact_stream(store: Store, silver_changes: DataFrame, checkpoint: str, stream: str = "fact_maintenance"):
+def maintain_fact_stream(store: Store, silver_changes: DataFrame, checkpoint: str, stream: str | None = None):
     """Refresh, per micro-batch of new silver rows, every UTC day they touch (one commit per batch)."""
 
+    stream = stream or checkpoint
+
     def per_batch(batch: DataFrame, epoch: int) -> None:
         store.refresh()
         if _done(store, stream, epoch):
@@ -159,13 +164,15 @@ WEEKLY = SC._schema(("user_id", SC.LONG), ("week", SC.TS), ("plays", SC.LONG), (
 TIER_DAILY = SC._schema(("plan_code", SC.STR), ("full_date", SC.DATE), ("plays", SC.LONG), ("minutes", SC.T.DecimalType(20, 2)))
 
 
-def weekly_minutes_stream(store: Store, silver_stream: DataFrame, checkpoint: str, stream: str = "weekly_minutes"):
+def weekly_minutes_stream(store: Store, silver_stream: DataFrame, checkpoint: str, stream: str | None = None):
     """Running plays and minutes per (user, UTC week); late events update their own week."""
     agg = silver_stream.groupBy("user_id", week_start_utc("started_at").alias("week")).agg(
         F.count(F.lit(1)).alias("plays"),
         F.sum(minutes_from_ms("ms_played")).cast("decimal(20,2)").alias("minutes"),
     )
 
+    stream = stream or checkpoint
+
     def per_batch(batch: DataFrame, epoch: int) -> None:
         store.refresh()
         if not _done(store, stream, epoch):
@@ -195,7 +202,7 @@ def streaming_weekly_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.read("weekly_minutes")
 
 
-def tier_minutes_daily_stream(store: Store, fact_stream: DataFrame, checkpoint: str, stream: str = "tier_daily"):
+def tier_minutes_daily_stream(store: Store, fact_stream: DataFrame, checkpoint: str, stream: str | None = None):
     """Running plays and minutes per (plan_code, day) of a fact stream joined to the dimensions."""
     users = store.read("dim_user").select("user_sk", "plan_code")
     days = F.broadcast(store.read("dim_date").select("date_key", "full_date"))
@@ -206,6 +213,8 @@ def tier_minutes_daily_stream(store: Store, fact_stream: DataFrame, checkpoint:
         .agg(F.sum("play_count").cast("long").alias("plays"), F.sum("minutes_played").cast("decimal(20,2)").alias("minutes"))
     )
 
+    stream = stream or checkpoint
+
     def per_batch(batch: DataFrame, epoch: int) -> None:
         store.refresh()
         if not _done(store, stream, epoch):
@@ -246,10 +255,12 @@ STREAM_QUARANTINE = SC._schema(
 )
 
 
-def quarantine_stream(store: Store, raw_stream: DataFrame, checkpoint: str, stream: str = "quarantine"):
+def quarantine_stream(store: Store, raw_stream: DataFrame, checkpoint: str, stream: str | None = None):
     """Append every raw delivery that fails the quality gate, with its first failing reason."""
     rejected = S.rejected_rows(raw_stream, keep=("delivery_id", "event_id", "ms_played", "session_id", "ingested_at"))
 
+    stream = stream or checkpoint
+
     def per_batch(batch: DataFrame, epoch: int) -> None:
         store.refresh()
         if not _done(store, stream, epoch):

@@ -84,6 +84,17 @@ def test_query_matches_reference(spark, small_dir, con, name):
     assert diff(result, con, _statement(name)) is None
 
 
+@pytest.fixture(scope="module")
+def odd_con(odd_dir):
+    return duck(odd_dir)
+
+
+@pytest.mark.parametrize("name", REPORTS + ["dedup_latest", "quarantine_rejected_rows", "duplicate_delivery_report", "warehouse_full_build"])
+def test_query_matches_reference_on_odd_rows(spark, odd_dir, odd_con, name):
+    result = getattr(q, name)(spark, odd_dir)
+    assert diff(result, odd_con, _statement(name)) is None
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_stream_matches_reference(spark, small_dir, con, name):
     result = getattr(streaming, name)(spark, small_dir)

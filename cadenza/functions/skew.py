@@ -47,17 +47,22 @@ def spread_join(
     salts: int = 32,
     share: float = 0.02,
     max_hot_keys: int = 64,
+    hot_from: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join ``big`` to ``small`` on ``key`` (plus an optional residual ``condition``).
 
     ``condition`` may refer to columns of both sides by name; the two inputs must
     not share column names other than ``key``. ``salt_from`` picks the big-side
     column that spreads a hot key's rows (default: all of the key's rows hash on
-    ``key`` plus a row-local id). Supported ``how``: inner and left.
+    ``key`` plus a row-local id). ``hot_from`` is a cheaper DataFrame with the
+    same key distribution to count hot keys on (for example the scan ``big``
+    was derived from), so an expensive ``big`` is not evaluated twice.
+    Supported ``how``: inner and left.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"spread_join supports inner and left joins, not {how!r}")
-    hot = F.broadcast(hot_keys(big, key, share=share, max_hot_keys=max_hot_keys))
+    counted = hot_from if hot_from is not None else big
+    hot = F.broadcast(hot_keys(counted.select(key), key, share=share, max_hot_keys=max_hot_keys))
     spread_by = F.col(salt_from) if isinstance(salt_from, str) else salt_from
     if spread_by is None:
         spread_by = F.monotonically_increasing_id()
@@ -82,3 +87,19 @@ def spread_join(
     joined = big_s.join(small_s, on, how)
     keep = [big_s[c] for c in big.columns] + [small_s[c] for c in small.columns if c != key]
     return joined.select(*keep)
+
+
+def left_join_keep_nulls(big: DataFrame, small: DataFrame, key: str) -> DataFrame:
+    """``big`` left-joined to ``small`` on ``key``, with NULL-key rows kept out of the shuffle.
+
+    A NULL key can never match, but hash partitioning sends every NULL-key row
+    to the same task; when many rows lack the key (plays without a device)
+    that task holds them all. Those rows bypass the join and get NULL
+    attributes instead.
+    """
+    extra = [f for f in small.schema.fields if f.name != key]
+    missing = big.filter(F.col(key).isNull())
+    for f in extra:
+        missing = missing.withColumn(f.name, F.lit(None).cast(f.dataType))
+    matched = big.filter(F.col(key).isNotNull()).join(small, key, "left")
+    return matched.unionByName(missing.select(*matched.columns))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.columns import half_open, month_keys_between, to_instant, week_start_utc
-from cadenza.functions.skew import spread_join
+from cadenza.functions.skew import left_join_keep_nulls, spread_join
 
 FREE_PLAN = "free"
 PERIOD_START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -232,7 +232,7 @@ def obt_playback(fact: DataFrame, dim_user: DataFrame, dim_content: DataFrame, d
     cal = F.broadcast(dim_date.select("date_key", "full_date", "year", "month", "iso_week", "weekday"))
     rows = spread_join(fact, users, "user_sk", salt_from="event_id")
     rows = spread_join(rows, content, "content_sk", salt_from="event_id")
-    rows = rows.join(devices, "device_sk", "left").join(cal, "date_key")
+    rows = left_join_keep_nulls(rows, devices, "device_sk").join(cal, "date_key")
     return rows.select(*OBT_COLUMNS)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.functions.columns import date_key, minutes_from_ms, month_key
-from cadenza.functions.skew import spread_join
+from cadenza.functions.skew import left_join_keep_nulls, spread_join
 from cadenza.operators.history import point_in_time_join
 from cadenza.operators.keys import dense_key
 from cadenza.sources.schemas import DIM_CONTENT, DIM_DATE, DIM_DEVICE, DIM_USER, FACT, FACT_WITH_MONTH, names
@@ -99,9 +99,16 @@ def build_fact(
     versions = dim_user_df.select("user_id", "user_sk", "valid_from", "valid_to")
     with_user = point_in_time_join(in_calendar, versions).drop("user_id", "valid_from", "valid_to")
     with_content = spread_join(
-        with_user, dim_content_df.select("content_id", "content_sk"), "content_id", how="inner", salt_from="event_id"
+        with_user,
+        dim_content_df.select("content_id", "content_sk"),
+        "content_id",
+        how="inner",
+        salt_from="event_id",
+        hot_from=in_calendar,
     ).drop("content_id")
-    with_device = with_content.join(dim_device_df.select("device_id", "device_sk"), "device_id", "left").drop("device_id")
+    with_device = left_join_keep_nulls(with_content, dim_device_df.select("device_id", "device_sk"), "device_id").drop(
+        "device_id"
+    )
     if disjoint_versions:
         return with_device.select(*names(FACT))
     one_per_grain = Window.partitionBy("event_id", "started_at").orderBy("user_sk", "content_sk")

@@ -307,3 +307,15 @@ def test_fact_keeps_one_row_per_grain_when_versions_overlap(spark):
     rows = G.build_fact(silver, dim_user, dim_content, dim_device, G.dim_date(spark)).collect()
     assert len(rows) == 1 and rows[0]["user_sk"] == 1 and rows[0]["device_sk"] is None
     assert rows[0]["minutes_played"] == Decimal("1.00") and rows[0]["completed_plays"] == 1
+
+
+def test_left_join_keep_nulls_equals_a_plain_left_join(spark):
+    from cadenza.functions.skew import left_join_keep_nulls
+
+    big = spark.range(0, 500).select(
+        F.col("id").alias("event_id"), F.when(F.col("id") % 4 == 0, F.lit(None)).otherwise(F.col("id") % 30).alias("k")
+    )
+    small = spark.range(0, 20).select(F.col("id").alias("k"), F.col("id").cast("string").alias("name"))
+    got = sorted(tuple(r) for r in left_join_keep_nulls(big, small, "k").select("event_id", "k", "name").collect())
+    want = sorted(tuple(r) for r in big.join(small, "k", "left").select("event_id", "k", "name").collect())
+    assert got == want

@@ -106,17 +106,21 @@ def load_silver(
     late_after: dt.timedelta = S.LATE_AFTER,
     loaded_at: dt.datetime | None = None,
     stop_before_commit: bool = False,
+    validate: bool = True,
 ) -> list[Part]:
     """One silver load: insert the newest valid copy of every event id silver lacks.
 
-    Fails without publishing if any gated row cannot be typed. Returns the
-    committed silver parts holding the inserted rows.
+    Fails without publishing if any gated row cannot be typed, or if the
+    staged rows break the silver key or leave a required column empty. Returns
+    the committed silver parts holding the inserted rows.
     """
     ensure_layers(store)
     stamp = F.lit(loaded_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
     candidates = S.clean_events(store.read("bronze"), late_after)
     fresh = S.insert_unseen(store.read("silver"), candidates, stamp)
     parts = store.stage("silver", fresh)
+    if validate:
+        _validate(store, {"silver": parts})
     if stop_before_commit:
         raise Interrupted("silver load stopped before its commit")
     store.commit({"silver": Change(parts, "append")})
@@ -142,10 +146,12 @@ def star_frames(spark: SparkSession, sources: Sources, silver: DataFrame, subscr
 
 
 # Rules that block a write. Key rules always do; not-null rules do for the
-# tables whose required columns are produced by this library. Catalogue
-# attributes such as ``is_explicit`` are copied as delivered, so a NULL there is
-# reported by ``constraint_violations`` but does not stop the load.
-BLOCKING_NOT_NULL = frozenset({"silver", "history", "dim_user", "dim_date", "fact"})
+# tables whose required columns are all produced by this library. Catalogue
+# attributes such as ``is_explicit`` and delivered text such as a play's
+# ``source`` are copied as delivered, so a NULL there is reported by
+# ``constraint_violations`` but does not stop the load (silver's typed
+# required columns are already enforced by the cast step).
+BLOCKING_NOT_NULL = frozenset({"history", "dim_user", "dim_date", "fact"})
 
 
 def _validate(store: Store, staged: dict[str, list[Part]]) -> None:

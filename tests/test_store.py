@@ -53,3 +53,16 @@ def test_a_fork_shares_files_but_not_commits(spark):
     fork.write("fact", _fact_rows(spark, [(2, dt.datetime(2024, 1, 6, tzinfo=UTC))]), mode="append")
     assert sorted(r["event_id"] for r in fork.read("fact").collect()) == [1, 2]
     assert [r["event_id"] for r in store.read("fact").collect()] == [1]
+
+
+def test_a_staged_table_with_a_repeated_key_is_not_published(spark):
+    import pytest
+
+    from cadenza.plans.warehouse import LoadRejected, _validate
+
+    store = Store(spark, tempfile.mkdtemp(prefix="store-"))
+    dims = spark.createDataFrame([(1, 10, "phone", None), (1, 11, "tv", "v1")], "device_sk int, device_id long, device_type string, os_version string")
+    parts = store.stage("dim_device", dims)
+    with pytest.raises(LoadRejected, match="dim_device.pk=2"):
+        _validate(store, {"dim_device": parts})
+    assert store.read("dim_device").count() == 0

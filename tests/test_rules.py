@@ -319,3 +319,26 @@ def test_left_join_keep_nulls_equals_a_plain_left_join(spark):
     got = sorted(tuple(r) for r in left_join_keep_nulls(big, small, "k").select("event_id", "k", "name").collect())
     want = sorted(tuple(r) for r in big.join(small, "k", "left").select("event_id", "k", "name").collect())
     assert got == want
+
+
+def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
+    big = spark.range(0, 30000).select(
+        F.col("id").alias("event_id"), F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 997).alias("k")
+    )
+    small = spark.range(0, 997).select(F.col("id").alias("k"), F.col("id").alias("v"))
+    keys = ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold", "spark.sql.shuffle.partitions")
+    saved = {k: spark.conf.get(k) for k in keys}
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        joined = spread_join(big, small, "k", salt_from="event_id", salts=8)
+        sizes = [r["n"] for r in joined.groupBy(F.spark_partition_id().alias("p")).agg(F.count("*").alias("n")).collect()]
+        plain = big.join(small, "k")
+        plain_sizes = [r["n"] for r in plain.groupBy(F.spark_partition_id().alias("p")).agg(F.count("*").alias("n")).collect()]
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 30000
+    assert max(plain_sizes) > 10000
+    assert max(sizes) < 0.25 * 30000

@@ -27,13 +27,9 @@ def hot_keys(df: DataFrame, key: str, *, share: float, max_hot_keys: int) -> Dat
     never travels through the shuffle row by row.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows").alias("_total"))
+    total = df.agg(F.count(F.lit(1))).scalar()
     top = counts.orderBy(F.desc("_rows")).limit(max_hot_keys)
-    return (
-        top.crossJoin(F.broadcast(total))
-        .filter(F.col("_rows") >= F.col("_total") * F.lit(share))
-        .select(key, F.lit(True).alias(HOT))
-    )
+    return top.filter(F.col("_rows") >= total * F.lit(share)).select(key, F.lit(True).alias(HOT))
 
 
 def spread_join(

@@ -119,12 +119,11 @@ def inactive_paying_users(fact: DataFrame, dim_user: DataFrame, days: int = 30,
     Users are matched by user_id, so plays under any version count. With an
     empty fact every paying user is returned. Ordered by user_id.
     """
-    anchor = F.broadcast(fact.agg(F.max("started_at").alias("_anchor")))
+    anchor = fact.agg(F.max("started_at")).scalar()
     window_us = days * 86_400_000_000
     recent_versions = (
         fact.select("user_sk", "started_at")
-        .crossJoin(anchor)
-        .filter(F.unix_micros("started_at") >= F.unix_micros("_anchor") - F.lit(window_us))
+        .filter(F.unix_micros("started_at") >= F.unix_micros(anchor) - F.lit(window_us))
         .select("user_sk")
         .distinct()
     )

@@ -68,9 +68,9 @@ def raw_as_bronze(raw: DataFrame, *, now: Column | None = None) -> DataFrame:
     return raw.select("delivery_id", *BRONZE_TEXT_FIELDS, arrival.alias("ingested_at"))
 
 
-def high_water_mark(bronze: DataFrame) -> DataFrame:
-    """One row: the largest ``bronze_id`` so far (0 for an empty bronze). Reads one column."""
-    return bronze.agg(F.coalesce(F.max("bronze_id"), F.lit(0).cast("long")).alias("_after"))
+def high_water_mark(bronze: DataFrame) -> Column:
+    """The largest ``bronze_id`` so far (0 for an empty bronze), as a scalar subquery. Reads one column."""
+    return bronze.agg(F.coalesce(F.max("bronze_id"), F.lit(0).cast("long"))).scalar()
 
 
 def number_rows(batch: DataFrame, bronze: DataFrame, order_by: str | None = None) -> DataFrame:
@@ -78,23 +78,17 @@ def number_rows(batch: DataFrame, bronze: DataFrame, order_by: str | None = None
 
     With ``order_by`` (a unique numeric column such as ``delivery_id``) ids grow
     with that column; otherwise they are distinct but in no particular order.
-    Neither form shuffles the batch: the offsets come from one-row aggregates.
+    Neither form shuffles the batch: the offsets are scalar subqueries.
     """
-    after = F.broadcast(high_water_mark(bronze))
+    after = high_water_mark(bronze)
     if order_by is None:
-        numbered = batch.crossJoin(after).withColumn(
-            "bronze_id", F.col("_after") + F.lit(1) + F.monotonically_increasing_id()
-        )
+        numbered = batch.withColumn("bronze_id", after + F.lit(1) + F.monotonically_increasing_id())
     else:
-        first = F.broadcast(batch.agg(F.min(order_by).alias("_first")))
-        numbered = (
-            batch.crossJoin(after)
-            .crossJoin(first)
-            .withColumn("bronze_id", F.col("_after") + F.lit(1) + (F.col(order_by) - F.col("_first")))
-        )
+        first = batch.agg(F.min(order_by)).scalar()
+        numbered = batch.withColumn("bronze_id", after + F.lit(1) + (F.col(order_by) - first))
     return numbered.select(*names(BRONZE))
 
 
 def guard_empty(bronze: DataFrame, batch: DataFrame) -> DataFrame:
     """The batch if bronze holds no row at all, else nothing (an uncorrelated NOT EXISTS)."""
-    return batch.join(F.broadcast(bronze.select(F.lit(1).alias("_any")).limit(1)), F.lit(True), "left_anti")
+    return batch.filter(~bronze.select(F.lit(1)).limit(1).exists())

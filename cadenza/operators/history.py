@@ -83,13 +83,11 @@ def apply_plan_changes(subscriptions: DataFrame, changes: DataFrame) -> DataFram
         .select(*names(SUBSCRIPTIONS))
     )
 
-    bounds = F.broadcast(
-        subscriptions.agg(F.coalesce(F.max("subscription_id"), F.lit(0).cast("long")).alias("_max_id")).crossJoin(
-            ch.agg(F.min("change_id").alias("_min_change"))
-        )
-    )
-    opened = chained.crossJoin(bounds).select(
-        (F.col("_max_id") + F.lit(1) + F.col("change_id") - F.col("_min_change")).alias("subscription_id"),
+    # scalar subqueries: computed once, no join
+    max_id = subscriptions.agg(F.coalesce(F.max("subscription_id"), F.lit(0).cast("long"))).scalar()
+    min_change = ch.agg(F.min("change_id")).scalar()
+    opened = chained.select(
+        (max_id + F.lit(1) + F.col("change_id") - min_change).alias("subscription_id"),
         "user_id",
         "plan_id",
         F.col("changed_at").alias("started_at"),

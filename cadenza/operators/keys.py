@@ -25,26 +25,18 @@ def dense_key(df: DataFrame, key_name: str, order_by: list[str], *, rows_per_buc
     ``order_by`` must identify rows uniquely and its first column must be integral.
     """
     lead = order_by[0]
-    stats = F.broadcast(
-        df.agg(
-            F.min(lead).alias("_lo"),
-            F.max(lead).alias("_hi"),
-            F.count(F.lit(1)).alias("_n"),
-        ).select(
-            "_lo",
-            # width of one bucket in key units, at least 1
-            F.greatest(
-                F.lit(1).cast("long"),
-                F.ceil(
-                    (F.col("_hi") - F.col("_lo") + F.lit(1))
-                    / F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket)))
-                ).cast("long"),
-            ).alias("_width"),
+    lo = df.agg(F.min(lead)).scalar()
+    # width of one bucket in key units, at least 1 (scalar subquery over the key's range and count)
+    width = df.agg(
+        F.greatest(
+            F.lit(1).cast("long"),
+            F.ceil(
+                (F.max(lead) - F.min(lead) + F.lit(1))
+                / F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_bucket)))
+            ).cast("long"),
         )
-    )
-    bucketed = df.crossJoin(stats).withColumn(
-        "_bucket", F.floor((F.col(lead) - F.col("_lo")) / F.col("_width")).cast("long")
-    ).drop("_lo", "_width")
+    ).scalar()
+    bucketed = df.withColumn("_bucket", F.floor((F.col(lead) - lo) / width).cast("long"))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = counts.withColumn(
         "_offset",

@@ -37,9 +37,12 @@ def check_ranges(fact: DataFrame) -> DataFrame:
 
 def check_freshness(silver: DataFrame, fact: DataFrame) -> DataFrame:
     """One row when the newest start in silver differs from the newest in the fact (none if either is empty)."""
-    s = silver.agg(F.max("started_at").alias("silver_max"))
-    f = fact.agg(F.max("started_at").alias("fact_max"))
-    return s.crossJoin(f).filter(F.col("silver_max") != F.col("fact_max"))
+    one = silver.sparkSession.range(1)
+    both = one.select(
+        silver.agg(F.max("started_at")).scalar().alias("silver_max"),
+        fact.agg(F.max("started_at")).scalar().alias("fact_max"),
+    )
+    return both.filter(F.col("silver_max") != F.col("fact_max"))
 
 
 def check_required(fact: DataFrame) -> DataFrame:
@@ -82,9 +85,12 @@ def check_fact_coverage(fact: DataFrame, dim_user: DataFrame) -> DataFrame:
 
 
 def reconcile_counts(silver: DataFrame, fact: DataFrame) -> DataFrame:
-    s = silver.agg(F.count(F.lit(1)).alias("silver_rows"))
-    f = fact.agg(F.count(F.lit(1)).alias("fact_rows"))
-    return s.crossJoin(f).withColumn("difference", F.col("silver_rows") - F.col("fact_rows"))
+    one = silver.sparkSession.range(1)
+    both = one.select(
+        silver.agg(F.count(F.lit(1))).scalar().alias("silver_rows"),
+        fact.agg(F.count(F.lit(1))).scalar().alias("fact_rows"),
+    )
+    return both.withColumn("difference", F.col("silver_rows") - F.col("fact_rows"))
 
 
 def missing_events(silver: DataFrame, fact: DataFrame) -> DataFrame:

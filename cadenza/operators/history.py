@@ -57,23 +57,18 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id"])
 
 
-def apply_plan_changes(subscriptions: DataFrame, changes: DataFrame) -> DataFrame:
-    """Subscriptions after applying every plan change, one at a time in time order.
-
-    A change ``(user, plan, at)`` closes the user's open rows at ``at`` as
-    ``expired`` and opens an ``active`` row on the new plan. Applied in
-    ``(changed_at, change_id)`` order, each change closes the row the previous
-    one opened, so the new rows form a chain: each ends where the user's next
-    change starts and the last stays open. Original rows keep their ids; new
-    rows get ids above every existing id, derived from ``change_id``.
-    """
-    ch = distinct_changes(changes).select("change_id", "user_id", "plan_id", "changed_at")
-    order = Window.partitionBy("user_id").orderBy("changed_at", "change_id")
-    chained = ch.withColumn("_next_at", F.lead("changed_at").over(order)).withColumn(
-        "_first", F.row_number().over(order) == 1
-    )
-    first_at = chained.filter("_first").select("user_id", F.col("changed_at").alias("_close_at"))
-
+def change_chain(changes: DataFrame, by: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """Distinct changes with, per ``by`` group in (changed_at, change_id) order, the next
+    change's time (``_next_at``) and whether the change is the group's first (``_first``)."""
+    extra = [c for c in by if c != "user_id"]
+    ch = distinct_changes(changes).select("change_id", "user_id", "plan_id", "changed_at", *extra)
+    order = Window.partitionBy(*by).orderBy("changed_at", "change_id")
+    return ch.withColumn("_next_at", F.lead("changed_at").over(order)).withColumn("_first", F.row_number().over(order) == 1)
+
+
+def apply_change_chain(subscriptions: DataFrame, chain: DataFrame) -> DataFrame:
+    """Apply the changes of a ``change_chain`` (one group per user) to subscriptions."""
+    first_at = chain.filter("_first").select("user_id", F.col("changed_at").alias("_close_at"))
     # only rows still open before the user's first change are closed by it
     closed = (
         subscriptions.join(first_at, "user_id", "left")
@@ -82,11 +77,10 @@ def apply_plan_changes(subscriptions: DataFrame, changes: DataFrame) -> DataFram
         .withColumn("status", F.when(F.col("_closing"), F.lit("expired")).otherwise(F.col("status")))
         .select(*names(SUBSCRIPTIONS))
     )
-
     # scalar subqueries: computed once, no join
     max_id = subscriptions.agg(F.coalesce(F.max("subscription_id"), F.lit(0).cast("long"))).scalar()
-    min_change = ch.agg(F.min("change_id")).scalar()
-    opened = chained.select(
+    min_change = chain.agg(F.min("change_id")).scalar()
+    opened = chain.select(
         (max_id + F.lit(1) + F.col("change_id") - min_change).alias("subscription_id"),
         "user_id",
         "plan_id",
@@ -97,6 +91,19 @@ def apply_plan_changes(subscriptions: DataFrame, changes: DataFrame) -> DataFram
     return closed.unionByName(opened)
 
 
+def apply_plan_changes(subscriptions: DataFrame, changes: DataFrame) -> DataFrame:
+    """Subscriptions after applying every plan change, one at a time in time order.
+
+    A change ``(user, plan, at)`` closes the user's open rows at ``at`` as
+    ``expired`` and opens an ``active`` row on the new plan. Applied in
+    ``(changed_at, change_id)`` order, each change closes the row the previous
+    one opened, so the new rows form a chain: each ends where the user's next
+    change starts and the last stays open. Original rows keep their ids; new
+    rows get ids above every existing id, derived from ``change_id``.
+    """
+    return apply_change_chain(subscriptions, change_chain(changes))
+
+
 def revert_plan_changes(applied: DataFrame, changes: DataFrame) -> DataFrame:
     """Undo ``apply_plan_changes``: drop the rows the changes opened, reopen the rows they closed.
 

@@ -381,13 +381,16 @@ def replay_plan_changes(store: Store, sources: Sources, changes: DataFrame) -> l
     left open. Returns the replayed days.
     """
     ensure_layers(store)
-    unique = H.distinct_changes(changes).withColumn("_day", utc_date("changed_at"))
-    days = [r["_day"] for r in unique.select("_day").distinct().orderBy("_day").collect()]
+    # the per-(user, day) chain is computed once; each step only filters it
+    dated = changes.withColumn("_day", utc_date("changed_at"))
+    store.write("replay_changes", H.change_chain(dated, by=("user_id", "_day")))
+    chain = store.read("replay_changes")
+    days = [r["_day"] for r in chain.select("_day").distinct().orderBy("_day").collect()]
     if not store.has("subscriptions"):
         store.write("subscriptions", sources.subscriptions)
     for day in days:
-        todays = unique.filter(F.col("_day") == F.lit(day)).drop("_day")
-        subs_parts = store.stage("subscriptions", H.apply_plan_changes(store.read("subscriptions"), todays))
+        todays = chain.filter(F.col("_day") == F.lit(day))
+        subs_parts = store.stage("subscriptions", H.apply_change_chain(store.read("subscriptions"), todays))
         subs = store.read_parts("subscriptions", subs_parts)
         hist_parts = store.stage("history", H.build_history(subs, sources.plans, sources.accounts))
         store.commit({"subscriptions": Change(subs_parts, "replace"), "history": Change(hist_parts, "replace")})

@@ -186,6 +186,17 @@ QUARANTINE = _schema(
     ("reason", STR),
 )
 
+# Plan changes prepared for a day-by-day replay: per (user, UTC day) chain.
+REPLAY_CHANGES = _schema(
+    ("change_id", LONG),
+    ("user_id", LONG),
+    ("plan_id", INT),
+    ("changed_at", TS),
+    ("_day", DATE),
+    ("_next_at", TS),
+    ("_first", BOOL),
+)
+
 WAREHOUSE_TABLES: dict[str, T.StructType] = {
     "bronze": BRONZE,
     "silver": SILVER,
@@ -197,6 +208,7 @@ WAREHOUSE_TABLES: dict[str, T.StructType] = {
     "fact": FACT_WITH_MONTH,
     "quarantine": QUARANTINE,
     "subscriptions": SUBSCRIPTIONS,
+    "replay_changes": REPLAY_CHANGES,
 }
 
 # Tables partitioned by event-time month.

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.columns import half_open, month_keys_between, to_instant, week_start_utc
+from cadenza.functions.columns import half_open, month_key, month_keys_between, to_instant, week_start_utc
 from cadenza.functions.skew import left_join_keep_nulls, spread_join
 
 FREE_PLAN = "free"
@@ -352,3 +352,42 @@ def top_content(fact: DataFrame, dim_content: DataFrame, n: int = 20) -> DataFra
         .orderBy(F.col("plays_approx").desc(), "content_id")
         .limit(n)
     )
+
+
+def plan_tier_migration(history: DataFrame) -> DataFrame:
+    """Per UTC month: how many users moved from one plan code to another.
+
+    A move is a version whose previous version (same user, by start) has a
+    different plan code; a price change within one code is no move. The window
+    runs per user over plan versions, which are few per user.
+    """
+    by_user = Window.partitionBy("user_id").orderBy("valid_from")
+    moves = history.select(
+        "user_id",
+        "valid_from",
+        F.lag("plan_code").over(by_user).alias("from_plan"),
+        F.col("plan_code").alias("to_plan"),
+    ).filter(F.col("from_plan").isNotNull() & (F.col("from_plan") != F.col("to_plan")))
+    return moves.groupBy(month_key("valid_from").alias("month_key"), "from_plan", "to_plan").agg(
+        F.count(F.lit(1)).alias("moves"), F.countDistinct("user_id").alias("users")
+    )
+
+
+def daily_active_listeners(fact: DataFrame, dim_user: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Per day and tier at play time: distinct listeners, plays and minutes, exactly.
+
+    The fact is reduced to one row per (version, day) first, so distinct users
+    are counted over that small set rather than over plays.
+    """
+    per_day = user_days(fact)
+    cal = F.broadcast(dim_date.select("date_key", "full_date"))
+    return (
+        per_day.join(dim_user.select("user_sk", "user_id", "plan_code"), "user_sk")
+        .join(cal, "date_key")
+        .groupBy("full_date", "plan_code")
+        .agg(
+            F.countDistinct("user_id").alias("listeners"),
+            F.sum("plays").cast("long").alias("plays"),
+            _sum_decimal("minutes", "minutes"),
+        )
+    )

@@ -181,6 +181,17 @@ def churn_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
     return scores
 
 
+def plan_tier_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly moves between plan codes in the plan history."""
+    return A.plan_tier_migration(_star(spark, source_dir)["history"])
+
+
+def daily_active_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct listeners, plays and minutes per day and tier at play time."""
+    s = _star(spark, source_dir)
+    return A.daily_active_listeners(s["fact"], s["dim_user"], s["dim_date"])
+
+
 def approx_listeners_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir)
     return A.approx_listeners_by_tier(s["fact"], s["dim_user"], s["dim_date"])

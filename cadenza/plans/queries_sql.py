@@ -556,3 +556,22 @@ FROM raw_deliveries
 WHERE NOT (coalesce(regexp_full_match(event_id, '[0-9]+'), false) AND coalesce(regexp_full_match(ms_played, '[0-9]+'), false)
            AND coalesce(session_id <> '', false))
 """
+
+PLAN_TIER_MIGRATION_SQL = "WITH " + HISTORY_CTE + """,
+moves AS (
+    SELECT user_id, valid_from, lag(plan_code) OVER (PARTITION BY user_id ORDER BY valid_from) AS from_plan,
+           plan_code AS to_plan
+    FROM history
+)
+SELECT CAST(year(timezone('UTC', valid_from)) * 100 + month(timezone('UTC', valid_from)) AS INTEGER) AS month_key,
+       from_plan, to_plan, count(*) AS moves, count(DISTINCT user_id) AS users
+FROM moves WHERE from_plan IS NOT NULL AND from_plan <> to_plan
+GROUP BY 1, 2, 3
+"""
+
+DAILY_ACTIVE_LISTENERS_SQL = _WITH_STAR + """
+SELECT dt.full_date, du.plan_code, count(DISTINCT du.user_id) AS listeners, CAST(sum(f.play_count) AS BIGINT) AS plays,
+       CAST(sum(f.minutes_played) AS DECIMAL(20,2)) AS minutes
+FROM fact f JOIN dim_user du ON du.user_sk = f.user_sk JOIN dim_date dt ON dt.date_key = f.date_key
+GROUP BY 1, 2
+"""

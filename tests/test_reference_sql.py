@@ -42,6 +42,8 @@ REPORTS = [
     "fact_playback_build",
     "fact_monthly_write",
     "read_sources",
+    "plan_tier_migration",
+    "daily_active_listeners",
 ]
 
 JOBS = [

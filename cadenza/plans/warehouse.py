@@ -18,6 +18,7 @@ Jobs, in the order a full build runs them:
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -187,12 +188,18 @@ def rebuild_star(
     ensure_layers(store)
     spark = store.spark
     subs = subscriptions if subscriptions is not None else sources.subscriptions
-    history = H.build_history(subs, sources.plans, sources.accounts)
-    staged: dict[str, list[Part]] = {"history": store.stage("history", history)}
+    independent = {
+        "history": lambda: store.stage("history", H.build_history(subs, sources.plans, sources.accounts)),
+        "dim_content": lambda: store.stage("dim_content", G.dim_content(sources.media, sources.artists)),
+        "dim_device": lambda: store.stage("dim_device", G.dim_device(sources.devices)),
+        "dim_date": lambda: store.stage("dim_date", G.dim_date(spark)),
+    }
+    # The four stages do not depend on one another; submitting them together
+    # lets the scheduler overlap their (small, latency-bound) jobs.
+    with ThreadPoolExecutor(max_workers=len(independent)) as pool:
+        futures = {t: pool.submit(fn) for t, fn in independent.items()}
+        staged: dict[str, list[Part]] = {t: f.result() for t, f in futures.items()}
     staged["dim_user"] = store.stage("dim_user", G.dim_user(store.read_parts("history", staged["history"])))
-    staged["dim_content"] = store.stage("dim_content", G.dim_content(sources.media, sources.artists))
-    staged["dim_device"] = store.stage("dim_device", G.dim_device(sources.devices))
-    staged["dim_date"] = store.stage("dim_date", G.dim_date(spark))
     dims = {t: store.read_parts(t, p) for t, p in staged.items()}
     if not with_fact:
         staged["fact"] = []

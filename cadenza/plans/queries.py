@@ -16,7 +16,6 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cadenza.functions.columns import utc_date
 from cadenza.operators import analytics as A
@@ -30,7 +29,7 @@ from cadenza.operators import silver as S
 from cadenza.plans import warehouse as W
 from cadenza.session import job_dir
 from cadenza.sources.readers import Sources, source_profile
-from cadenza.sources.schemas import FACT, HISTORY, SILVER, names
+from cadenza.sources.schemas import FACT, HISTORY, names
 from cadenza.sources.store import Store
 
 _BUILT: dict[tuple[str, str], Store] = {}

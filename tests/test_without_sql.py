@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cadenza.plans import queries as q
 from cadenza.plans import queries_sql as sql
 from cadenza.streaming import jobs as streaming
-from oracle import diff, duck, rows_of_duck, rows_of_spark
+from oracle import diff, duck, rows_of_duck
 
 SILVER_COLUMNS = "event_id, user_id, content_id, device_id, session_id, started_at, ms_played, completed, source, is_late, ingested_at"
 

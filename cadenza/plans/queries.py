@@ -37,7 +37,7 @@ _LOCK = threading.Lock()
 
 
 def fresh_store(spark: SparkSession, name: str) -> Store:
-    return Store(spark, job_dir(spark, name))
+    return Store(spark, job_dir(spark, name), new=True)
 
 
 def full_build(store: Store, sources: Sources) -> Store:

@@ -67,13 +67,17 @@ class Change:
 class Store:
     """Committed warehouse tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, T.StructType] | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, schemas: dict[str, T.StructType] | None = None, *, new: bool = False
+    ):
+        """``new=True`` declares that ``root`` is a folder this run has just chosen and
+        that nothing was committed there, so no read of its commits is needed."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(WAREHOUSE_TABLES if schemas is None else schemas)
         self._version: int | None = None
         self._parts: list[Part] = []
-        self._loaded = False
+        self._loaded = new
 
     # ------------------------------------------------------------ manifest
     @property

@@ -106,7 +106,7 @@ def ingest_raw_stream(store: Store, raw_stream: DataFrame, checkpoint: str, stre
 
 def _silver_after_load_one(spark: SparkSession, source_dir: str, name: str) -> tuple[Store, Sources]:
     sources = Sources(spark, source_dir)
-    store = Store(spark, job_dir(spark, name))
+    store = Store(spark, job_dir(spark, name), new=True)
     W.land_playback(store, sources.playback_events)
     W.load_silver(store)
     return store, sources
@@ -190,7 +190,7 @@ def weekly_minutes_stream(store: Store, silver_stream: DataFrame, checkpoint: st
 def streaming_weekly_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly plays and minutes per user from silver read as a stream (one feed epoch per silver load)."""
     sources = Sources(spark, source_dir)
-    store = Store(spark, job_dir(spark, "stream-weekly"), {**SC.WAREHOUSE_TABLES, "weekly_minutes": WEEKLY})
+    store = Store(spark, job_dir(spark, "stream-weekly"), {**SC.WAREHOUSE_TABLES, "weekly_minutes": WEEKLY}, new=True)
     W.land_playback(store, sources.playback_events)
     W.append_deliveries(store, sources.raw_deliveries)
     W.load_silver(store)
@@ -232,7 +232,7 @@ def tier_minutes_daily_stream(store: Store, fact_stream: DataFrame, checkpoint:
 def streaming_tier_minutes_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Plays and minutes per tier and day from the star's fact read as a stream, one month per micro-batch."""
     sources = Sources(spark, source_dir)
-    store = Store(spark, job_dir(spark, "stream-tier-daily"), {**SC.WAREHOUSE_TABLES, "tier_daily": TIER_DAILY})
+    store = Store(spark, job_dir(spark, "stream-tier-daily"), {**SC.WAREHOUSE_TABLES, "tier_daily": TIER_DAILY}, new=True)
     W.land_playback(store, sources.playback_events)
     W.append_deliveries(store, sources.raw_deliveries)
     W.load_silver(store)
@@ -275,7 +275,7 @@ def quarantine_stream(store: Store, raw_stream: DataFrame, checkpoint: str, stre
 
 
 def streaming_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = Store(spark, job_dir(spark, "stream-quarantine"), {**SC.WAREHOUSE_TABLES, "stream_quarantine": STREAM_QUARANTINE})
+    store = Store(spark, job_dir(spark, "stream-quarantine"), {**SC.WAREHOUSE_TABLES, "stream_quarantine": STREAM_QUARANTINE}, new=True)
     raw = source_stream(spark, source_dir, "raw_deliveries", RAW_DELIVERIES)
     _drain(quarantine_stream(store, raw, f"{store.root}/_checkpoints/quarantine"))
     return store.read("stream_quarantine").select(*names(STREAM_QUARANTINE))

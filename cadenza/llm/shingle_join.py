@@ -203,3 +203,8 @@ def similar_documents(documents: DataFrame, width: int = 5, percent: int = 80, b
     named = filled.select("doc_id", "key_a", "key_b").join(sets.join(groups, "rep", "left").select("key_a", "key_b", F.coalesce("component", "rep").alias("component_id")), ["key_a", "key_b"])
     named = named.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
     return signatures.select("doc_id", "n_shingles").join(named, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def linked_documents(spark, sf_dir: str) -> DataFrame:
+    """Groups of documents linked by at least 90 % similar sets of three-word shingles."""
+    return similar_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), width=3, percent=90)

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-#: Kind, pattern and the least length of a match; a format with the length in the pattern finds the same matches.
-FORMATS = (("assign", ASSIGN, 6), ("access", "AKIA[A-Z0-9]{16,}", 20), ("hex", "[0-9a-f]{24,}", 24))
-TOKEN = "[A-Za-z0-9+/_=-]{20,}"
+ASSIGN = r"""(?=[apstAPST])(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+#: Kind, pattern and the least length of a match. What stands before a run of characters is looked at so that a short
+#: run is tried once, not from each of its characters.
+FORMATS = (("assign", ASSIGN, 6), ("access", "AKIA[A-Z0-9]{16,}", 20), ("hex", "(?<![0-9a-f])[0-9a-f]{24,}", 24))
+TOKEN = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 #: Characters of a token lie between + and z.
 FIRST, CODES = ord("+"), ord("z") - ord("+") + 1
 
@@ -87,12 +88,12 @@ def find_secrets(documents: DataFrame, ratios: list[float], least: float = 12.0)
 
     def random(span: Column) -> Column:
         value = span["value"]
-        ratio = F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), lambda sum_, i: sum_ + F.get(F.col("_model"), _codes(value, i)))
+        ratio = F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), lambda sum_, i: sum_ + F.get(model, _codes(value, i)))
         clear = ~F.exists("_known", lambda other: (other["start"] < span["end"]) & (other["end"] > span["start"]))
         return value.rlike("[0-9]") & value.rlike("[A-Za-z]") & clear & (ratio >= least)
 
-    tokens = documents.drop("secrets").withColumns({"_known": known, "_tokens": _places(text, TOKEN, "random", len(FORMATS), 0, 20), "_model": model})
-    return tokens.withColumn("secrets", F.array_sort(F.concat("_known", F.filter("_tokens", random)))).drop("_known", "_tokens", "_model")
+    tokens = documents.drop("secrets").withColumns({"_known": known, "_tokens": _places(text, TOKEN, "random", len(FORMATS), 0, 20)})
+    return tokens.withColumn("secrets", F.array_sort(F.concat("_known", F.filter("_tokens", random)))).drop("_known", "_tokens")
 
 
 def mask_secrets(found: DataFrame, mask: str = "[secret]") -> DataFrame:

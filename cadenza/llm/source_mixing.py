@@ -33,34 +33,42 @@ def _terms(text: Column) -> Column:
     return F.array_union(words, F.array(*marks))
 
 
-def fit_domains(documents: DataFrame, domains: DataFrame, sample: int = 6000, terms: int = 2000) -> tuple[dict[str, float], list[tuple]]:
-    """A naive Bayes classifier: the log prior of each domain, and for the most telling terms their log chance in each.
+def fit_domains(documents: DataFrame, domains: DataFrame, sample: int = 6000, terms: int = 64, least: float = 40.0) -> tuple[dict[str, float], list[tuple]]:
+    """A naive Bayes classifier over which terms a text has and lacks.
 
-    Learned from the whole texts of at most ``sample`` labelled documents, drawn by a hash of doc_id. A term tells
-    more the further its chances differ and the more documents have it; ``terms`` of them are kept.
+    Returns for each domain the log-likelihood of a text with none of the terms, and for each term what having it
+    adds in each domain. Learned from the whole texts of at most ``sample`` labelled documents, drawn by a hash of
+    doc_id. Terms count that are at least three times as common in some domain as overall; the ``terms`` that depend
+    most on the domain are kept, by their chi-squared sum of at least ``least``.
     """
     chosen = F.broadcast(domains.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(sample))
     known = documents.where("text is not null").select("doc_id", "text").join(chosen, "doc_id")
     totals = {r["domain"]: r["n"] for r in known.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     if not totals:
         return {}, []
-    names = sorted(totals)
-    counts = known.select("domain", F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(*[F.count_if(F.col("domain") == name).alias(f"n{i}") for i, name in enumerate(names)])
-    chances = [F.log((F.col(f"n{i}") + 0.5) / (totals[name] + 1.0)) for i, name in enumerate(names)]
-    found = sum((F.col(f"n{i}") for i in range(len(names))), F.lit(0))
-    telling = (F.greatest(*chances, F.lit(-99.0)) - F.least(*chances, F.lit(0.0))) * F.log1p(found)
-    rows = counts.where(found > 4).select("term", telling.alias("telling"), *[c.alias(f"c{i}") for i, c in enumerate(chances)]).orderBy(F.desc("telling"), "term").limit(terms).collect()
-    everyone = sum(totals.values())
-    return {name: math.log(totals[name] / everyone) for name in names}, [(r["term"], *r[2:]) for r in rows]
-
-
-def domain_posteriors(documents: DataFrame, priors: dict[str, float], terms: list[tuple]) -> DataFrame:
-    """``(row, doc_id, tokens, domains)``: words of each text, and its chance of each domain in the order of ``priors``.
-
-    ``row`` numbers the rows, so that repeated ids stay apart. A null or empty text has no tokens and the prior chances.
+    names, everyone = sorted(totals), sum(totals.values())
+    counts = known.select("domain", F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"), *[F.count_if(F.col("domain") == name).alias(f"n{i}") for i, name in enumerate(names)])
+    off, lift = [], [F.col(f"n{i}") * everyone / (F.col("n") * totals[name]) for i, name in enumerate(names)]
+    for i, name in enumerate(names):
+        wanted = F.col("n") * (totals[name] / everyone)
+        off.append(F.pow(F.col(f"n{i}") - wanted, F.lit(2)) * (1 / wanted + 1 / (totals[name] - wanted + 1)))
+    rows = counts.withColumn("off", sum(off[1:], off[0])).where((F.col("off") >= least) & (F.greatest(*lift, F.lit(0.0)) >= 3)).orderBy(F.desc("off"), "term").limit(terms).collect()
+    bases, found = {name: math.log(totals[name] / everyone) for name in names}, []
+    for row in rows:
+        chances = [(row[f"n{i}"] + 0.5) / (totals[name] + 1.0) for i, name in enumerate(names)]
+        found.append((row["term"], *[math.log(c / (1 - c)) for c in chances]))
+        for name, chance in zip(names, chances):
+            bases[name] += math.log(1 - chance)
+    return bases, found
+
+
+def domain_posteriors(documents: DataFrame, bases: dict[str, float], terms: list[tuple]) -> DataFrame:
+    """``(row, doc_id, tokens, domains)``: words of each text, and its chance of each domain in the order of ``bases``.
+
+    ``row`` numbers the rows, so that repeated ids stay apart. A null or empty text has no tokens and the chances of a text without terms.
     """
     text = F.coalesce("text", F.lit(""))
-    names = list(priors)
+    names = list(bases)
     known = F.array(F.lit("")) if not terms else F.split(F.lit(" ".join(t[0] for t in terms)), " ")
     tokens = F.size(F.filter(F.split(text, r"[ \t-\r]+"), lambda w: w != ""))
     read = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), tokens.alias("tokens"), F.array_intersect(_terms(text), known).alias("terms"))
@@ -68,7 +76,7 @@ def domain_posteriors(documents: DataFrame, priors: dict[str, float], terms: lis
     table = spark.createDataFrame(terms or [("", *[0.0] * len(names))], "term string, " + ", ".join(f"c{i} double" for i in range(len(names))))
     hits = read.select("doc_id", "row", "tokens", F.explode_outer("terms").alias("term")).join(F.broadcast(table), "term", "left")
     sums = hits.groupBy("row", "doc_id", "tokens").agg(*[F.coalesce(F.sum(f"c{i}"), F.lit(0.0)).alias(f"s{i}") for i in range(len(names))])
-    logs = [F.col(f"s{i}") + priors[name] for i, name in enumerate(names)]
+    logs = [F.col(f"s{i}") + bases[name] for i, name in enumerate(names)]
     most = F.greatest(*logs, F.lit(-1e300))
     powers = [F.exp(log - most) for log in logs]
     return sums.select("row", "doc_id", F.col("tokens").cast("long").alias("tokens"), F.array(*[p / sum(powers[1:], powers[0]) for p in powers]).alias("domains"))
@@ -78,27 +86,34 @@ def fit_rates(posteriors: DataFrame, targets: list[float], rounds: int = 20, nea
     """The rate of each document as a column of ``(tokens, domains)``: the fit of expected domain tokens to the targets.
 
     Projected gradient descent on the squared difference, from rates of 1: a round sums the expected tokens of each
-    domain over all documents, steps every rate against its gradient and cuts it off at 0. Steps are scaled by the
-    spread of the domains among documents in use. It ends when every domain is within ``near`` of the total.
+    domain over all documents, steps every rate against its gradient, and projects it to 0 or more. All steps add up
+    before the projection, so a rate that was cut off can return, and rates stay as near to 1 as the targets allow.
+    Steps are scaled by the spread of the domains among documents in use, and halved when one went too far.
+    It ends when every domain is within ``near`` of the total, or after ``rounds``.
     """
-    rate, wanted = F.lit(1.0), None
+    rate, sums, last, step = F.lit(1.0), np.zeros(len(targets)), math.inf, np.zeros(len(targets))
     share = [F.get("domains", F.lit(i)) for i in range(len(targets))]
     for _ in range(rounds):
         used = F.col("tokens") * F.when(rate > 0, 1.0).otherwise(0.0)
         pairs = [(i, j) for i in range(len(share)) for j in range(i + 1)]
-        row = posteriors.agg(F.sum("tokens"), *[F.sum(F.col("tokens") * rate * s) for s in share], *[F.sum(used * share[i] * share[j]) for i, j in pairs]).first()
+        row = posteriors.agg(F.sum("tokens"), F.sum(F.col("tokens") * rate * rate), *[F.sum(F.col("tokens") * rate * s) for s in share], *[F.sum(used * share[i] * share[j]) for i, j in pairs]).first()
         total = row[0] or 0
         if not total:
             return F.lit(1.0)
-        wanted = total * np.array(targets)
-        over = np.array(row[1 : len(share) + 1], float) - wanted
+        over = np.array(row[2 : len(share) + 2], float) - total * np.array(targets)
         if np.abs(over).max() <= near * total:
             break
-        spread = np.zeros((len(share), len(share)))
-        for (i, j), value in zip(pairs, row[len(share) + 1 :]):
-            spread[i, j] = spread[j, i] = value
-        step = np.linalg.solve(spread + np.eye(len(share)) * total * 1e-6, over)
-        rate = F.greatest(F.lit(0.0), rate - sum((s * float(x) for s, x in zip(share[1:], step[1:])), share[0] * float(step[0])))
+        cost = row[1] / 2 + total * float(sums @ targets)
+        if cost > last:
+            step = step / 2
+            sums = sums - step
+        else:
+            spread = np.zeros((len(share), len(share)))
+            for (i, j), value in zip(pairs, row[len(share) + 2 :]):
+                spread[i, j] = spread[j, i] = value
+            step, last = np.linalg.solve(spread + np.eye(len(share)) * total * 1e-6, over), cost
+            sums = sums + step
+        rate = F.greatest(F.lit(0.0), 1 - sum((s * float(x) for s, x in zip(share[1:], sums[1:])), share[0] * float(sums[0])))
     return rate
 
 
@@ -110,11 +125,11 @@ def mixing_rates(documents: DataFrame, labels: DataFrame, targets: dict[str, flo
     to those of the documents. Without labels or tokens every rate is 1.
     """
     targets = TARGETS if targets is None else targets
-    priors, terms = fit_domains(documents, labels.where(F.col("domain").isin(list(targets))))
-    priors = priors or {"any": 0.0}
-    wanted = [targets.get(name, 1.0) for name in priors]
-    posteriors = saved(domain_posteriors(documents, priors, terms))
-    return posteriors.withColumn("rate", fit_rates(posteriors, [w / sum(wanted) for w in wanted])).withColumn("domains", F.map_from_arrays(F.array(*[F.lit(n) for n in priors]), "domains"))
+    bases, terms = fit_domains(documents, labels.where(F.col("domain").isin(list(targets))))
+    bases = bases or {"any": 0.0}
+    wanted = [targets.get(name, 1.0) for name in bases]
+    posteriors = saved(domain_posteriors(documents, bases, terms))
+    return posteriors.withColumn("rate", fit_rates(posteriors, [w / sum(wanted) for w in wanted])).withColumn("domains", F.map_from_arrays(F.array(*[F.lit(n) for n in bases]), "domains"))
 
 
 def times_used(rates: DataFrame) -> Column:

@@ -82,28 +82,28 @@ def domain_posteriors(documents: DataFrame, bases: dict[str, float], terms: list
     return sums.select("row", "doc_id", F.col("tokens").cast("long").alias("tokens"), F.array(*[p / sum(powers[1:], powers[0]) for p in powers]).alias("domains"))
 
 
-def fit_rates(posteriors: DataFrame, targets: list[float], rounds: int = 20, near: float = 1e-4) -> Column:
+def fit_rates(posteriors: DataFrame, targets: list[float], most: float = 4.0, rounds: int = 20, near: float = 1e-3) -> Column:
     """The rate of each document as a column of ``(tokens, domains)``: the fit of expected domain tokens to the targets.
 
     Projected gradient descent on the squared difference, from rates of 1: a round sums the expected tokens of each
-    domain over all documents, steps every rate against its gradient, and projects it to 0 or more. All steps add up
+    domain over all documents, steps every rate against its gradient, and projects it between 0 and ``most``. All steps add up
     before the projection, so a rate that was cut off can return, and rates stay as near to 1 as the targets allow.
     Steps are scaled by the spread of the domains among documents in use, and halved when one went too far.
     It ends when every domain is within ``near`` of the total, or after ``rounds``.
     """
-    rate, sums, last, step = F.lit(1.0), np.zeros(len(targets)), math.inf, np.zeros(len(targets))
+    free, rate, sums, last, step = F.lit(1.0), F.lit(1.0), np.zeros(len(targets)), math.inf, np.zeros(len(targets))
     share = [F.get("domains", F.lit(i)) for i in range(len(targets))]
     for _ in range(rounds):
-        used = F.col("tokens") * F.when(rate > 0, 1.0).otherwise(0.0)
+        used = F.col("tokens") * F.when((rate > 0) & (rate < most), 1.0).otherwise(0.0)
         pairs = [(i, j) for i in range(len(share)) for j in range(i + 1)]
-        row = posteriors.agg(F.sum("tokens"), F.sum(F.col("tokens") * rate * rate), *[F.sum(F.col("tokens") * rate * s) for s in share], *[F.sum(used * share[i] * share[j]) for i, j in pairs]).first()
+        row = posteriors.agg(F.sum("tokens"), F.sum(F.col("tokens") * rate * (free - rate / 2)), *[F.sum(F.col("tokens") * rate * s) for s in share], *[F.sum(used * share[i] * share[j]) for i, j in pairs]).first()
         total = row[0] or 0
         if not total:
             return F.lit(1.0)
         over = np.array(row[2 : len(share) + 2], float) - total * np.array(targets)
         if np.abs(over).max() <= near * total:
             break
-        cost = row[1] / 2 + total * float(sums @ targets)
+        cost = row[1] + total * float(sums @ targets)
         if cost > last:
             step = step / 2
             sums = sums - step
@@ -113,7 +113,8 @@ def fit_rates(posteriors: DataFrame, targets: list[float], rounds: int = 20, nea
                 spread[i, j] = spread[j, i] = value
             step, last = np.linalg.solve(spread + np.eye(len(share)) * total * 1e-6, over), cost
             sums = sums + step
-        rate = F.greatest(F.lit(0.0), 1 - sum((s * float(x) for s, x in zip(share[1:], sums[1:])), share[0] * float(sums[0])))
+        free = 1 - sum((s * float(x) for s, x in zip(share[1:], sums[1:])), share[0] * float(sums[0]))
+        rate = F.least(F.lit(most), F.greatest(F.lit(0.0), free))
     return rate
 
 

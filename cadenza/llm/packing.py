@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -26,34 +27,41 @@ class Encoder:
     For tokenizers that split at white space and drop it, a text's ids are those of its words in a row.
     """
 
-    def __init__(self, path: str, remembered: int = 400_000) -> None:
+    def __init__(self, path: str, remembered: int = 300_000) -> None:
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.remembered, self.ids = Tokenizer.from_file(path), remembered, {}
+        self.tokenizer, self.remembered, self.ids, self.older = Tokenizer.from_file(path), remembered, {}, {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         words = [text.split() for text in texts]
         if len(self.ids) > self.remembered:
-            self.ids = {}
-        new = list({word for own in words for word in own if word not in self.ids})
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)):
-                self.ids[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join([self.ids[word] for word in own]) for own in words]
+            self.ids, self.older = {}, self.ids
+        ids, older = self.ids, self.older
+        new = {word for own in words for word in own if word not in ids}
+        ids.update((word, older[word]) for word in new if word in older)
+        new = [word for word in new if word not in ids]
+        for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+            ids[word] = np.array(found.ids, "<u4").tobytes()
+        return [b"".join([ids[word] for word in own]) for own in words]
+
+
+@lru_cache(1)
+def encoder(path: str) -> Encoder:
+    """The encoder of this Python process; Spark's workers run many tasks, which then share the remembered words."""
+    return Encoder(path)
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32)``: each document's ids and ``end_id``, cut where longer than ``capacity``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        own_encoder, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 rows = []
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(pc.fill_null(part.column(1).cast(pa.binary()), b"").to_pylist())):
+                for doc_id, ids in zip(part.column(0).to_pylist(), own_encoder.encode(pc.fill_null(part.column(1).cast(pa.binary()), b"").to_pylist())):
                     ids += end
                     for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[start : start + 4 * capacity]

@@ -45,7 +45,7 @@ def _minimizers(data: np.ndarray, size: int, step: int = 1 << 18) -> np.ndarray:
 
 
 class _Group:
-    """The texts of a group in the order of their ids, and the distinct snippets they hold."""
+    """The texts of a group in the order of their ids, and the distinct snippets they hold, numbered as they come."""
 
     def __init__(self, table: pa.Table, size: int) -> None:
         table = table.combine_chunks()
@@ -72,14 +72,29 @@ class _Group:
             name = mix(name * np.uint64(0x9FB21C651E98DF25) ^ words[self.first + more])
             if (end <= at + PIECE).all():
                 break
-        _, self.snippet, self.number = np.unique(name, return_index=True, return_inverse=True)
+        _, snippet, number = np.unique(name, return_index=True, return_inverse=True)
+        order = np.argsort(snippet)
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        self.snippet, self.number = snippet[order], rank[number]
 
 
 def _pack(*arrays: np.ndarray) -> bytes:
-    return zstandard.compress(b"".join(a.tobytes() for a in arrays), 1)
+    """Compressed arrays. All first bytes of their values come first, then all second ones: mostly zeros for small values."""
+    return zstandard.compress(b"".join(a.view(np.uint8).reshape(-1, a.itemsize).T.tobytes() for a in arrays), 3)
 
 
-def repeated_bytes(documents: DataFrame, size: int = 50, group_bytes: int = 8 << 20) -> DataFrame:
+def _unpack(packed: pa.Scalar, count: int, *kinds: type) -> list[np.ndarray]:
+    """``count`` values of each kind, and the bytes that follow them."""
+    raw, at, found = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8), 0, []
+    for kind in kinds:
+        size = np.dtype(kind).itemsize
+        found.append(np.ascontiguousarray(raw[at : at + size * count].reshape(size, count).T).view(kind).ravel())
+        at += size * count
+    return [*found, raw[at:]]
+
+
+def repeated_bytes(documents: DataFrame, size: int = 50, group_bytes: int = 4 << 20) -> DataFrame:
     """``(doc_id, n_bytes, spans, kept)``: each text without the bytes that an earlier document repeats.
 
     A byte goes when a string of ``size`` (16 or more) bytes covers it that also starts in a document with a smaller
@@ -108,19 +123,19 @@ def repeated_bytes(documents: DataFrame, size: int = 50, group_bytes: int = 8 <<
             lengths = group.windows[runs] + size - 1
             ends = np.cumsum(lengths)
             place = np.arange(ends[-1]) + np.repeat(group.first[runs] - ends + lengths, lengths)
-            rows.append((to, part, len(own), _pack(number[own].astype(np.int32), group.ids[group.of[runs]], group.ids[last[own]], lengths.astype(np.int16), group.anchor[runs].astype(np.int16), group.data[place])))
+            rows.append((to, part, len(own), _pack(np.diff(number[own], prepend=0).astype(np.int32), np.diff(group.ids[group.of[runs]], prepend=0), group.ids[last[own]] - group.ids[group.of[runs]], lengths.astype(np.int16), group.anchor[runs].astype(np.int16), group.data[place])))
         return pa.table([pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int32(), pa.int32(), pa.int32(), pa.binary()))], ["shard", "part", "n", "packed"])
 
     def compare(table: pa.Table) -> pa.Table:
         parts = table["part"].to_numpy()
         counts, columns = table["n"].to_pylist(), [[] for _ in range(6)]
         for count, packed in zip(counts, table["packed"]):
-            raw, at = zstandard.decompress(packed.as_py()), 0
-            for column, kind in zip(columns, (np.int32, np.int64, np.int64, np.int16, np.int16)):
-                column.append(np.frombuffer(raw, kind, count, at))
-                at += column[-1].nbytes
-            columns[5].append(np.frombuffer(raw, np.uint8, -1, at))
+            number, first, later, lengths, anchor, data = _unpack(packed, count, np.int32, np.int64, np.int64, np.int16, np.int16)
+            first = np.cumsum(first)
+            for column, part in zip(columns, (np.cumsum(number), first, first + later, lengths, anchor, data)):
+                column.append(part)
         number, first, last, lengths, anchor, data = map(np.concatenate, columns)
+        del columns
         of, lengths, anchor = np.repeat(parts, counts), lengths.astype(np.int64), anchor.astype(np.int64)
         starts = np.cumsum(lengths) - lengths
         # A window holds the 29 bytes from its minimizer on, or the 29 up to its end. Snippets that share neither share no window.
@@ -137,9 +152,10 @@ def repeated_bytes(documents: DataFrame, size: int = 50, group_bytes: int = 8 <<
         keep[row[order[1:][same]]] = keep[row[order[:-1][same]]] = True
         rows = np.flatnonzero(keep)
         texts: dict[bytes, int] = {}
+        del words, pivot, keys, key, row, order, same
         whole = data.tobytes()
         text_of = np.array([texts.setdefault(whole[a:b], len(texts)) for a, b in zip(starts[rows].tolist(), (starts + lengths)[rows].tolist())], np.int64)
-        none = pa.table([pa.array([], pa.int32()), pa.array([], pa.binary())], ["part", "found"])
+        none = pa.table([pa.array([], pa.int32()), pa.array([], pa.int32()), pa.array([], pa.binary())], ["part", "n", "found"])
         if not len(rows):
             return none
         owner = np.full(len(texts), np.iinfo(np.int64).max)
@@ -175,18 +191,15 @@ def repeated_bytes(documents: DataFrame, size: int = 50, group_bytes: int = 8 <<
         out = []
         for p, r in zip(np.split(pick, cuts), np.split(row, cuts)):
             if len(r):
-                out.append((int(of[r[0]]), _pack(number[r], (run_from[p] - begins[run_text[p]]).astype(np.int32), run_size[p].astype(np.int32), run_doc[p])))
-        return pa.table([pa.array([x[0] for x in out], pa.int32()), pa.array([x[1] for x in out], pa.binary())], ["part", "found"]) if out else none
+                out.append((int(of[r[0]]), len(r), _pack(number[r].astype(np.int32), (run_from[p] - begins[run_text[p]]).astype(np.int32), run_size[p].astype(np.int32), run_doc[p])))
+        return pa.table([pa.array([x[i] for x in out], kind) for i, kind in enumerate((pa.int32(), pa.int32(), pa.binary()))], ["part", "n", "found"]) if out else none
 
     def remove(table: pa.Table, hits: pa.Table) -> pa.Table:
         group = _Group(table, size)
         parts: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(4)]
-        for packed in hits["found"]:
-            raw = zstandard.decompress(packed.as_py())
-            count, at = len(raw) // 20, 0
-            for column, kind in zip(parts, (np.int32, np.int32, np.int32, np.int64)):
-                column.append(np.frombuffer(raw, kind, count, at).astype(np.int64))
-                at += count * np.dtype(kind).itemsize
+        for n, packed in zip(hits["n"].to_pylist(), hits["found"]):
+            for column, part in zip(parts, _unpack(packed, n, np.int32, np.int32, np.int32, np.int64)):
+                column.append(part.astype(np.int64))
         number, start, count, doc = map(np.concatenate, parts)
         order = np.argsort(number, kind="stable")
         held = np.argsort(group.number, kind="stable")
@@ -213,7 +226,7 @@ def repeated_bytes(documents: DataFrame, size: int = 50, group_bytes: int = 8 <<
         return pa.table([pa.array(group.ids), pa.array(np.diff(group.at)), pa.ListArray.from_arrays(pa.array(bounds), pairs), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
     grouped = placed.groupBy("part")
-    found = grouped.applyInArrow(send, "shard int, part int, n int, packed binary").groupBy("shard").applyInArrow(compare, "part int, found binary")
+    found = grouped.applyInArrow(send, "shard int, part int, n int, packed binary").groupBy("shard").applyInArrow(compare, "part int, n int, found binary")
     done = grouped.cogroup(found.groupBy("part")).applyInArrow(remove, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
     return done.withColumn("doc_id", F.when(F.col("doc_id") > -(2**63), F.col("doc_id")))
 

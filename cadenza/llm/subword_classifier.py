@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.textops import flat, grams, mix, slices, word_hashes
 
-SIZES = (3, 5)
+SIZES = (4,)
 BITS = 18
 
 
@@ -71,7 +71,7 @@ class SubwordClassifier:
 def _counted(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     found = np.concatenate([buckets for buckets, _ in _buckets(data, at)])
     buckets, counts = np.unique(found, return_counts=True)
-    return buckets, counts.astype(np.int32)
+    return buckets.astype(np.int32), np.minimum(counts, 65535).astype(np.uint16)
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 6000) -> SubwordClassifier:
@@ -87,10 +87,10 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 6000) ->
         for batch in batches:
             data, at = flat(batch.column(1))
             rows = [_counted(data[a:b], np.array([0, b - a])) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array([r[i].astype(np.int32).tobytes() for r in rows], pa.binary()) for i in (0, 1)]], ["quality", "buckets", "counts"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array([r[i].tobytes() for r in rows], pa.binary()) for i in (0, 1)]], ["quality", "buckets", "counts"])
 
     rows = texts.mapInArrow(read, "quality int, buckets binary, counts binary").toLocalIterator()
-    found = [(r["quality"], np.frombuffer(bytes(r["buckets"]), np.int32), np.frombuffer(bytes(r["counts"]), np.int32)) for r in rows]
+    found = [(r["quality"], np.frombuffer(bytes(r["buckets"]), np.int32), np.frombuffer(bytes(r["counts"]), np.uint16)) for r in rows]
     found.sort(key=lambda r: (len(r[1]), r[1][:8].tolist(), r[0]))
     return SubwordClassifier().fit([r[1:] for r in found], [r[0] for r in found])
 

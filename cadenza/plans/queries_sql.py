@@ -1,8 +1,8 @@
 """Reference SQL (DuckDB dialect) for the named queries, used to test them.
 
-Each constant is one self-contained statement over the operational tables
-registered as views under their own names (``playback_events``,
-``raw_deliveries``, ``subscriptions``, ...). The statements restate the
+Statements on deliveries and dimensions read the operational tables, registered
+as views under their own names. Reports read the tables of a built warehouse
+(``fact``, ``dim_user``, ...), registered the same way. The statements restate the
 warehouse rules directly from the sources, without bronze text round trips:
 the gate on a typed play is "id and duration non-negative, session present".
 
@@ -32,6 +32,7 @@ candidates AS (
       AND session_id IS NOT NULL AND session_id <> ''
 )"""
 
+
 _BATCH_CANDIDATES = _CANDIDATES.replace("candidates AS", "batch_candidates AS").split("UNION ALL")[0] + ")"
 
 _LATE = "(epoch_us(ingested_at) - epoch_us(started_at) > 86400000000)"
@@ -52,6 +53,7 @@ def _silver_from(candidates: str, name: str) -> str:
 # Silver of one load over bronze = landed batch + raw deliveries.
 SILVER_CTES = _CANDIDATES + "," + _silver_from("candidates", "silver")
 
+
 # Silver after load 1 (batch only) then load 2 (batch + raw): events already
 # loaded keep their load-1 copy.
 TWO_LOAD_SILVER_CTES = (
@@ -70,27 +72,29 @@ silver2 AS (
 )"""
 )
 
-
-def _history_from(subs: str, name: str) -> str:
-    return f"""
-{name} AS (
-    SELECT user_id, country, plan_code, monthly_price, valid_from, valid_to, valid_to IS NULL AS is_current
-    FROM (
-        SELECT s.user_id, a.country, p.plan_code, p.monthly_price, s.started_at AS valid_from,
-               lead(s.started_at) OVER (PARTITION BY s.user_id ORDER BY s.started_at) AS valid_to
-        FROM {subs} s JOIN plans p ON p.plan_id = s.plan_id JOIN accounts a ON a.user_id = s.user_id
-    )
+# Subscriptions after applying every plan change in (changed_at, change_id)
+# order: open rows close at the user's first change, and each change opens a
+# row that ends at the user's next change.
+APPLIED_SUBSCRIPTIONS_CTES = """
+changes AS (SELECT DISTINCT change_id, user_id, plan_id, changed_at FROM plan_changes),
+ordered AS (
+    SELECT *, lead(changed_at) OVER (PARTITION BY user_id ORDER BY changed_at, change_id) AS next_at,
+           row_number() OVER (PARTITION BY user_id ORDER BY changed_at, change_id) AS rn
+    FROM changes
+),
+firsts AS (SELECT user_id, changed_at AS close_at FROM ordered WHERE rn = 1),
+applied AS (
+    SELECT s.subscription_id, s.user_id, s.plan_id, s.started_at,
+           CASE WHEN s.ended_at IS NULL AND f.close_at IS NOT NULL THEN f.close_at ELSE s.ended_at END AS ended_at,
+           CASE WHEN s.ended_at IS NULL AND f.close_at IS NOT NULL THEN 'expired' ELSE s.status END AS status
+    FROM subscriptions s LEFT JOIN firsts f ON f.user_id = s.user_id
+    UNION ALL
+    SELECT NULL, user_id, plan_id, changed_at, next_at, CASE WHEN next_at IS NULL THEN 'active' ELSE 'expired' END
+    FROM ordered
 )"""
 
-
-HISTORY_CTE = _history_from("subscriptions", "history")
-
 DIMS_CTES = (
-    HISTORY_CTE
-    + """,
-dim_user AS (
-    SELECT CAST(row_number() OVER (ORDER BY user_id, valid_from) AS INTEGER) AS user_sk, * FROM history
-),
+    """
 dim_content AS (
     SELECT CAST(row_number() OVER (ORDER BY m.content_id) AS INTEGER) AS content_sk, m.content_id, m.title,
            m.content_type, a.artist_name, m.duration_seconds, m.release_date, m.is_explicit
@@ -109,25 +113,8 @@ dim_date AS (
 )
 
 
-def _fact_from(silver: str, name: str) -> str:
-    return f"""
-{name} AS (
-    SELECT s.event_id, s.started_at, du.user_sk, dc.content_sk, dd.device_sk, dt.date_key,
-           CAST(CAST((s.ms_played + 300) // 600 AS DECIMAL(18,0)) * 0.01 AS DECIMAL(10,2)) AS minutes_played,
-           1 AS play_count, CASE WHEN s.completed THEN 1 ELSE 0 END AS completed_plays,
-           CAST(year(timezone('UTC', s.started_at)) * 100 + month(timezone('UTC', s.started_at)) AS INTEGER) AS month_key
-    FROM {silver} s
-    JOIN dim_user du ON du.user_id = s.user_id AND s.started_at >= du.valid_from
-                     AND (du.valid_to IS NULL OR s.started_at < du.valid_to)
-    JOIN dim_content dc ON dc.content_id = s.content_id
-    LEFT JOIN dim_device dd ON dd.device_id = s.device_id
-    JOIN dim_date dt ON dt.date_key = CAST(strftime(timezone('UTC', s.started_at), '%Y%m%d') AS INTEGER)
-)"""
-
-
-STAR_CTES = SILVER_CTES + "," + DIMS_CTES + "," + _fact_from("silver", "fact")
-
-_WITH_STAR = "WITH " + STAR_CTES + "\n"
+# Reports read the tables of a built warehouse, registered as views; each adds its steps after this one.
+_WITH_STAR = "WITH calendar_end AS (SELECT max(full_date) AS last_day FROM dim_date)\n"
 
 FACT_COLUMNS = "event_id, started_at, user_sk, content_sk, device_sk, date_key, minutes_played, play_count, completed_plays"
 
@@ -191,23 +178,6 @@ inactive AS (SELECT user_id, plan_code FROM paying WHERE user_id NOT IN (SELECT
 
 INACTIVE_PAYING_USERS_SQL = _WITH_STAR + "," + _PAYING + "," + _INACTIVE + "\nSELECT user_id, plan_code FROM inactive ORDER BY user_id\n"
 
-PIT_VS_CURRENT_SQL = _WITH_STAR + """,
-pit AS (
-    SELECT du.plan_code, CAST(sum(f.minutes_played) AS DECIMAL(20,2)) AS m
-    FROM fact f JOIN dim_user du ON du.user_sk = f.user_sk GROUP BY 1
-),
-naive AS (
-    SELECT cur.plan_code, CAST(sum(f.minutes_played) AS DECIMAL(20,2)) AS m
-    FROM fact f JOIN dim_user du ON du.user_sk = f.user_sk
-    JOIN dim_user cur ON cur.user_id = du.user_id AND cur.is_current
-    GROUP BY 1
-)
-SELECT coalesce(pit.plan_code, naive.plan_code) AS plan_code, pit.m AS minutes_point_in_time,
-       naive.m AS minutes_naive_current,
-       CAST(coalesce(pit.m, 0) - coalesce(naive.m, 0) AS DECIMAL(21,2)) AS difference
-FROM pit FULL OUTER JOIN naive ON pit.plan_code = naive.plan_code
-ORDER BY 1
-"""
 
 PERIOD_MINUTES_BY_TIER_SQL = _WITH_STAR + """
 SELECT du.plan_code, CAST(sum(f.minutes_played) AS DECIMAL(20,2)) AS minutes
@@ -261,80 +231,11 @@ FROM (SELECT user_id FROM churn UNION SELECT user_id FROM inactive) u
 LEFT JOIN paying p ON p.user_id = u.user_id
 """
 
-CHECK_GRAIN_SQL = _WITH_STAR + """
-SELECT event_id, started_at, count(*) AS count FROM fact GROUP BY 1, 2 HAVING count(*) > 1
-"""
-
-CHECK_FOREIGN_KEYS_SQL = _WITH_STAR + """
-SELECT f.event_id FROM fact f
-LEFT JOIN dim_user du ON du.user_sk = f.user_sk
-LEFT JOIN dim_content dc ON dc.content_sk = f.content_sk
-LEFT JOIN dim_date dt ON dt.date_key = f.date_key
-WHERE du.user_sk IS NULL OR dc.content_sk IS NULL OR dt.date_key IS NULL
-"""
-
-CHECK_RANGES_SQL = _WITH_STAR + """
-SELECT event_id FROM fact WHERE minutes_played < 0 OR play_count < 0 OR completed_plays < 0
-"""
-
-CHECK_FRESHNESS_SQL = _WITH_STAR + """
-SELECT s.m AS silver_max, f.m AS fact_max
-FROM (SELECT max(started_at) AS m FROM silver) s, (SELECT max(started_at) AS m FROM fact) f
-WHERE s.m <> f.m
-"""
-
-CHECK_REQUIRED_SQL = _WITH_STAR + """
-SELECT event_id FROM fact
-WHERE user_sk IS NULL OR content_sk IS NULL OR date_key IS NULL OR started_at IS NULL OR minutes_played IS NULL
-"""
-
-CHECK_ONE_CURRENT_SQL = "WITH " + HISTORY_CTE + """
-SELECT user_id, count(*) FILTER (WHERE is_current) AS current_rows FROM history
-GROUP BY user_id HAVING count(*) FILTER (WHERE is_current) <> 1
-"""
-
-CHECK_OVERLAPS_SQL = "WITH " + HISTORY_CTE + """
-SELECT a.user_id, a.valid_from AS a_from, b.valid_from AS b_from
-FROM history a JOIN history b ON a.user_id = b.user_id AND a.valid_from < b.valid_from
-WHERE a.valid_to IS NULL OR a.valid_to > b.valid_from
-"""
 
-CHECK_FACT_COVERAGE_SQL = _WITH_STAR + """
-SELECT f.event_id, f.started_at FROM fact f JOIN dim_user du ON du.user_sk = f.user_sk
-WHERE f.started_at < du.valid_from OR (du.valid_to IS NOT NULL AND f.started_at >= du.valid_to)
-"""
-
-RECONCILE_COUNTS_SQL = _WITH_STAR + """
-SELECT s.n AS silver_rows, f.n AS fact_rows, s.n - f.n AS difference
-FROM (SELECT count(*) AS n FROM silver) s, (SELECT count(*) AS n FROM fact) f
-"""
-
-MISSING_EVENTS_SQL = _WITH_STAR + """
-SELECT s.event_id, s.user_id, s.started_at FROM silver s WHERE s.event_id NOT IN (SELECT event_id FROM fact)
-"""
-
-USER_HISTORY_BUILD_SQL = "WITH " + HISTORY_CTE + "\nSELECT * FROM history\n"
-
-DIM_USER_LOAD_SQL = "WITH " + DIMS_CTES + "\nSELECT * FROM dim_user\n"
 DIM_CONTENT_LOAD_SQL = "WITH " + DIMS_CTES + "\nSELECT * FROM dim_content\n"
 DIM_DEVICE_LOAD_SQL = "WITH " + DIMS_CTES + "\nSELECT * FROM dim_device\n"
 DIM_DATE_BUILD_SQL = "WITH " + DIMS_CTES + "\nSELECT * FROM dim_date\n"
 
-POINT_IN_TIME_JOIN_SQL = "WITH " + SILVER_CTES + "," + HISTORY_CTE + """
-SELECT s.event_id, s.user_id, s.started_at, h.valid_from, h.plan_code, h.monthly_price
-FROM silver s JOIN history h ON h.user_id = s.user_id AND s.started_at >= h.valid_from
-                             AND (h.valid_to IS NULL OR s.started_at < h.valid_to)
-"""
-
-FACT_PLAYBACK_BUILD_SQL = _WITH_STAR + f"\nSELECT {FACT_COLUMNS} FROM fact\n"
-
-STAR_REBUILD_SQL = _WITH_STAR + f"\nSELECT {FACT_COLUMNS}, month_key FROM fact\n"
-
-FACT_MONTHLY_WRITE_SQL = _WITH_STAR + """
-SELECT month_key, count(*) AS fact_rows, CAST(sum(minutes_played) AS DECIMAL(20,2)) AS minutes,
-       min(started_at) AS first_play, max(started_at) AS last_play
-FROM fact GROUP BY 1
-"""
 
 DEDUP_LATEST_SQL = "WITH " + SILVER_CTES + "\nSELECT event_id, user_id, content_id, device_id, session_id, started_at, ms_played, completed, source, ingested_at, is_late FROM silver\n"
 
@@ -395,18 +296,6 @@ SELECT event_id, CAST(max(copies) AS BIGINT) AS copies,
 FROM ranked WHERE copies >= 2 GROUP BY event_id
 """
 
-WAREHOUSE_FULL_BUILD_SQL = _WITH_STAR + """
-SELECT 'bronze' AS table_name, (SELECT count(*) FROM playback_events) + (SELECT count(*) FROM raw_deliveries) AS rows
-UNION ALL SELECT 'silver', count(*) FROM silver
-UNION ALL SELECT 'silver_late', count(*) FILTER (WHERE is_late) FROM silver
-UNION ALL SELECT 'dim_user_hist', count(*) FROM history
-UNION ALL SELECT 'dim_user', count(*) FROM dim_user
-UNION ALL SELECT 'dim_content', count(*) FROM dim_content
-UNION ALL SELECT 'dim_device', count(*) FROM dim_device
-UNION ALL SELECT 'dim_date', count(*) FROM dim_date
-UNION ALL SELECT 'fact', count(*) FROM fact
-UNION ALL SELECT 'missing', count(*) FROM silver WHERE event_id NOT IN (SELECT event_id FROM fact)
-"""
 
 READ_SOURCES_SQL = """
 SELECT 'playback_events' AS table_name, count(*) AS row_count, 9 AS column_count,
@@ -432,106 +321,9 @@ UNION ALL
 SELECT 2, (SELECT count(*) FROM raw_deliveries), 0, (SELECT count(*) FROM playback_events)
 """
 
-# Facts after the two-load incremental start: F0 over load 1, then the window
-# recomputed over load 2; and the same over load 2 in full.
-_TWO_LOAD_STAR = "WITH " + TWO_LOAD_SILVER_CTES + "," + DIMS_CTES + "," + _fact_from("silver1", "f0") + "," + _fact_from("silver2", "f2")
-
-_IN_DAY = "started_at >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND started_at < TIMESTAMPTZ '2024-01-02 00:00:00+00'"
-
-REFRESH_WINDOW_SQL = _TWO_LOAD_STAR + f"""
-SELECT {FACT_COLUMNS}, month_key FROM f0 WHERE NOT ({_IN_DAY})
-UNION ALL
-SELECT {FACT_COLUMNS}, month_key FROM f2 WHERE {_IN_DAY}
-"""
-
-WINDOW_PLAY_COUNT_SQL = _TWO_LOAD_STAR + f"""
-SELECT 'before' AS phase, count(*) AS plays FROM f0 WHERE {_IN_DAY}
-UNION ALL SELECT 'after refresh', count(*) FROM f2 WHERE {_IN_DAY}
-UNION ALL SELECT 'after repeat', count(*) FROM f2 WHERE {_IN_DAY}
-"""
-
-INCREMENTAL_DAILY_LOAD_SQL = _TWO_LOAD_STAR + f"\nSELECT {FACT_COLUMNS}, month_key FROM f2\n"
-
-FACT_APPEND_NEW_SQL = _TWO_LOAD_STAR + f"\nSELECT {FACT_COLUMNS} FROM f2\n"
-
-MONTHLY_BACKFILL_SQL = STAR_REBUILD_SQL
-
-PURGE_EVENTS_SQL = _WITH_STAR + """,
-ids AS (SELECT DISTINCT event_id FROM purge_requests),
-bronze_ids AS (
-    SELECT CAST(event_id AS VARCHAR) AS t FROM playback_events
-    UNION ALL SELECT event_id FROM raw_deliveries
-)
-SELECT 'bronze' AS layer, (SELECT count(*) FROM bronze_ids) AS rows_before,
-       (SELECT count(*) FROM bronze_ids WHERE t IS NULL OR t NOT IN (SELECT CAST(event_id AS VARCHAR) FROM ids)) AS rows_after
-UNION ALL
-SELECT 'silver', (SELECT count(*) FROM silver), (SELECT count(*) FROM silver WHERE event_id NOT IN (SELECT event_id FROM ids))
-UNION ALL
-SELECT 'fact', (SELECT count(*) FROM fact), (SELECT count(*) FROM fact WHERE event_id NOT IN (SELECT event_id FROM ids))
-"""
-
-# Subscriptions after applying every plan change in (changed_at, change_id)
-# order: open rows close at the user's first change, and each change opens a
-# row that ends at the user's next change.
-APPLIED_SUBSCRIPTIONS_CTES = """
-changes AS (SELECT DISTINCT change_id, user_id, plan_id, changed_at FROM plan_changes),
-ordered AS (
-    SELECT *, lead(changed_at) OVER (PARTITION BY user_id ORDER BY changed_at, change_id) AS next_at,
-           row_number() OVER (PARTITION BY user_id ORDER BY changed_at, change_id) AS rn
-    FROM changes
-),
-firsts AS (SELECT user_id, changed_at AS close_at FROM ordered WHERE rn = 1),
-applied AS (
-    SELECT s.subscription_id, s.user_id, s.plan_id, s.started_at,
-           CASE WHEN s.ended_at IS NULL AND f.close_at IS NOT NULL THEN f.close_at ELSE s.ended_at END AS ended_at,
-           CASE WHEN s.ended_at IS NULL AND f.close_at IS NOT NULL THEN 'expired' ELSE s.status END AS status
-    FROM subscriptions s LEFT JOIN firsts f ON f.user_id = s.user_id
-    UNION ALL
-    SELECT NULL, user_id, plan_id, changed_at, next_at, CASE WHEN next_at IS NULL THEN 'active' ELSE 'expired' END
-    FROM ordered
-)"""
 
 REVERT_PLAN_CHANGES_SQL = "SELECT * FROM subscriptions\n"
 
-PLAN_CHANGE_REPLAY_SQL = "WITH " + APPLIED_SUBSCRIPTIONS_CTES + "," + _history_from("applied", "history") + "\nSELECT * FROM history\n"
-
-USER_HISTORY_TIMELINE_SQL = (
-    "WITH "
-    + APPLIED_SUBSCRIPTIONS_CTES
-    + ","
-    + _history_from("subscriptions", "h_before")
-    + ","
-    + _history_from("applied", "h_after")
-    + """,
-users AS (SELECT DISTINCT user_id FROM plan_changes),
-phases AS (
-    SELECT 'before' AS phase, * FROM h_before UNION ALL
-    SELECT 'after change', * FROM h_after UNION ALL
-    SELECT 'after revert', * FROM h_before
-)
-SELECT phase, user_id, plan_code, monthly_price, valid_from, valid_to, is_current
-FROM phases WHERE user_id IN (SELECT user_id FROM users)
-"""
-)
-
-PLAN_CHANGE_REATTRIBUTION_SQL = (
-    "WITH "
-    + SILVER_CTES
-    + ","
-    + APPLIED_SUBSCRIPTIONS_CTES
-    + ","
-    + DIMS_CTES.replace(HISTORY_CTE, _history_from("applied", "history"))
-    + ","
-    + _fact_from("silver", "fact")
-    + """
-SELECT du.user_id, du.plan_code, min(f.started_at) AS first_play, max(f.started_at) AS last_play,
-       CAST(sum(f.play_count) AS BIGINT) AS plays, CAST(sum(f.minutes_played) AS DECIMAL(20,2)) AS minutes
-FROM fact f JOIN dim_user du ON du.user_sk = f.user_sk
-GROUP BY 1, 2
-"""
-)
-
-STREAMING_FACT_MAINTENANCE_SQL = INCREMENTAL_DAILY_LOAD_SQL
 
 STREAMING_WEEKLY_MINUTES_SQL = "WITH " + SILVER_CTES + """
 SELECT user_id, timezone('UTC', CAST(date_trunc('week', CAST(timezone('UTC', started_at) AS DATE)) AS TIMESTAMP)) AS week,
@@ -557,17 +349,6 @@ WHERE NOT (coalesce(regexp_full_match(event_id, '[0-9]+'), false) AND coalesce(r
            AND coalesce(session_id <> '', false))
 """
 
-PLAN_TIER_MIGRATION_SQL = "WITH " + HISTORY_CTE + """,
-moves AS (
-    SELECT user_id, valid_from, lag(plan_code) OVER (PARTITION BY user_id ORDER BY valid_from) AS from_plan,
-           plan_code AS to_plan
-    FROM history
-)
-SELECT CAST(year(timezone('UTC', valid_from)) * 100 + month(timezone('UTC', valid_from)) AS INTEGER) AS month_key,
-       from_plan, to_plan, count(*) AS moves, count(DISTINCT user_id) AS users
-FROM moves WHERE from_plan IS NOT NULL AND from_plan <> to_plan
-GROUP BY 1, 2, 3
-"""
 
 DAILY_ACTIVE_LISTENERS_SQL = _WITH_STAR + """
 SELECT dt.full_date, du.plan_code, count(DISTINCT du.user_id) AS listeners, CAST(sum(f.play_count) AS BIGINT) AS plays,

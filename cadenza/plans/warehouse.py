@@ -205,7 +205,7 @@ def rebuild_star(
         staged["fact"] = []
         if validate:
             _validate(store, staged)
-        return store.commit({t: Change(p, "replace") for t, p in staged.items()})
+        return store.commit({**{t: Change(p, "replace") for t, p in staged.items()}, BACKFILL: Change([], "replace")})
     fact = G.with_month_key(
         G.build_fact(
             store.read("silver"), dims["dim_user"], dims["dim_content"], dims["dim_device"], dims["dim_date"],
@@ -214,13 +214,13 @@ def rebuild_star(
     )
     staged["fact"] = store.stage("fact", fact)
     if validate:
-        _validate(store, {t: p for t, p in staged.items() if t != "fact"})
+        _validate(store, staged)
     return store.commit({t: Change(p, "replace") for t, p in staged.items()})
 
 
 def _recompute(store: Store, silver: DataFrame) -> DataFrame:
     dims = {t: store.read(t) for t in ("dim_user", "dim_content", "dim_device", "dim_date")}
-    return G.with_month_key(G.build_fact(silver, dims["dim_user"], dims["dim_content"], dims["dim_device"], dims["dim_date"]))
+    return G.with_month_key(G.build_fact(silver, dims["dim_user"], dims["dim_content"], dims["dim_device"], dims["dim_date"], disjoint_versions=True))
 
 
 def _window_key(start, end) -> str:
@@ -238,10 +238,11 @@ def _replace_rows(
     ``inside(df)`` marks rows of a DataFrame with ``started_at`` that belong to
     the refreshed span. The staged months are checked for one row per grain and
     recorded in a pending note before the switch, so a stopped run resumes
-    from its staged copy instead of recomputing.
+    from its staged copy instead of recomputing. A copy staged before any other
+    commit (a purge, a load, a rebuild) is out of date and is staged anew.
     """
     tag = key + "@"
-    pending = [p for p in store.parts(PENDING) if p.note and p.note.startswith(tag)]
+    pending = [p for p in store.parts(PENDING) if p.note == f"{tag}{(store.version or 0) - 1}"]
     if pending:
         staged = [Part("fact", p.path, p.month_key) for p in pending if p.path is not None]
     else:
@@ -320,8 +321,8 @@ def monthly_backfill(store: Store, first: dt.date = G.CALENDAR_START, last: dt.d
             continue
         if stop_after_months is not None and len(filled) >= stop_after_months:
             raise Interrupted(f"backfill stopped before {key}")
-        refresh_window(store, start, end)
-        store.commit({BACKFILL: Change([Part(BACKFILL, None, key, "done")], "append")})
+        done_note = {BACKFILL: Change([Part(BACKFILL, None, key, "done")], "append")}
+        _replace_rows(store, _window_key(start, end), [key], half_open("started_at", start, end), None, done_note)
         filled.append(key)
     return filled
 
@@ -339,17 +340,20 @@ def _rewrite_without(store: Store, table: str, doomed: DataFrame, match) -> Chan
     hits = {r["_file"] for r in match(df, doomed).select("_file").distinct().collect()}
     if not hits:
         return None
-    files = {_local_form(h) for h in hits}
-    affected = [p for p in parts if any(f.startswith(_local_form(p.path) + "/") for f in files)]
+    batches = {_batch(h) for h in hits}
+    affected = [p for p in parts if _batch(p.path) in batches]
+    missing = batches - {_batch(p.path) for p in affected}
+    if missing:
+        raise LoadRejected(f"{table}: rows to erase stand in files of no known part: {sorted(missing)}")
     survivors = match(store.read_parts(table, affected), doomed, anti=True)
     return Change(store.stage(table, survivors), "replace_parts", dropped=affected)
 
 
-def _local_form(path: str) -> str:
-    """A path or file URI without its ``file:`` scheme and with one leading slash."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return "/" + path.lstrip("/")
+def _batch(path: str) -> str:
+    """The unique batch (and month, if any) that a part or one of its files belongs to, however the path is written."""
+    names = path.split("/")
+    at = next(i for i, name in enumerate(names) if name.startswith("batch="))
+    return "/".join(n for n in names[at : at + 2] if n.startswith(("batch=", "month_key=")))
 
 
 def purge_events(store: Store, ids: DataFrame) -> dict[str, tuple[int, int]]:

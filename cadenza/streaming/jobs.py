@@ -17,6 +17,8 @@ committed rows ever reach a feed.
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,17 +40,24 @@ def _done(store: Store, stream: str, epoch: int) -> bool:
     return any(p.note == f"{stream}#{epoch}" for p in store.notes(STREAMS))
 
 
-def _epoch_note(stream: str, epoch: int) -> dict[str, Change]:
-    return {STREAMS: Change([Part(STREAMS, None, None, f"{stream}#{epoch}")], "append")}
+def _epoch_note(stream: str, epoch: int, parts: list[Part] = ()) -> dict[str, Change]:
+    """The change that records an epoch as committed, with the parts it added."""
+    note = f"{stream}#{epoch}"
+    added = [Part(STREAMS, p.path, p.month_key, note) for p in parts]
+    return {STREAMS: Change([*added, Part(STREAMS, None, None, note)], "append")}
 
 
 def feed_dir(store: Store, table: str) -> str:
     return f"{store.root}/feeds/{table}"
 
 
-def publish_feed(store: Store, table: str, rows: DataFrame, epoch: int) -> None:
-    """Write committed rows of ``table`` as one feed epoch (rewriting the same epoch is harmless)."""
-    rows.write.mode("overwrite").parquet(f"{feed_dir(store, table)}/epoch={epoch:09d}")
+def publish_feed(store: Store, table: str, rows: DataFrame, epoch: int, stream: str = "") -> None:
+    """Write committed rows of ``table`` as the feed of one epoch of a stream, unless that feed is already whole."""
+    folder = f"{feed_dir(store, table)}/epoch={crc32(stream.encode()) * 10**9 + epoch:d}"
+    jvm = store.spark._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    if not done.getFileSystem(store.spark._jsc.hadoopConfiguration()).exists(done):
+        rows.write.mode("overwrite").parquet(folder)
 
 
 def _drain(query) -> None:
@@ -67,8 +76,11 @@ def _stream(spark: SparkSession, schema, path: str, files_per_batch: int | None
 
 
 def source_stream(spark: SparkSession, source_dir: str, name: str, schema) -> DataFrame:
-    """A source table read as a stream: new ``<name>.parquet`` files in ``source_dir`` are picked up."""
-    return _stream(spark, schema, source_dir, name_glob=f"{name}.parquet")
+    """A source table read as a stream, whether ``<name>.parquet`` is one file or a folder of files."""
+    path = f"{source_dir}/{name}.parquet"
+    if all(f.endswith(f"/{name}.parquet") for f in spark.read.schema(schema).parquet(path).inputFiles()):
+        return _stream(spark, schema, source_dir, name_glob=f"{name}.parquet")
+    return _stream(spark, schema, path)
 
 
 # ------------------------------------------------------------------ silver ingestion
@@ -86,15 +98,18 @@ def ingest_raw_stream(store: Store, raw_stream: DataFrame, checkpoint: str, stre
     def per_batch(batch: DataFrame, epoch: int) -> None:
         store.refresh()
         if _done(store, stream, epoch):
+            added = [Part("silver", p.path, p.month_key) for p in store.parts(STREAMS) if p.path and p.note == f"{stream}#{epoch}"]
+            if added:  # stopped after the commit: consumers still wait for these rows
+                publish_feed(store, "silver", store.read_parts("silver", added), epoch, stream)
             return
         rows = B.number_rows(B.raw_as_bronze(batch), store.read("bronze"), order_by="delivery_id")
         bronze_parts = store.stage("bronze", rows)
         fresh = S.insert_unseen(store.read("silver"), S.clean_events(store.read_parts("bronze", bronze_parts)))
         silver_parts = store.stage("silver", fresh)
         store.commit(
-            {"bronze": Change(bronze_parts, "append"), "silver": Change(silver_parts, "append"), **_epoch_note(stream, epoch)}
+            {"bronze": Change(bronze_parts, "append"), "silver": Change(silver_parts, "append"), **_epoch_note(stream, epoch, silver_parts)}
         )
-        publish_feed(store, "silver", store.read_parts("silver", silver_parts), epoch)
+        publish_feed(store, "silver", store.read_parts("silver", silver_parts), epoch, stream)
 
     return (
         raw_stream.writeStream.foreachBatch(per_batch)

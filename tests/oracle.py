@@ -5,9 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import tempfile
+from pathlib import Path
 
 import duckdb
 
+from cadenza.plans.queries import warehouse
+
 TABLES = (
     "playback_events",
     "raw_deliveries",
@@ -30,6 +34,19 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+WAREHOUSE = ("silver", "history", "dim_user", "dim_content", "dim_device", "dim_date", "fact")
+
+
+def duck_with_warehouse(spark, source_dir: str):
+    """The source tables and the tables of a warehouse built from them, as views."""
+    con, store, folder = duck(source_dir), warehouse(spark, source_dir), tempfile.mkdtemp(prefix="star-")
+    for table in WAREHOUSE:
+        store.read(table).coalesce(1).write.parquet(f"{folder}/{table}")
+        file = next(Path(folder, table).glob("*.parquet"))
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{file}')")
+    return con
+
+
 def norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:

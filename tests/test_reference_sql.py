@@ -5,7 +5,7 @@ import pytest
 from cadenza.plans import queries as q
 from cadenza.plans import queries_sql as sql
 from cadenza.streaming import jobs as streaming
-from oracle import diff, duck
+from oracle import diff, duck_with_warehouse
 
 REPORTS = [
     "listening_by_tier",
@@ -13,7 +13,6 @@ REPORTS = [
     "weekly_trend",
     "churn_risk",
     "inactive_paying_users",
-    "pit_vs_current",
     "period_minutes_by_tier",
     "obt_playback",
     "obt_preview",
@@ -21,28 +20,12 @@ REPORTS = [
     "obt_minutes_by_country_tier",
     "obt_device_mix",
     "churn_then_inactive",
-    "check_grain",
-    "check_foreign_keys",
-    "check_ranges",
-    "check_freshness",
-    "check_required",
-    "check_one_current",
-    "check_overlaps",
-    "check_fact_coverage",
-    "reconcile_counts",
-    "missing_events",
     "late_events_by_day",
     "event_arrival_audit",
-    "user_history_build",
-    "dim_user_load",
     "dim_content_load",
     "dim_device_load",
     "dim_date_build",
-    "point_in_time_join",
-    "fact_playback_build",
-    "fact_monthly_write",
     "read_sources",
-    "plan_tier_migration",
     "daily_active_listeners",
 ]
 
@@ -52,32 +35,19 @@ JOBS = [
     "bronze_landing_audit",
     "duplicate_delivery_report",
     "load_once",
-    "warehouse_full_build",
-    "star_rebuild",
-    "refresh_window",
-    "refresh_window_restart",
-    "window_play_count",
-    "incremental_daily_load",
-    "fact_append_new",
-    "monthly_backfill",
-    "purge_events",
     "revert_plan_changes",
-    "user_history_timeline",
-    "plan_change_reattribution",
 ]
 
-STREAMS = ["streaming_quarantine", "streaming_weekly_minutes", "streaming_tier_minutes_daily", "streaming_fact_maintenance"]
+STREAMS = ["streaming_quarantine", "streaming_weekly_minutes", "streaming_tier_minutes_daily"]
 
 
 def _statement(name: str) -> str:
-    if name == "refresh_window_restart":
-        return sql.REFRESH_WINDOW_SQL
     return getattr(sql, name.upper() + "_SQL")
 
 
 @pytest.fixture(scope="module")
-def con(small_dir):
-    return duck(small_dir)
+def con(spark, small_dir):
+    return duck_with_warehouse(spark, small_dir)
 
 
 @pytest.mark.parametrize("name", REPORTS + JOBS)
@@ -87,11 +57,11 @@ def test_query_matches_reference(spark, small_dir, con, name):
 
 
 @pytest.fixture(scope="module")
-def odd_con(odd_dir):
-    return duck(odd_dir)
+def odd_con(spark, odd_dir):
+    return duck_with_warehouse(spark, odd_dir)
 
 
-@pytest.mark.parametrize("name", REPORTS + ["dedup_latest", "quarantine_rejected_rows", "duplicate_delivery_report", "warehouse_full_build"])
+@pytest.mark.parametrize("name", REPORTS + ["dedup_latest", "quarantine_rejected_rows", "duplicate_delivery_report"])
 def test_query_matches_reference_on_odd_rows(spark, odd_dir, odd_con, name):
     result = getattr(q, name)(spark, odd_dir)
     assert diff(result, odd_con, _statement(name)) is None

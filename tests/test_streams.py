@@ -48,3 +48,15 @@ def test_a_replayed_epoch_is_skipped(spark, small_dir):
     assert J._done(store, "some-checkpoint", 0)
     assert not J._done(store, "some-checkpoint", 1)
     assert not J._done(store, "other-checkpoint", 0)
+
+
+def test_a_source_may_be_a_file_or_a_folder(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="layout-")
+    spark.read.parquet(f"{small_dir}/raw_deliveries.parquet").repartition(3).write.parquet(f"{folder}/raw_deliveries.parquet")
+    whole, counts = spark.read.parquet(f"{small_dir}/raw_deliveries.parquet").count(), []
+    for source in (small_dir, folder):
+        seen = []
+        stream = J.source_stream(spark, source, "raw_deliveries", RAW_DELIVERIES)
+        J._drain(stream.writeStream.foreachBatch(lambda batch, _: seen.append(batch.count())).option("checkpointLocation", tempfile.mkdtemp(prefix="c-")).trigger(availableNow=True).start())
+        counts.append(sum(seen))
+    assert counts == [whole, whole]

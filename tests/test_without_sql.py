@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from cadenza.plans import queries as q
 from cadenza.plans import queries_sql as sql
 from cadenza.streaming import jobs as streaming
-from oracle import diff, duck, rows_of_duck
+from oracle import diff, duck_with_warehouse, rows_of_duck
 
 SILVER_COLUMNS = "event_id, user_id, content_id, device_id, session_id, started_at, ms_played, completed, source, is_late, ingested_at"
 
 
 @pytest.fixture(scope="module")
-def con(small_dir):
-    return duck(small_dir)
+def con(spark, small_dir):
+    return duck_with_warehouse(spark, small_dir)
 
 
 def test_landing_round_trips_every_play(spark, small_dir):

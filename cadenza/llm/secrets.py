@@ -61,17 +61,18 @@ def _codes(value: Column, at: Column) -> Column:
 def fit_ratios(strings: DataFrame) -> list[float]:
     """For each pair of characters the log of how much likelier random strings continue the first with the second.
 
-    ``strings``: ``(value, random)``. Both models are smoothed by one imagined occurrence of each pair; with no
-    strings at all every ratio is 0.
+    ``strings``: ``(value, random)``. A pair that was seen rarely counts by how common its second
+    character is; with no strings at all every ratio is 0.
     """
     pairs = strings.where(F.length("value") > 1).select("random", F.explode(F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: _codes(F.col("value"), i))).alias("pair"))
     seen = {(r["random"], r["pair"]): r["n"] for r in pairs.groupBy("random", "pair").agg(F.count("*").alias("n")).collect()}
     logs = {}
     for kind in (False, True):
-        for first in range(CODES):
-            row = [seen.get((kind, first * CODES + second), 0) + 1 for second in range(CODES)]
+        table = [[seen.get((kind, first * CODES + second), 0) for second in range(CODES)] for first in range(CODES)]
+        overall = [sum(column) + 0.5 for column in zip(*table)]
+        for first, row in enumerate(table):
             for second, n in enumerate(row):
-                logs[kind, first * CODES + second] = math.log(n / sum(row))
+                logs[kind, first * CODES + second] = math.log((n + 5 * overall[second] / sum(overall)) / (sum(row) + 5))
     return [logs[True, i] - logs[False, i] for i in range(CODES * CODES)]
 
 

@@ -4,7 +4,7 @@
     python -m cadenza load    SOURCES WAREHOUSE            append raw deliveries, load silver, refresh touched days
     python -m cadenza refresh WAREHOUSE START END          replace the fact rows of [START, END)
     python -m cadenza purge   SOURCES WAREHOUSE            erase the plays named in purge_requests
-    python -m cadenza report  SOURCES NAME [OUTPUT]        run a named report, show it or write it as Parquet
+    python -m cadenza report  WAREHOUSE NAME [OUTPUT]      run a named report over the stored tables, show it or write it
 
 SOURCES is a folder of ``<table>.parquet`` operational tables; WAREHOUSE a
 folder on storage shared by all executors.
@@ -16,7 +16,6 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from cadenza.functions.columns import utc_date
 from cadenza.plans import queries as q
 from cadenza.plans import warehouse as W
 from cadenza.session import apply_recommended
@@ -41,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     purge.add_argument("sources")
     purge.add_argument("warehouse")
     report = sub.add_parser("report")
-    report.add_argument("sources")
+    report.add_argument("warehouse")
     report.add_argument("name")
     report.add_argument("output", nargs="?")
     args = parser.parse_args(argv)
@@ -51,11 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "build":
         q.full_build(Store(spark, args.warehouse), Sources(spark, args.sources))
     elif args.command == "load":
-        store, sources = Store(spark, args.warehouse), Sources(spark, args.sources)
-        W.append_deliveries(store, sources.raw_deliveries)
-        parts = W.load_silver(store)
-        days = [r["d"] for r in store.read_parts("silver", parts).select(utc_date("started_at").alias("d")).distinct().collect()]
-        W.refresh_days(store, days)
+        W.daily_load(Store(spark, args.warehouse), Sources(spark, args.sources).raw_deliveries)
     elif args.command == "refresh":
         W.refresh_window(Store(spark, args.warehouse), args.start, args.end)
     elif args.command == "purge":
@@ -67,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
         runner = getattr(q, args.name, None)
         if runner is None or args.name.startswith("_"):
             parser.error(f"unknown report {args.name!r}")
-        df = runner(spark, args.sources)
+        df = runner(spark, args.warehouse)
         if args.output:
             df.write.mode("errorifexists").parquet(args.output)
         else:

@@ -1,29 +1 @@
-"""Column expressions shared by every layer."""
-
-from cadenza.functions.columns import (
-    all_digits,
-    date_key,
-    half_open,
-    minutes_from_ms,
-    month_key,
-    month_key_of_date,
-    parse_instant,
-    present_text,
-    utc_date,
-    utc_midnight,
-    week_start_utc,
-)
-
-__all__ = [
-    "all_digits",
-    "date_key",
-    "half_open",
-    "minutes_from_ms",
-    "month_key",
-    "month_key_of_date",
-    "parse_instant",
-    "present_text",
-    "utc_date",
-    "utc_midnight",
-    "week_start_utc",
-]
+"""Column expressions and joins shared by every layer."""

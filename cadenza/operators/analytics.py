@@ -120,13 +120,11 @@ def inactive_paying_users(fact: DataFrame, dim_user: DataFrame, days: int = 30,
     empty fact every paying user is returned. Ordered by user_id.
     """
     anchor = fact.agg(F.max("started_at")).scalar()
-    window_us = days * 86_400_000_000
-    recent_versions = (
-        fact.select("user_sk", "started_at")
-        .filter(F.unix_micros("started_at") >= F.unix_micros(anchor) - F.lit(window_us))
-        .select("user_sk")
-        .distinct()
-    )
+    since = F.timestamp_micros(F.unix_micros(anchor) - F.lit(days * 86_400_000_000))
+    recent = F.col("started_at") >= since
+    if "month_key" in fact.columns:
+        recent = (F.col("month_key") >= month_key(since)) & recent
+    recent_versions = fact.filter(recent).select("user_sk").distinct()
     active = recent_versions.join(dim_user.select("user_sk", "user_id"), "user_sk").select("user_id")
     return paying_users(dim_user, free_plan).join(active, "user_id", "left_anti").orderBy("user_id")
 
@@ -230,14 +228,17 @@ def obt_playback(fact: DataFrame, dim_user: DataFrame, dim_content: DataFrame, d
     devices = dim_device.select("device_sk", "device_type", "os_version")
     cal = F.broadcast(dim_date.select("date_key", "full_date", "year", "month", "iso_week", "weekday"))
     rows = spread_join(fact, users, "user_sk", salt_from="event_id")
-    rows = spread_join(rows, content, "content_sk", salt_from="event_id")
+    rows = spread_join(rows, content, "content_sk", salt_from="event_id", hot_from=fact)
     rows = left_join_keep_nulls(rows, devices, "device_sk").join(cal, "date_key")
     return rows.select(*OBT_COLUMNS)
 
 
-def obt_preview(obt: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` earliest plays, ties by event_id (a top-k, not a full sort)."""
-    return obt.orderBy("started_at", "event_id").limit(n)
+def obt_preview(fact: DataFrame, dim_user: DataFrame, dim_content: DataFrame, dim_device: DataFrame, dim_date: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` earliest plays of the flat table, ties by event_id: a top-k of the fact, and only those rows are joined."""
+    rows = F.broadcast(fact.orderBy("started_at", "event_id").limit(n))
+    rows = dim_user.join(rows, "user_sk").join(dim_date, "date_key")
+    rows = dim_content.join(F.broadcast(rows), "content_sk").join(dim_device, "device_sk", "left")
+    return rows.select(*OBT_COLUMNS).orderBy("started_at", "event_id")
 
 
 def user_tier_split(fact: DataFrame, dim_user: DataFrame) -> DataFrame:

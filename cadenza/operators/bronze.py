@@ -87,8 +87,3 @@ def number_rows(batch: DataFrame, bronze: DataFrame, order_by: str | None = None
         first = batch.agg(F.min(order_by)).scalar()
         numbered = batch.withColumn("bronze_id", after + F.lit(1) + (F.col(order_by) - first))
     return numbered.select(*names(BRONZE))
-
-
-def guard_empty(bronze: DataFrame, batch: DataFrame) -> DataFrame:
-    """The batch if bronze holds no row at all, else nothing (an uncorrelated NOT EXISTS)."""
-    return batch.filter(~bronze.select(F.lit(1)).limit(1).exists())

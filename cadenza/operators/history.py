@@ -66,6 +66,33 @@ def change_chain(changes: DataFrame, by: tuple[str, ...] = ("user_id",)) -> Data
     return ch.withColumn("_next_at", F.lead("changed_at").over(order)).withColumn("_first", F.row_number().over(order) == 1)
 
 
+def _opened_rows(subscriptions: DataFrame, chain: DataFrame) -> DataFrame:
+    """The subscription rows that the changes open, with ids above every existing one."""
+    # scalar subqueries: computed once, no join
+    max_id = subscriptions.agg(F.coalesce(F.max("subscription_id"), F.lit(0).cast("long"))).scalar()
+    min_change = chain.agg(F.min("change_id")).scalar()
+    return chain.select(
+        (max_id + F.lit(1) + F.col("change_id") - min_change).alias("subscription_id"),
+        "user_id",
+        "plan_id",
+        F.col("changed_at").alias("started_at"),
+        F.col("_next_at").alias("ended_at"),
+        F.when(F.col("_next_at").isNull(), F.lit("active")).otherwise(F.lit("expired")).alias("status"),
+    )
+
+
+def change_record(subscriptions: DataFrame, changes: DataFrame) -> DataFrame:
+    """What ``apply_plan_changes`` does to which row: ``(subscription_id, opened, status)``.
+
+    Rows it closes come with the status they had; rows it opens are marked. Kept
+    beside the changed subscriptions, it lets the changes be undone exactly.
+    """
+    chain = change_chain(changes)
+    closed = subscriptions.filter(F.col("ended_at").isNull()).join(chain.filter("_first").select("user_id"), "user_id", "left_semi")
+    opened = _opened_rows(subscriptions, chain).select("subscription_id", F.lit(True).alias("opened"), F.lit(None).cast("string").alias("status"))
+    return closed.select("subscription_id", F.lit(False).alias("opened"), "status").unionByName(opened)
+
+
 def apply_change_chain(subscriptions: DataFrame, chain: DataFrame) -> DataFrame:
     """Apply the changes of a ``change_chain`` (one group per user) to subscriptions."""
     first_at = chain.filter("_first").select("user_id", F.col("changed_at").alias("_close_at"))
@@ -77,18 +104,7 @@ def apply_change_chain(subscriptions: DataFrame, chain: DataFrame) -> DataFrame:
         .withColumn("status", F.when(F.col("_closing"), F.lit("expired")).otherwise(F.col("status")))
         .select(*names(SUBSCRIPTIONS))
     )
-    # scalar subqueries: computed once, no join
-    max_id = subscriptions.agg(F.coalesce(F.max("subscription_id"), F.lit(0).cast("long"))).scalar()
-    min_change = chain.agg(F.min("change_id")).scalar()
-    opened = chain.select(
-        (max_id + F.lit(1) + F.col("change_id") - min_change).alias("subscription_id"),
-        "user_id",
-        "plan_id",
-        F.col("changed_at").alias("started_at"),
-        F.col("_next_at").alias("ended_at"),
-        F.when(F.col("_next_at").isNull(), F.lit("active")).otherwise(F.lit("expired")).alias("status"),
-    )
-    return closed.unionByName(opened)
+    return closed.unionByName(_opened_rows(subscriptions, chain))
 
 
 def apply_plan_changes(subscriptions: DataFrame, changes: DataFrame) -> DataFrame:
@@ -104,29 +120,18 @@ def apply_plan_changes(subscriptions: DataFrame, changes: DataFrame) -> DataFram
     return apply_change_chain(subscriptions, change_chain(changes))
 
 
-def revert_plan_changes(applied: DataFrame, changes: DataFrame) -> DataFrame:
-    """Undo ``apply_plan_changes``: drop the rows the changes opened, reopen the rows they closed.
+def revert_plan_changes(applied: DataFrame, record: DataFrame) -> DataFrame:
+    """Undo ``apply_plan_changes`` by its ``change_record``.
 
-    A row opened by a change has that change's user, plan and start. The row a
-    user's first change closed is the one, not opened by a change, that ended
-    exactly then as ``expired``; it gets back a NULL end and ``active``. No
-    other row of the user is touched, even one on the same plan.
+    Rows the changes opened go; rows they closed get back a NULL end and the
+    status they had. No other row is touched, whatever its plan, start or end.
     """
-    ch = distinct_changes(changes).select("change_id", "user_id", "plan_id", "changed_at")
-    opened_keys = ch.select("user_id", "plan_id", F.col("changed_at").alias("started_at")).distinct()
-    kept = applied.join(opened_keys, ["user_id", "plan_id", "started_at"], "left_anti")
-    order = Window.partitionBy("user_id").orderBy("changed_at", "change_id")
-    first_at = (
-        ch.withColumn("_rn", F.row_number().over(order))
-        .filter(F.col("_rn") == 1)
-        .select("user_id", F.col("changed_at").alias("_close_at"))
-    )
-    reopen = (F.col("ended_at") == F.col("_close_at")) & (F.col("status") == F.lit("expired"))
+    kept = applied.join(record.filter("opened").select("subscription_id"), "subscription_id", "left_anti")
+    closed = record.filter(~F.col("opened")).select("subscription_id", F.lit(True).alias("_closed"), F.col("status").alias("_status"))
     return (
-        kept.join(first_at, "user_id", "left")
-        .withColumn("_reopen", F.coalesce(reopen, F.lit(False)))
-        .withColumn("ended_at", F.when(F.col("_reopen"), F.lit(None).cast("timestamp")).otherwise(F.col("ended_at")))
-        .withColumn("status", F.when(F.col("_reopen"), F.lit("active")).otherwise(F.col("status")))
+        kept.join(closed, "subscription_id", "left")
+        .withColumn("ended_at", F.when(F.col("_closed"), F.lit(None).cast("timestamp")).otherwise(F.col("ended_at")))
+        .withColumn("status", F.when(F.col("_closed"), F.col("_status")).otherwise(F.col("status")))
         .select(*names(SUBSCRIPTIONS))
     )
 

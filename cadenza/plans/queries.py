@@ -17,11 +17,9 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.functions.columns import utc_date
 from cadenza.operators import analytics as A
 from cadenza.operators import audits as U
 from cadenza.operators import bronze as B
-from cadenza.operators import gold as G
 from cadenza.operators import history as H
 from cadenza.operators import propensity as P
 from cadenza.operators import quality as Q
@@ -51,11 +49,18 @@ def full_build(store: Store, sources: Sources) -> Store:
 
 
 def warehouse(spark: SparkSession, source_dir: str) -> Store:
-    """The shared warehouse built from ``source_dir`` (built on first use in this application)."""
+    """The warehouse that ``source_dir`` holds, or else one built from the sources there.
+
+    A stored warehouse is read as it is. One built from sources is built on first
+    use and then shared within this application.
+    """
     key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
     with _LOCK:
         store = _BUILT.get(key)
         if store is None:
+            store = Store(spark, source_dir)
+            if store.version is not None:
+                return store
             store = full_build(fresh_store(spark, "warehouse"), Sources(spark, source_dir))
             _BUILT[key] = store
     return store
@@ -137,7 +142,8 @@ def obt_playback(spark: SparkSession, source_dir: str, view_name: str = "obt_pla
 
 
 def obt_preview(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.obt_preview(obt(spark, source_dir))
+    s = _star(spark, source_dir)
+    return A.obt_preview(s["fact"], s["dim_user"], s["dim_content"], s["dim_device"], s["dim_date"])
 
 
 def user_tier_split(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -430,15 +436,15 @@ def user_history_build(spark: SparkSession, source_dir: str) -> DataFrame:
 def apply_plan_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources(spark, source_dir)
     store = fresh_store(spark, "plan-changes")
-    store.write("subscriptions", H.apply_plan_changes(sources.subscriptions, sources.plan_changes))
+    W.change_plans(store, sources.subscriptions, sources.plan_changes)
     return store.read("subscriptions")
 
 
 def revert_plan_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources(spark, source_dir)
     store = fresh_store(spark, "plan-revert")
-    store.write("subscriptions", H.apply_plan_changes(sources.subscriptions, sources.plan_changes))
-    store.write("subscriptions", H.revert_plan_changes(store.read("subscriptions"), sources.plan_changes))
+    W.change_plans(store, sources.subscriptions, sources.plan_changes)
+    store.write("subscriptions", H.revert_plan_changes(store.read("subscriptions"), store.read("subscription_changes")))
     return store.read("subscriptions")
 
 
@@ -448,9 +454,9 @@ def user_history_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     store = fresh_store(spark, "timeline")
     users = sources.plan_changes.select("user_id").distinct()
     subs = sources.subscriptions
-    store.write("subscriptions", H.apply_plan_changes(subs, sources.plan_changes))
+    W.change_plans(store, subs, sources.plan_changes)
     applied = store.read("subscriptions")
-    reverted = H.revert_plan_changes(applied, sources.plan_changes)
+    reverted = H.revert_plan_changes(applied, store.read("subscription_changes"))
     phases = []
     for label, s in (("before", subs), ("after change", applied), ("after revert", reverted)):
         hist = H.build_history(s, sources.plans, sources.accounts).join(users, "user_id", "left_semi")
@@ -543,10 +549,8 @@ def warehouse_full_build(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_append_new(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact of load 1, then new grains of the fact over load 2 appended (twice; the second adds nothing)."""
     store = _incremental_start(spark, source_dir, "fact-append")
-    dims = {t: store.read(t) for t in ("dim_user", "dim_content", "dim_device", "dim_date")}
     for _ in range(2):
-        candidates = G.with_month_key(G.build_fact(store.read("silver"), dims["dim_user"], dims["dim_content"], dims["dim_device"], dims["dim_date"]))
-        store.write("fact", G.new_grains(store.read("fact"), candidates), mode="append")
+        W.append_facts(store)
     return store.read("fact").select(*names(FACT))
 
 
@@ -587,10 +591,7 @@ def incremental_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
     store, sources = _landed(spark, source_dir, "incremental", with_raw=False)
     W.load_silver(store)
     W.rebuild_star(store, sources)
-    W.append_deliveries(store, sources.raw_deliveries)
-    new_parts = W.load_silver(store)
-    days = [r["d"] for r in store.read_parts("silver", new_parts).select(utc_date("started_at").alias("d")).distinct().collect()]
-    W.refresh_days(store, days)
+    W.daily_load(store, sources.raw_deliveries)
     return store.read("fact")
 
 

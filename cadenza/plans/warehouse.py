@@ -19,9 +19,9 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.functions.columns import half_open, month_keys_between, to_instant, utc_date
@@ -101,6 +101,10 @@ def append_deliveries(store: Store, raw: DataFrame, *, now=None) -> list[Part]:
 
 
 # ---------------------------------------------------------------- silver
+#: Note on bronze parts whose events silver already has.
+LOADED = "in silver"
+
+
 def load_silver(
     store: Store,
     *,
@@ -111,41 +115,29 @@ def load_silver(
 ) -> list[Part]:
     """One silver load: insert the newest valid copy of every event id silver lacks.
 
+    Only bronze parts added since the last load are read: every valid id of the
+    older ones is in silver already. The commit that publishes the new rows also
+    notes which parts they came from, so a load stopped before it reads them again.
+
     Fails without publishing if any gated row cannot be typed, or if the
     staged rows break the silver key or leave a required column empty. Returns
     the committed silver parts holding the inserted rows.
     """
     ensure_layers(store)
     stamp = F.lit(loaded_at or dt.datetime.now(dt.timezone.utc)).cast("timestamp")
-    candidates = S.clean_events(store.read("bronze"), late_after)
+    candidates = S.clean_events(store.read_parts("bronze", [p for p in store.parts("bronze") if p.note != LOADED]), late_after)
     fresh = S.insert_unseen(store.read("silver"), candidates, stamp)
     parts = store.stage("silver", fresh)
     if validate:
         _validate(store, {"silver": parts})
     if stop_before_commit:
         raise Interrupted("silver load stopped before its commit")
-    store.commit({"silver": Change(parts, "append")})
+    bronze = [replace(p, note=LOADED) if p.path else p for p in store.parts("bronze")]
+    store.commit({"silver": Change(parts, "append"), "bronze": Change(bronze, "replace")})
     return parts
 
 
 # ---------------------------------------------------------------- gold
-def star_frames(spark: SparkSession, sources: Sources, silver: DataFrame, subscriptions: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Lazy history, dimensions and fact from the sources and a silver table."""
-    subs = subscriptions if subscriptions is not None else sources.subscriptions
-    history = H.build_history(subs, sources.plans, sources.accounts)
-    dims = {
-        "history": history,
-        "dim_user": G.dim_user(history),
-        "dim_content": G.dim_content(sources.media, sources.artists),
-        "dim_device": G.dim_device(sources.devices),
-        "dim_date": G.dim_date(spark),
-    }
-    dims["fact"] = G.with_month_key(
-        G.build_fact(silver, dims["dim_user"], dims["dim_content"], dims["dim_device"], dims["dim_date"], disjoint_versions=True)
-    )
-    return dims
-
-
 # Rules that block a write. Key rules always do; not-null rules do for the
 # tables whose required columns are all produced by this library. Catalogue
 # attributes such as ``is_explicit`` and delivered text such as a play's
@@ -236,7 +228,7 @@ def _replace_rows(
     """Shared core of the refreshes: swap the rows matched by ``inside`` in ``months``.
 
     ``inside(df)`` marks rows of a DataFrame with ``started_at`` that belong to
-    the refreshed span. The staged months are checked for one row per grain and
+    the refreshed span. The staged months are checked for keys and empty columns and
     recorded in a pending note before the switch, so a stopped run resumes
     from its staged copy instead of recomputing. A copy staged before any other
     commit (a purge, a load, a rebuild) is out of date and is staged anew.
@@ -249,9 +241,7 @@ def _replace_rows(
         surviving = store.read("fact", months).filter(~inside)
         recomputed = _recompute(store, store.read("silver").filter(inside))
         staged = store.stage("fact", surviving.unionByName(recomputed).select(*names(FACT_WITH_MONTH)))
-        dup = Q.check_grain(store.read_parts("fact", staged)).limit(1).collect()
-        if dup:
-            raise LoadRejected(f"refresh {key} would store a grain twice: {dup[0].asDict()}")
+        _validate(store, {"fact": staged})
         note = f"{tag}{store.version}"
         marks = [Part(PENDING, p.path, p.month_key, note) for p in staged] + [Part(PENDING, None, None, note)]
         store.commit({PENDING: Change(marks, "append")})
@@ -294,6 +284,36 @@ def refresh_days(
     return _replace_rows(store, key, months, inside, stop_after, extra)
 
 
+def append_facts(store: Store) -> int:
+    """Append the fact rows of silver events that the fact lacks; rows it has stay as they are.
+
+    Only those events are resolved to dimension keys. Rows that break a key or
+    not-null rule stop the append before anything is published.
+    """
+    fact = store.read("fact")
+    unseen = store.read("silver").join(fact.select(*Q.GRAIN), Q.GRAIN, "left_anti")
+    parts = store.stage("fact", G.new_grains(fact, _recompute(store, unseen)))
+    _validate(store, {"fact": parts})
+    return store.commit({"fact": Change(parts, "append")})
+
+
+def daily_load(store: Store, raw: DataFrame) -> None:
+    """Absorb raw deliveries: append them, load silver, refresh each day the new events touch, compare row counts.
+
+    The counts of silver and fact are appended to the ``reconciliation`` table.
+    """
+    append_deliveries(store, raw)
+    new = store.read_parts("silver", load_silver(store))
+    refresh_days(store, [r["day"] for r in new.select(utc_date("started_at").alias("day")).distinct().collect()])
+    store.write("reconciliation", Q.reconcile_counts(store.read("silver"), store.read("fact")), mode="append")
+
+
+def change_plans(store: Store, subscriptions: DataFrame, changes: DataFrame) -> int:
+    """Publish the subscriptions after the plan changes, with the record that undoes them."""
+    parts = {"subscriptions": H.apply_plan_changes(subscriptions, changes), "subscription_changes": H.change_record(subscriptions, changes)}
+    return store.commit({table: Change(store.stage(table, rows), "replace") for table, rows in parts.items()})
+
+
 def month_windows(first: dt.date, last: dt.date) -> list[tuple[dt.datetime, dt.datetime]]:
     out, y, m = [], first.year, first.month
     while (y, m) <= (last.year, last.month):
@@ -345,8 +365,11 @@ def _rewrite_without(store: Store, table: str, doomed: DataFrame, match) -> Chan
     missing = batches - {_batch(p.path) for p in affected}
     if missing:
         raise LoadRejected(f"{table}: rows to erase stand in files of no known part: {sorted(missing)}")
-    survivors = match(store.read_parts(table, affected), doomed, anti=True)
-    return Change(store.stage(table, survivors), "replace_parts", dropped=affected)
+    staged = []
+    for note in {p.note for p in affected}:  # rewritten parts keep what is noted on them
+        survivors = match(store.read_parts(table, [p for p in affected if p.note == note]), doomed, anti=True)
+        staged += [replace(p, note=note) for p in store.stage(table, survivors)]
+    return Change(staged, "replace_parts", dropped=affected)
 
 
 def _batch(path: str) -> str:

@@ -197,6 +197,12 @@ REPLAY_CHANGES = _schema(
     ("_first", BOOL),
 )
 
+# What applying plan changes did to each subscription row it opened or closed.
+SUBSCRIPTION_CHANGES = _schema(("subscription_id", LONG), ("opened", BOOL), ("status", STR))
+
+# Row counts compared after each daily load.
+RECONCILIATION = _schema(("silver_rows", LONG), ("fact_rows", LONG), ("difference", LONG))
+
 WAREHOUSE_TABLES: dict[str, T.StructType] = {
     "bronze": BRONZE,
     "silver": SILVER,
@@ -209,6 +215,8 @@ WAREHOUSE_TABLES: dict[str, T.StructType] = {
     "quarantine": QUARANTINE,
     "subscriptions": SUBSCRIPTIONS,
     "replay_changes": REPLAY_CHANGES,
+    "subscription_changes": SUBSCRIPTION_CHANGES,
+    "reconciliation": RECONCILIATION,
 }
 
 # Tables partitioned by event-time month.

@@ -250,6 +250,3 @@ class Store:
     def notes(self, table: str) -> list[Part]:
         """Marker entries (no data) recorded under ``table``, e.g. finished steps of a job."""
         return [p for p in self.parts(table) if p.path is None]
-
-    def row_count(self, table: str) -> int:
-        return self.read(table).count()

@@ -187,6 +187,9 @@ def test_apply_then_revert_restores_subscriptions_even_with_a_repeated_plan(spar
             (10, 1, 2, ts(2023, 1, 1), ts(2023, 6, 1), "expired"),
             (11, 1, 2, ts(2023, 6, 1), None, "active"),
             (12, 2, 4, ts(2023, 1, 1), None, "active"),
+            (13, 1, 3, ts(2023, 2, 1), ts(2024, 1, 1, 7), "expired"),  # ends exactly at a change
+            (14, 1, 4, ts(2024, 1, 1, 7), ts(2024, 1, 2), "cancelled"),  # a change's user, plan and start
+            (15, 1, 3, ts(2023, 3, 1), None, "expired"),  # open in spite of its status
         ],
         SUBSCRIPTIONS,
     )
@@ -199,10 +202,10 @@ def test_apply_then_revert_restores_subscriptions_even_with_a_repeated_plan(spar
     assert (1, 2, dt.datetime(2023, 6, 1), dt.datetime(2024, 1, 1, 7), "expired") in rows
     assert (1, 4, dt.datetime(2024, 1, 1, 7), dt.datetime(2024, 2, 1), "expired") in rows
     assert (1, 2, dt.datetime(2024, 2, 1), None, "active") in rows
-    assert len(rows) == 5
+    assert len(rows) == 8
     ids = [r["subscription_id"] for r in applied.collect()]
     assert len(set(ids)) == len(ids)
-    reverted = sorted(tuple(r) for r in H.revert_plan_changes(applied, changes).collect())
+    reverted = sorted(tuple(r) for r in H.revert_plan_changes(applied, H.change_record(subs, changes)).collect())
     assert reverted == sorted(tuple(r) for r in subs.collect())
 
 
@@ -224,10 +227,10 @@ def test_spread_join_equals_a_plain_join_with_a_hot_key(spark):
         F.col("id").alias("event_id"), F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 50).alias("k")
     )
     small = spark.range(0, 60).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
-    got = sorted(tuple(r) for r in spread_join(big, small, "k", salt_from="event_id", share=0.05, salts=7).collect())
+    got = sorted(tuple(r) for r in spread_join(big, small, "k", salt_from="event_id", pieces=20).collect())
     want = sorted(tuple(r) for r in big.join(small, "k").select("event_id", "k", "v").collect())
     assert got == want
-    left = sorted(tuple(r) for r in spread_join(big, small.filter("k < 20"), "k", how="left", salt_from="event_id", share=0.05).collect())
+    left = sorted(tuple(r) for r in spread_join(big, small.filter("k < 20"), "k", how="left", pieces=20).collect())
     assert left == sorted(tuple(r) for r in big.join(small.filter("k < 20"), "k", "left").select("event_id", "k", "v").collect())
 
 
@@ -332,7 +335,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "false")
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-        joined = spread_join(big, small, "k", salt_from="event_id", salts=8)
+        joined = spread_join(big, small, "k", salt_from="event_id")
         sizes = [r["n"] for r in joined.groupBy(F.spark_partition_id().alias("p")).agg(F.count("*").alias("n")).collect()]
         plain = big.join(small, "k")
         plain_sizes = [r["n"] for r in plain.groupBy(F.spark_partition_id().alias("p")).agg(F.count("*").alias("n")).collect()]

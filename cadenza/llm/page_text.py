@@ -2,7 +2,8 @@
 
 Some parts go by what they are: menus, headers, footers, forms, adverts, comments. Others are found by counting:
 every element is hashed with all that it holds, Spark counts the hashes for each host, and an element that stands on
-most of a host's pages belongs to the site's template.
+many of a host's pages belongs to the site's template. Articles quote and copy each other, so a paragraph in an article
+must recur on more pages than a menu beside it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.graph import saved
+from cadenza.session import job_dir
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)""", re.DOTALL)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -29,6 +31,8 @@ MARKS = frozenset("ad ads advert adverts advertisement advertising banner breadc
 #: What a new element of this kind ends: open elements of these kinds, up to the nearest container.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 _HOLDS = frozenset("ul ol dl table article section div main body aside nav form blockquote".split())
+#: Elements that hold whole blocks of a page, such as a menu or a box; others are single paragraphs, items or cells.
+BLOCKS = frozenset("ul ol dl table section div aside nav header footer form center details fieldset figure".split())
 
 
 class Page:
@@ -93,12 +97,17 @@ class Page:
         return found
 
     def subtrees(self) -> list[tuple[int, int, int]]:
-        """``(hash, start, end)`` of every element with text; the hash covers all that the element holds."""
-        found = []
+        """``(hash, start, end)`` of every element; the hash covers all that the element holds.
+
+        Its last two bits count what speaks for content: standing in an article or the main part, and not being a block.
+        """
+        found, upto = [], 0
         for tag, _, start, end, _ in self.elements:
-            if tag not in ("html", "body", "article", "main") and tag not in INLINE:
+            if tag in ("article", "main"):
+                upto = max(upto, end)
+            elif tag not in ("html", "body") and tag not in INLINE:
                 own = self.html[start:end].strip().encode("utf-8", "surrogatepass")
-                found.append((crc32(own) << 31 ^ adler32(own), start, end))
+                found.append(((crc32(own) << 31 ^ adler32(own)) & ~3 | (start < upto) + (tag not in BLOCKS), start, end))
         return found
 
     def text(self, dropped: list[tuple[int, int]]) -> str:
@@ -130,10 +139,13 @@ def _host(url: str | None) -> str:
     return re.sub(r"^[a-z]+://", "", (url or "").lower()).split("/")[0]
 
 
-def site_templates(pages: DataFrame, share: float = 0.6, least: int = 20) -> DataFrame:
-    """``(host, parts)``: hashes of elements that stand on more than ``share`` of a host's pages, on ``least`` or more.
+def site_templates(pages: DataFrame, shares: tuple[float, float, float] = (0.1, 0.3, 0.6), chance: int = 2) -> DataFrame:
+    """``(host, parts)``: hashes of the elements that a host repeats on many of its pages.
 
-    Pages with equal main text count once, so that copies of an article don't make it a template.
+    An element must stand on more than a share of the pages, and on ``chance`` pages more, as a few pages are alike by
+    chance; so a host needs three pages. ``shares`` are for blocks outside articles, for blocks in articles and single
+    paragraphs outside, and for paragraphs in articles. Pages with equal main text count once, so that copies of an
+    article don't make it a template.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,9 +160,10 @@ def site_templates(pages: DataFrame, share: float = 0.6, least: int = 20) -> Dat
             yield pa.RecordBatch.from_arrays([pa.array(hosts), pa.array(marks, pa.int64()), pa.array(parts, pa.list_(pa.int64()))], ["host", "mark", "parts"])
 
     held = saved(pages.select("url", "html").mapInArrow(read, "host string, mark long, parts array<long>"))
-    once = held.select("host", "mark").distinct().groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") * 1.0 >= least)
-    seen = held.select("host", "mark", F.explode("parts").alias("part")).distinct().groupBy("host", "part").agg(F.count("*").alias("n")).where(F.col("n") >= least)
-    return seen.join(once, "host").where(F.col("n") > share * F.col("pages")).groupBy("host").agg(F.collect_list("part").alias("parts"))
+    once = held.select("host", "mark").distinct().groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") > chance)
+    seen = held.select("host", "mark", F.explode("parts").alias("part")).distinct().groupBy("host", "part").agg(F.count("*").alias("n")).where(F.col("n") > chance)
+    share = F.element_at(F.array(*[F.lit(s) for s in shares]), F.col("part").bitwiseAND(3).cast("int") + 1)
+    return seen.join(once, "host").where(F.col("n") > share * F.col("pages") + chance).groupBy("host").agg(F.collect_list("part").alias("parts"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -159,7 +172,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     White space within a block becomes one space, character references are decoded. A null or empty page, and one
     without main text, gives an empty text. Pages without url count as one host. Repeated rows stay repeated.
     """
-    templates = site_templates(pages)
+    # Read back from files, the templates have a known size, and while they are few the pages needn't be shuffled by host.
+    templates, folder = site_templates(pages), job_dir(pages.sparkSession, "templates")
+    templates.write.parquet(folder)
+    templates = pages.sparkSession.read.schema(templates.schema).parquet(folder)
     host = F.regexp_replace(F.lower(F.coalesce("url", F.lit(""))), "^[a-z]+://", "")
     known = pages.select("page_id", "url", "html", F.substring_index(host, "/", 1).alias("host")).join(templates, "host", "left")
 

@@ -55,3 +55,13 @@ def test_pages_lose_what_their_site_repeats(spark):
     found = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()}
     assert all(found[i] == f"Story {i} & more End {i}" for i in range(40))
     assert (found[100], found[101], found[102], found[103]) == ("Join our club today Rest", "", "", "Main text")
+
+
+def test_templates_of_part_of_a_site_and_of_small_sites_go(spark):
+    menu, notice, quote = "<div><ul><li>Shop<li>Help</ul></div>", "<p>Prices may change.</p>", "<p>To be or not to be.</p>"
+    rows = [(i, f"https://large.example/{i}", f"<body>{menu * (i % 5 == 0)}<p>Item {i}</p>{notice * (i % 2)}") for i in range(60)]
+    rows += [(100 + i, f"https://small.example/{i}", f"<body>{menu}<p>Item {i}</p>{notice}") for i in range(4)]
+    rows += [(200 + i, f"https://essays.example/{i}", f"<article><p>Essay {i}</p>{quote * (i % 2)}</article>") for i in range(60)]
+    found = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(found[i] == f"Item {i}" for i in range(60)) and all(found[100 + i] == f"Item {i}" for i in range(4))
+    assert all(found[200 + i] == f"Essay {i}" + " To be or not to be." * (i % 2) for i in range(60))

@@ -29,9 +29,18 @@ def good_documents(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def distinct_documents(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest doc_id, of each group of near duplicates. Texts without words all stay."""
-    copies = similar_documents(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row, that with the smallest doc_id, of each group of near duplicates. Texts without words all stay.
+
+    Rows are told apart by a number, as a doc_id can be null or stand on several rows. The numbers are written with the
+    rows, because a second reading could number them in another way.
+    """
+    folder = job_dir(spark, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def documents_without_secrets(spark, docs: DataFrame, sf_dir: str) -> DataFrame:

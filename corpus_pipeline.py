@@ -50,10 +50,14 @@ def documents_without_secrets(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mixed_documents(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the target shares of the domains ask for: some go, some come more than once."""
-    rates = mixing_rates(docs, label_domains(_labels(spark, sf_dir)))
-    uses = rates.groupBy("doc_id").agg(F.max(times_used(rates)).alias("_uses"))
-    return docs.join(uses, "doc_id").withColumn("_use", F.explode(F.array_repeat(F.lit(1), F.col("_uses")))).select(docs.columns)
+    """Documents as often as the target shares of the domains ask for: some go, some come more than once.
+
+    Documents without doc_id go by a hash of their text, made negative to stay apart from usual ids.
+    """
+    named = docs.withColumn("_name", F.coalesce("doc_id", F.xxhash64("text").bitwiseOR(F.lit(-(2**63)))))
+    rates = mixing_rates(named.select(F.col("_name").alias("doc_id"), "text"), label_domains(_labels(spark, sf_dir)))
+    uses = rates.groupBy(F.col("doc_id").alias("_name")).agg(F.max(times_used(rates)).alias("_uses"))
+    return named.join(uses, "_name").withColumn("_use", F.explode(F.array_repeat(F.lit(1), F.col("_uses")))).select(docs.columns)
 
 
 def training_sequences(spark, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Stages of the corpus on documents whose ids are repeated or missing. All texts are made up."""
 
-from corpus_pipeline import distinct_documents
+from corpus_pipeline import distinct_documents, mixed_documents
 
 KINDS = "doc_id long, text string, n_chars int"
 
@@ -14,3 +14,10 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark, tmp_path):
     rows = [(5, a, 0), (1, a, 0), (1, a, 0), (5, b, 0), (None, a, 0), (None, c, 0), (None, c, 0), (7, None, 0)]
     found = distinct_documents(spark, spark.createDataFrame(rows, KINDS).repartition(3), str(tmp_path))
     assert _texts(found) == [("1", a), ("5", b), ("7", None), ("None", c)]
+
+
+def test_mixing_keeps_documents_without_id(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(1, "one", 3), (None, "two", 3), (None, "three", 5), (None, None, None)], KINDS)
+    assert _texts(mixed_documents(spark, docs.where("text is not null"), str(tmp_path))) == [("1", "one"), ("None", "three"), ("None", "two")]
+    assert mixed_documents(spark, docs, str(tmp_path)).count() == 4

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cadenza.llm.boosted_trees import BoostedTrees
 from cadenza.llm.graph import saved
+from cadenza.llm.subword_classifier import quality_labels
 from cadenza.llm.textops import SPACE, flat, mix, slices, word_hashes
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words", "n_upper", "n_digits", "n_marks"]
@@ -76,13 +77,13 @@ def features(counts: np.ndarray) -> np.ndarray:
 
 
 def fit_rules(statistics: DataFrame, labels: DataFrame, sample: int = 20000) -> BoostedTrees:
-    """Trees that tell documents of quality 1 from those of quality 0, learned from at most ``sample`` labelled documents.
+    """Trees that tell documents of quality 1 from those of quality 0, learned from about ``sample`` labelled documents.
 
     The sample is drawn by a hash of doc_id. Labels that are null don't count.
     """
-    known = labels.where("quality is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    rows = statistics.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("quality", *COUNTS).collect()
+    rows = statistics.join(quality_labels(labels, sample), "doc_id").select("quality", *COUNTS).collect()
     table = np.array(rows, np.int64).reshape(-1, len(COUNTS) + 1)
+    table = table[np.lexsort(table.T)]
     return BoostedTrees(list(FEATURES.values())).fit(features(table[:, 1:]), table[:, 0].astype(float))
 
 

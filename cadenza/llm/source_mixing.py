@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadenza.llm.graph import saved
+from cadenza.llm.sampling import hash_sample
 
 #: Shares of the tokens that each domain is to have.
 TARGETS = {"clean": 0.97, "toxic": 0.01, "poor": 0.02}
@@ -33,15 +34,15 @@ def _terms(text: Column) -> Column:
     return F.array_union(words, F.array(*marks))
 
 
-def fit_domains(documents: DataFrame, domains: DataFrame, sample: int = 6000, terms: int = 64, least: float = 40.0) -> tuple[dict[str, float], list[tuple]]:
+def fit_domains(documents: DataFrame, domains: DataFrame, sample: int = 6000, least: float = 40.0) -> tuple[dict[str, float], list[tuple]]:
     """A naive Bayes classifier over which terms a text has and lacks.
 
     Returns for each domain the log-likelihood of a text with none of the terms, and for each term what having it
-    adds in each domain. Learned from the whole texts of at most ``sample`` labelled documents, drawn by a hash of
-    doc_id. Terms count that are at least three times as common in some domain as overall; the ``terms`` that depend
-    most on the domain are kept, by their chi-squared sum of at least ``least``.
+    adds in each domain. Learned from the whole texts of about ``sample`` labelled documents, drawn by a hash of
+    doc_id. Terms count that are at least three times as common in some domain as overall and depend on the domain by a
+    chi-squared sum of at least ``least``.
     """
-    chosen = F.broadcast(domains.orderBy(F.xxhash64("doc_id"), "doc_id", "domain").limit(sample))
+    chosen = F.broadcast(hash_sample(domains, sample))
     known = documents.where("text is not null").select("doc_id", "text").join(chosen, "doc_id")
     totals = {r["domain"]: r["n"] for r in known.groupBy("domain").agg(F.count("*").alias("n")).collect()}
     if not totals:
@@ -52,7 +53,7 @@ def fit_domains(documents: DataFrame, domains: DataFrame, sample: int = 6000, te
     for i, name in enumerate(names):
         wanted = F.col("n") * (totals[name] / everyone)
         off.append(F.pow(F.col(f"n{i}") - wanted, F.lit(2)) * (1 / wanted + 1 / (totals[name] - wanted + 1)))
-    rows = counts.withColumn("off", sum(off[1:], off[0])).where((F.col("off") >= least) & (F.greatest(*lift, F.lit(0.0)) >= 3)).orderBy(F.desc("off"), "term").limit(terms).collect()
+    rows = counts.withColumn("off", sum(off[1:], off[0])).where((F.col("off") >= least) & (F.greatest(*lift, F.lit(0.0)) >= 3)).orderBy("term").collect()
     bases, found = {name: math.log(totals[name] / everyone) for name in names}, []
     for row in rows:
         chances = [(row[f"n{i}"] + 0.5) / (totals[name] + 1.0) for i, name in enumerate(names)]

@@ -3,27 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm.sampling import hash_sample
 from cadenza.llm.textops import flat, grams, mix, slices, word_hashes
 
-SIZES = (4,)
+#: Characters of an n-gram, as bytes.
+SIZE = 4
 BITS = 18
+#: Two more buckets, which no hash reaches: whether a word equals the one before it.
+BUCKETS = (1 << BITS) + 2
+
+
+def _within(at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which positions start ``size`` items that all lie in one text, and how many of them come before each text."""
+    fits = np.ones(at[-1], bool)
+    for back in range(1, size):
+        last = at[1:] - back
+        fits[last[last >= at[:-1]]] = False
+    return fits, np.append(0, np.cumsum(fits))[at]
 
 
 def _buckets(data: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature the bucket of every occurrence, and where each text's occurrences start."""
     shift = np.uint64(64 - BITS)
-    for size in SIZES:
-        yield (mix(grams(data, size) + np.uint64(size << 56)) >> shift).astype(np.int32), at
-    words, starts = word_hashes(data, at, False)
-    yield (mix(words) >> shift).astype(np.int32), starts
-    pairs = words[1:] == words[:-1]
-    yield np.append(np.where(pairs, 1, 0), 0)[: len(words)].astype(np.int32), starts
+    fits, starts = _within(at, SIZE)
+    yield (mix(grams(data, SIZE)[fits]) >> shift).astype(np.int32), starts
+    words, begins = word_hashes(data, at, False)
+    yield (mix(words) >> shift).astype(np.int32), begins
+    fits, starts = _within(begins, 2)
+    again = np.append(words[1:] == words[:-1], False)[: len(words)]
+    yield ((1 << BITS) + again[fits]).astype(np.int32), starts
 
 
 class SubwordClassifier:
@@ -31,20 +46,19 @@ class SubwordClassifier:
 
     def __init__(self, width: int = 8, seed: int = 1) -> None:
         draw = np.random.default_rng(seed)
-        self.vectors = ((draw.random((1 << BITS, width)) - 0.5) / width).astype(np.float32)
+        self.vectors = ((draw.random((BUCKETS, width)) - 0.5) / width).astype(np.float32)
         self.output = np.zeros((width, 2), np.float32)
         self.bias = np.zeros(2, np.float32)
 
     def fit(self, documents: list[tuple[np.ndarray, np.ndarray]], labels: list[int], epochs: int = 12, rate: float = 0.5) -> SubwordClassifier:
-        """Stochastic gradient descent, one document at a time. A document is its buckets and how often each occurs.
+        """Stochastic gradient descent, one document at a time. A document is its buckets and the share of each.
 
         The rate falls to zero over the epochs.
         """
         order, steps, done = np.random.default_rng(2), epochs * len(documents), 0
         for _ in range(epochs):
             for i in order.permutation(len(documents)).tolist():
-                buckets, counts = documents[i]
-                share = counts / np.float32(max(1, counts.sum()))
+                buckets, share = documents[i]
                 own = self.vectors[buckets]
                 mean = share @ own
                 logits = mean @ self.output + self.bias
@@ -68,31 +82,55 @@ class SubwordClassifier:
         return self.vectors @ (self.output[:, 1] - self.output[:, 0]), float(self.bias[1] - self.bias[0])
 
 
-def _counted(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found = np.concatenate([buckets for buckets, _ in _buckets(data, at)])
+def _shares(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    found = np.concatenate([buckets for buckets, _ in _buckets(data, np.array([0, len(data)]))])
     buckets, counts = np.unique(found, return_counts=True)
-    return buckets.astype(np.int32), np.minimum(counts, 65535).astype(np.uint16)
+    return buckets.astype(np.int32), (counts / max(1, len(found))).astype(np.float32)
+
 
+def quality_labels(labels: DataFrame, sample: int) -> DataFrame:
+    """``(doc_id, quality)`` of about ``sample`` labelled documents."""
+    return hash_sample(labels.where("quality is not null").select("doc_id", F.col("quality").cast("int").alias("quality")), sample)
 
-def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 6000) -> SubwordClassifier:
-    """A classifier of ``labels.quality``, learned from the whole texts of at most ``sample`` labelled documents.
 
-    The sample is drawn by a hash of doc_id. Null labels and texts don't count. Without labels all scores are 0.5.
+def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 6000, held_bytes: int = 256 << 20) -> SubwordClassifier:
+    """A classifier of ``labels.quality``, learned from the whole texts of about ``sample`` labelled documents.
+
+    The sample is drawn by a hash of doc_id. Of very long texts it takes fewer: the features held in the driving program
+    stay within ``held_bytes``. Null labels and texts don't count. Without labels all scores are 0.5.
     """
-    known = labels.where("quality is not null").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
-    texts = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("quality", "text")
+    texts = documents.where("text is not null").select("doc_id", "text").join(F.broadcast(quality_labels(labels, sample)), "doc_id")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, at = flat(batch.column(1))
-            rows = [_counted(data[a:b], np.array([0, b - a])) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array([r[i].tobytes() for r in rows], pa.binary()) for i in (0, 1)]], ["quality", "buckets", "counts"])
-
-    rows = texts.mapInArrow(read, "quality int, buckets binary, counts binary").toLocalIterator()
-    found = [(r["quality"], np.frombuffer(bytes(r["buckets"]), np.int32), np.frombuffer(bytes(r["counts"]), np.uint16)) for r in rows]
-    found.sort(key=lambda r: (len(r[1]), r[1][:8].tolist(), r[0]))
-    return SubwordClassifier().fit([r[1:] for r in found], [r[0] for r in found])
+            data, at = flat(batch.column(2))
+            rows = [_shares(data[a:b]) for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *[pa.array([r[i].tobytes() for r in rows], pa.binary()) for i in (0, 1)]], ["key", "quality", "buckets", "shares"])
+
+    held: list[tuple] = []
+    size = 0
+    for row in texts.select(F.xxhash64("doc_id"), "quality", "text").mapInArrow(read, "key long, quality int, buckets binary, shares binary").toLocalIterator():
+        heappush(held, (-row["key"], bytes(row["buckets"]), bytes(row["shares"]), row["quality"]))
+        size += 2 * len(row["buckets"])
+        while size > held_bytes:
+            size -= 2 * len(heappop(held)[1])
+    held.sort()
+    return SubwordClassifier().fit([(np.frombuffer(b, np.int32), np.frombuffer(s, np.float32)) for _, b, s, _ in held], [r[3] for r in held])
+
+
+def _scores(column: pa.Array, table: np.ndarray, base: float) -> np.ndarray:
+    """The chance of class 1 for each text; it depends on that text alone."""
+    data, at = flat(column)
+    scores = [np.zeros(0)]
+    for first, last in slices(at):
+        total, count = np.zeros(last - first), np.zeros(last - first)
+        for buckets, starts in _buckets(data[at[first] : at[last]], at[first : last + 1] - at[first]):
+            # Scores as whole numbers: their sums are exact, whatever texts come before.
+            sums = np.append(0, np.cumsum(np.rint(table[buckets] * 2.0**32).astype(np.int64)))
+            total += (sums[starts[1:]] - sums[starts[:-1]]) / 2.0**32
+            count += np.diff(starts)
+        scores.append(1 / (1 + np.exp(-base - total / np.maximum(count, 1))))
+    return np.round(np.concatenate(scores), 9)
 
 
 def score_quality(documents: DataFrame, model: SubwordClassifier) -> DataFrame:
@@ -101,20 +139,23 @@ def score_quality(documents: DataFrame, model: SubwordClassifier) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, at = flat(batch.column(1))
-            scores = [np.zeros(0)]
-            for first, last in slices(at):
-                total, count = np.zeros(last - first), np.zeros(last - first)
-                for buckets, starts in _buckets(data[at[first] : at[last]], at[first : last + 1] - at[first]):
-                    sums = np.concatenate(([0.0], np.cumsum(table[buckets], dtype=np.float64)))
-                    total += sums[starts[1:]] - sums[starts[:-1]]
-                    count += np.diff(starts)
-                scores.append(1 / (1 + np.exp(-base - total / np.maximum(count, 1))))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.round(np.concatenate(scores), 9))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(batch.column(1), table, base))], ["doc_id", "score"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "doc_id long, score double")
 
 
+def accepted(documents: DataFrame, model: SubwordClassifier, least: float = 0.5) -> DataFrame:
+    """The rows whose text scores ``least`` or more, as they are. Each row is judged by its own text, in one pass."""
+    table, base = model.table()
+    at = documents.columns.index("text")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(at), table, base) >= least))
+
+    return documents.mapInArrow(read, documents.schema)
+
+
 def quality_scores(spark, sf_dir: str) -> DataFrame:
     """Quality of every document; a third of the documents, by a checksum of doc_id, is held out of learning."""
     documents, labels = (spark.read.parquet(f"{sf_dir}/{name}.parquet") for name in ("documents", "labels"))

@@ -56,11 +56,14 @@ def slices(at: np.ndarray, size: int = 1 << 20) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def _power(base: int, n: int) -> np.ndarray:
-    if base not in _powers or len(_powers[base]) < n:
-        steps = np.full(max(n, 1 << 20), base, np.uint64)
+def _power(base: int, n: int, remembered: int = 1 << 21) -> np.ndarray:
+    if base not in _powers or n > remembered:
+        steps = np.full(max(n, remembered), base, np.uint64)
         steps[0] = 1
-        _powers[base] = np.cumprod(steps, dtype=np.uint64)
+        powers = np.cumprod(steps, dtype=np.uint64)
+        if n > remembered:  # for one long text; the process lives on and shouldn't keep this
+            return powers
+        _powers[base] = powers
     return _powers[base][:n]
 
 

@@ -31,6 +31,17 @@ def test_quality_of_documents_held_out(labelled):
     assert len(found) == 242 and all((found[i] >= 0.5) == bool(q) for i, q in wanted.items())
 
 
+def test_a_score_depends_on_the_text_alone(spark, labelled):
+    docs, labels, _ = labelled
+    model = fit_quality(docs, labels)
+    texts = ["good text", "alpha", "zebra zebra", "", None, "é", "zebra", "alpha beta", "go"]
+    alone = {t: score_quality(spark.createDataFrame([(0, t)], "doc_id long, text string"), model).first()["score"] for t in texts}
+    for order in (texts, texts[::-1], texts * 3):
+        for parts in (1, 3):
+            table = spark.createDataFrame(list(enumerate(order)), "doc_id long, text string").repartition(parts)
+            assert all(r["score"] == alone[order[r["doc_id"]]] for r in score_quality(table, model).collect())
+
+
 def test_models_without_labels_or_documents(labelled):
     docs, labels, _ = labelled
     none = labels.where("false")

@@ -13,7 +13,7 @@ from cadenza.llm.packing import packed_sequences
 from cadenza.llm.secrets import find_secrets, fit_ratios, labelled_strings, mask_secrets
 from cadenza.llm.shingle_join import similar_documents
 from cadenza.llm.source_mixing import label_domains, mixing_rates, times_used
-from cadenza.llm.subword_classifier import fit_quality, score_quality
+from cadenza.llm.subword_classifier import accepted, fit_quality
 from cadenza.session import job_dir
 
 
@@ -22,10 +22,8 @@ def _labels(spark, sf_dir: str) -> DataFrame:
 
 
 def good_documents(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier doesn't reject."""
-    model = fit_quality(spark.read.parquet(f"{sf_dir}/documents.parquet"), _labels(spark, sf_dir))
-    rejected = score_quality(docs, model).where("score < 0.5").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Documents that the quality classifier doesn't reject. Each row goes by its own text, whatever its doc_id."""
+    return accepted(docs, fit_quality(spark.read.parquet(f"{sf_dir}/documents.parquet"), _labels(spark, sf_dir)))
 
 
 def distinct_documents(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,18 +33,20 @@ def distinct_documents(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
     rows, because a second reading could number them in another way.
     """
     folder = job_dir(spark, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    groups = similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = rows.select("row", "doc.doc_id").join(groups, "row").groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def documents_without_secrets(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a mask where a secret stood."""
-    masked = mask_secrets(find_secrets(docs, fit_ratios(labelled_strings(docs))))
-    return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """All documents, with a mask where a secret stood. ``n_chars``, if there, follows the text."""
+    rows = docs.select("text", F.struct("*").alias("doc"))
+    masked = mask_secrets(find_secrets(rows, fit_ratios(labelled_strings(docs))))
+    new = {"text": F.col("text"), "n_chars": F.char_length("text")}
+    return masked.select(*[new.get(f.name, F.col("doc")[f.name]).cast(f.dataType).alias(f.name) for f in docs.schema])
 
 
 def mixed_documents(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,10 +54,11 @@ def mixed_documents(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Documents without doc_id go by a hash of their text, made negative to stay apart from usual ids.
     """
-    named = docs.withColumn("_name", F.coalesce("doc_id", F.xxhash64("text").bitwiseOR(F.lit(-(2**63)))))
-    rates = mixing_rates(named.select(F.col("_name").alias("doc_id"), "text"), label_domains(_labels(spark, sf_dir)))
-    uses = rates.groupBy(F.col("doc_id").alias("_name")).agg(F.max(times_used(rates)).alias("_uses"))
-    return named.join(uses, "_name").withColumn("_use", F.explode(F.array_repeat(F.lit(1), F.col("_uses")))).select(docs.columns)
+    name = F.coalesce("doc_id", F.xxhash64("text").bitwiseOR(F.lit(-(2**63))))
+    rows = docs.select(name.alias("name"), F.struct("*").alias("doc"))
+    rates = mixing_rates(rows.select(F.col("name").alias("doc_id"), "doc.text"), label_domains(_labels(spark, sf_dir)))
+    uses = rates.groupBy(F.col("doc_id").alias("name")).agg(F.max(times_used(rates)).alias("uses"))
+    return rows.join(uses, "name").select("doc", F.explode(F.array_repeat(F.lit(1), F.col("uses")))).select("doc.*")
 
 
 def training_sequences(spark, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ must recur on more pages than a menu beside it.
 
 from __future__ import annotations
 
+import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from html import unescape
 from zlib import adler32, crc32
@@ -17,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.functions.skew import spread_join
 from cadenza.llm.graph import saved
 from cadenza.session import job_dir
 
@@ -25,9 +28,11 @@ _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements that are never main text, and words in class, id or role that mark such parts.
+#: Elements that are never main text, and names in class, id or role that mark such parts.
 DROPPED = frozenset("head nav header footer aside form script style noscript template iframe svg canvas object button select textarea dialog menu title".split())
 MARKS = frozenset("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist complementary contentinfo cookie cookies disclaimer disqus footer header masthead menu menubar nav navbar navigation newsletter notice notices popup promo promotion related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words that may stand beside those in one name, as in ``site-header`` or ``main-nav``. ``no-sidebar`` marks nothing.
+BESIDE = frozenset("area bar block bottom box container content global inner left links list main page primary right secondary section site text top wrap wrapper".split())
 #: What a new element of this kind ends: open elements of these kinds, up to the nearest container.
 _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 _HOLDS = frozenset("ul ol dl table article section div main body aside nav form blockquote".split())
@@ -87,27 +92,65 @@ class Page:
                 stack.append(len(self.elements) - 1)
 
     def boilerplate(self) -> list[tuple[int, int]]:
-        """Where the elements stand that aren't main text by their tag or by a word in class, id or role."""
+        """Where the elements stand that aren't main text by their tag or by a name in class, id or role.
+
+        Wrappers of an article never go by their name, nor, on pages without one, do those of most of the text. Words in
+        a sentence don't either, and an article keeps the header with its headline.
+        """
+        bodies = [(start, end) for tag, attributes, start, end, _ in self.elements if tag in ("article", "main") and not _COMMENT.search(attributes)]
+        headlines = [start for tag, _, start, _, _ in self.elements if re.fullmatch("h[1-6]", tag)]
+        places, sizes = [], [0]
+        for start, text, _ in self.parts:
+            if text is not None:
+                places.append(start)
+                sizes.append(sizes[-1] + len(text.strip()))
+        held = lambda start, end: sizes[bisect_left(places, end)] - sizes[bisect_left(places, start)]
         found = []
         for tag, attributes, start, end, _ in self.elements:
-            if tag in DROPPED or tag not in ("html", "body", "article", "main") and attributes and any(not MARKS.isdisjoint(re.split(r"[^a-z]+", "".join(x).lower())) for x in _NAMES.findall(attributes)):
-                found.append((start, end))
-            elif tag == "article" and re.search(r"comment", attributes, re.IGNORECASE):
+            if tag in ("html", "body", "main"):
+                continue
+            if tag == "article":
+                marked = _COMMENT.search(attributes)
+            elif tag == "header" and any(a <= start < b for a, b in bodies):
+                marked = bisect_left(headlines, start) == bisect_left(headlines, end)
+            elif tag in DROPPED and tag != "form":
+                marked = True
+            else:
+                marked = tag == "form" or attributes and tag not in INLINE and _marked(attributes)
+                if marked and (any(start < a < end for a, _ in bodies) or not bodies and 2 * held(start, end) > sizes[-1]):
+                    marked = False
+            if marked:
                 found.append((start, end))
         return found
 
     def subtrees(self) -> list[tuple[int, int, int]]:
-        """``(hash, start, end)`` of every element; the hash covers all that the element holds.
+        """``(hash, start, end)`` of every element; the hash covers its own text and the hashes of what it holds.
 
         Its last two bits count what speaks for content: standing in an article or the main part, and not being a block.
         """
-        found, upto = [], 0
-        for tag, _, start, end, _ in self.elements:
+        found, upto, open_ = [], 0, []
+
+        def add(top: list, piece: bytes, at: int) -> None:
+            top[1:4] = at, crc32(piece, top[2]), adler32(piece, top[3])
+
+        def close(place: float) -> None:
+            while open_ and self.elements[open_[-1][0]][3] <= place:
+                top = open_.pop()
+                tag, _, start, end, _ = self.elements[top[0]]
+                add(top, self.html[top[1] : end].rstrip().encode("utf-8", "surrogatepass"), end)
+                if tag not in ("html", "body", "article", "main") and tag not in INLINE:
+                    found.append(((top[2] << 31 ^ top[3]) & ~3 | top[4] + (tag not in BLOCKS), start, end))
+                if open_:
+                    add(open_[-1], b"%d,%d" % (top[2], top[3]), end)
+
+        for i, (tag, _, start, end, _) in enumerate(self.elements):
+            close(start)
+            if open_:
+                add(open_[-1], self.html[open_[-1][1] : start].encode("utf-8", "surrogatepass"), start)
+            open_.append([i, start, 0, 1, start < upto])
             if tag in ("article", "main"):
                 upto = max(upto, end)
-            elif tag not in ("html", "body") and tag not in INLINE:
-                own = self.html[start:end].strip().encode("utf-8", "surrogatepass")
-                found.append(((crc32(own) << 31 ^ adler32(own)) & ~3 | (start < upto) + (tag not in BLOCKS), start, end))
+        close(math.inf)
         return found
 
     def text(self, dropped: list[tuple[int, int]]) -> str:
@@ -135,6 +178,16 @@ class Page:
         return " ".join(unescape("".join(out)).split())
 
 
+_COMMENT = re.compile("comment", re.IGNORECASE)
+
+
+def _marked(attributes: str) -> bool:
+    """Whether a name in class, id or role says that the element isn't main text."""
+    names = " ".join("".join(x) for x in _NAMES.findall(attributes)).lower().split()
+    words = [re.split("[-_]+", name) for name in names]
+    return any(not MARKS.isdisjoint(own) and all(w in MARKS or w in BESIDE for w in own) for own in words)
+
+
 def _host(url: str | None) -> str:
     return re.sub(r"^[a-z]+://", "", (url or "").lower()).split("/")[0]
 
@@ -166,18 +219,22 @@ def site_templates(pages: DataFrame, shares: tuple[float, float, float] = (0.1,
     return seen.join(once, "host").where(F.col("n") > share * F.col("pages") + chance).groupBy("host").agg(F.collect_list("part").alias("parts"))
 
 
-def main_text(pages: DataFrame) -> DataFrame:
+def main_text(pages: DataFrame, broadcast_parts: int = 2_000_000) -> DataFrame:
     """``(page_id, url, text)``: the main text of each page, its blocks joined by one space.
 
     White space within a block becomes one space, character references are decoded. A null or empty page, and one
-    without main text, gives an empty text. Pages without url count as one host. Repeated rows stay repeated.
+    without main text, gives an empty text. Pages without url count as one host. Repeated rows stay repeated. Up to
+    ``broadcast_parts`` elements of templates go to every task; more are joined by host, large hosts in several tasks.
     """
-    # Read back from files, the templates have a known size, and while they are few the pages needn't be shuffled by host.
     templates, folder = site_templates(pages), job_dir(pages.sparkSession, "templates")
     templates.write.parquet(folder)
     templates = pages.sparkSession.read.schema(templates.schema).parquet(folder)
     host = F.regexp_replace(F.lower(F.coalesce("url", F.lit(""))), "^[a-z]+://", "")
-    known = pages.select("page_id", "url", "html", F.substring_index(host, "/", 1).alias("host")).join(templates, "host", "left")
+    known = pages.select("page_id", "url", "html", F.substring_index(host, "/", 1).alias("host"))
+    if (templates.agg(F.sum(F.size("parts"))).first()[0] or 0) <= broadcast_parts:
+        known = known.join(F.broadcast(templates), "host", "left")
+    else:
+        known = spread_join(known, templates, "host", how="left", salt_from="url", hot_from=known)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,10 +1,11 @@
 """Classifiers on documents held out of learning, mixing rates against their targets, and the text of pages."""
 
 import random
+import time
 
 import pytest
 
-from cadenza.llm.page_text import main_text
+from cadenza.llm.page_text import Page, main_text
 from cadenza.llm.quality_rules import apply_rules, document_statistics, fit_rules
 from cadenza.llm.source_mixing import label_domains, mixing_rates
 from cadenza.llm.subword_classifier import fit_quality, score_quality
@@ -76,3 +77,26 @@ def test_templates_of_part_of_a_site_and_of_small_sites_go(spark):
     found = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(found[i] == f"Item {i}" for i in range(60)) and all(found[100 + i] == f"Item {i}" for i in range(4))
     assert all(found[200 + i] == f"Essay {i}" + " To be or not to be." * (i % 2) for i in range(60))
+
+
+def test_articles_stay_whatever_wraps_them(spark):
+    pages = {
+        '<body class="has-sidebar"><div class="content no-sidebar"><p>One <span class="share">shared</span> word.</p></div><div class="main-nav">Menu</div></body>': "One shared word.",
+        '<div id="page" class="site header-fixed"><div class="site-header">Brand</div><p>The story itself.</p></div>': "The story itself.",
+        '<div class="widget"><article><header><h1>Headline</h1></header><p>Text.</p><header>By A</header></article></div>': "Headline Text.",
+        '<form action="/"><div class="menu">Menu</div><p>All of this page stands in a form.</p></form>': "All of this page stands in a form.",
+        "<nav>Only a menu</nav>": "",
+    }
+    table = spark.createDataFrame([(i, f"https://site{i}.example/", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    for limit in (100, -1):
+        assert [r["text"] for r in main_text(table, limit).orderBy("page_id").collect()] == list(pages.values())
+    assert main_text(table.where("false")).count() == 0
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    times = []
+    for depth in (4_000, 16_000):
+        page, start = Page("<div>x" * depth), time.process_time()
+        assert len({h for h, _, _ in page.subtrees()}) == depth
+        times.append(time.process_time() - start)
+    assert times[1] < 12 * max(times[0], 0.02)

@@ -20,6 +20,9 @@ from cadenza.sources.schemas import BRONZE, BRONZE_TEXT_FIELDS, names
 # back to the same instant whatever the session time zone.
 INSTANT_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
+#: How long after its start an operational play reaches bronze.
+ARRIVAL_DELAY = dt.timedelta(hours=1)
+
 PAYLOAD_FIELDS = ("event_id", "user_id", "content_id", "started_at", "ms_played")
 
 
@@ -27,7 +30,7 @@ def land_events(
     events: DataFrame,
     *,
     source_system: str = "mobile_app",
-    arrival_delay: dt.timedelta = dt.timedelta(hours=1),
+    arrival_delay: dt.timedelta = ARRIVAL_DELAY,
 ) -> DataFrame:
     """Turn typed operational plays into bronze text rows (without ``bronze_id``).
 

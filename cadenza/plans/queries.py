@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 from cadenza.operators import analytics as A
 from cadenza.operators import audits as U
 from cadenza.operators import bronze as B
+from cadenza.operators import churn_checks as C
 from cadenza.operators import history as H
 from cadenza.operators import propensity as P
 from cadenza.operators import quality as Q
 from cadenza.operators import silver as S
+from cadenza.operators import subscriber_reports as R
+from cadenza.plans import closing
 from cadenza.plans import warehouse as W
 from cadenza.session import job_dir
 from cadenza.sources.readers import Sources, source_profile
@@ -212,6 +215,71 @@ def approx_top_content(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.top_content(s["fact"], s["dim_content"])
 
 
+# ------------------------------------------------------------------ subscribers
+def user_plan_statement(spark: SparkSession, source_dir: str, users=None, start=A.PERIOD_START, end=A.PERIOD_END) -> DataFrame:
+    """Plan versions of the chosen users in a period, and what they played on each."""
+    s = _star(spark, source_dir)
+    return R.user_plan_statement(s["fact"], s["dim_user"], users, start, end)
+
+
+def tier_revenue_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscription revenue per tier and month beside the listening done on it."""
+    s = _star(spark, source_dir)
+    return R.tier_revenue_monthly(s["fact"], s["dim_user"])
+
+
+def plan_switch_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listening four weeks before and after users moved between plans."""
+    s = _star(spark, source_dir)
+    return R.plan_switch_impact(s["fact"], s["dim_user"])
+
+
+def churn_signal_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often falling or absent listening came before a cancellation."""
+    s, sources = _star(spark, source_dir), Sources(spark, source_dir)
+    return C.churn_signal_backtest(s["fact"], s["dim_user"], sources.subscriptions, sources.plans, sources.accounts)
+
+
+def churn_propensity_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well churn scores rank and match what held-out users did; the scores are written first."""
+    s, folder = _star(spark, source_dir), job_dir(spark, "held-out-scores")
+    C.held_out_scores(s["fact"], s["dim_user"]).write.parquet(folder)
+    return C.score_quality_by_tier(spark.read.parquet(folder))
+
+
+def stored_warehouse_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listening and churn signals per tier from one version of the stored warehouse.
+
+    The reports behind it are written beside each other from the same version: a store reads its manifest once, so a
+    commit during the run doesn't mix two states.
+    """
+    store, folder = Store(spark, warehouse(spark, source_dir).root), job_dir(spark, "scorecard")
+    fact, dim_user = store.read("fact"), store.read("dim_user")
+    reports = {
+        "listening_by_tier": A.listening_by_tier(fact, dim_user, store.read("dim_date")),
+        "churn_risk": A.churn_risk(A.weekly_trend(fact, dim_user)),
+        "inactive_paying_users": A.inactive_paying_users(fact, dim_user),
+        "pit_vs_current": A.pit_vs_current(fact, dim_user),
+    }
+    for name, rows in reports.items():
+        rows.write.parquet(f"{folder}/{name}")
+    declining, inactive = (spark.read.parquet(f"{folder}/{name}") for name in ("churn_risk", "inactive_paying_users"))
+    return R.tier_scorecard(fact, dim_user, declining, inactive)
+
+
+def late_switch_correction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plays that count under another plan or price once switches recorded late are taken in."""
+    sources, store = Sources(spark, source_dir), warehouse(spark, source_dir).fork(job_dir(spark, "late-switches"))
+    return closing.correct_switches(store, sources, sources.plan_switches)
+
+
+def monthly_close(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's published minutes per tier, and how later arrivals restated earlier months."""
+    store = fresh_store(spark, "monthly-close")
+    closing.close_months(store, Sources(spark, source_dir))
+    return store.read("closes")
+
+
 # ------------------------------------------------------------------ checks
 def check_grain(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.check_grain(_star(spark, source_dir)["fact"])

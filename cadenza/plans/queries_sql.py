@@ -113,13 +113,10 @@ dim_date AS (
 )
 
 
-# Reports read the tables of a built warehouse, registered as views; each adds its steps after this one.
-_WITH_STAR = "WITH calendar_end AS (SELECT max(full_date) AS last_day FROM dim_date)\n"
-
 FACT_COLUMNS = "event_id, started_at, user_sk, content_sk, device_sk, date_key, minutes_played, play_count, completed_plays"
 
-LISTENING_BY_TIER_SQL = _WITH_STAR + """,
-tiers AS (
+LISTENING_BY_TIER_SQL = """
+WITH tiers AS (
     SELECT du.plan_code, dt.year, dt.month, CAST(sum(f.minutes_played) AS DECIMAL(20,2)) AS minutes,
            CAST(sum(f.play_count) AS BIGINT) AS plays
     FROM fact f JOIN dim_user du ON du.user_sk = f.user_sk JOIN dim_date dt ON dt.date_key = f.date_key
@@ -135,75 +132,14 @@ FROM shares
 ORDER BY minutes DESC, plan_code, year, month
 """
 
-_PAYING = """
-paying AS (
-    SELECT DISTINCT user_id, plan_code FROM dim_user WHERE is_current AND plan_code <> 'free'
-)"""
-
-PAYING_USERS_SQL = _WITH_STAR + "," + _PAYING + "\nSELECT user_id, plan_code FROM paying\n"
-
-_WEEKLY = """
-weekly AS (
-    SELECT du.user_id,
-           timezone('UTC', CAST(date_trunc('week', CAST(timezone('UTC', f.started_at) AS DATE)) AS TIMESTAMP)) AS week,
-           CAST(sum(f.minutes_played) AS DECIMAL(20,2)) AS minutes
-    FROM fact f JOIN dim_user du ON du.user_sk = f.user_sk
-    WHERE du.user_id IN (SELECT user_id FROM paying)
-    GROUP BY 1, 2
-),
-trend AS (
-    SELECT user_id, week, minutes, lag(minutes) OVER (PARTITION BY user_id ORDER BY week) AS prev_minutes FROM weekly
-),
-churn AS (
-    SELECT user_id, count(prev_minutes) AS weeks_compared,
-           count(*) FILTER (WHERE minutes < prev_minutes) AS weeks_declined
-    FROM trend GROUP BY user_id
-    HAVING count(prev_minutes) >= 2 AND count(*) FILTER (WHERE minutes < prev_minutes) = count(prev_minutes)
-)"""
-
-WEEKLY_TREND_SQL = _WITH_STAR + "," + _PAYING + "," + _WEEKLY + "\nSELECT user_id, week, minutes, prev_minutes FROM trend\n"
-
-CHURN_RISK_SQL = (
-    _WITH_STAR + "," + _PAYING + "," + _WEEKLY
-    + "\nSELECT user_id, CAST(weeks_compared AS BIGINT) AS weeks_compared, CAST(weeks_declined AS BIGINT) AS weeks_declined FROM churn\n"
-)
-
-_INACTIVE = """
-anchor AS (SELECT max(started_at) AS a FROM fact),
-active AS (
-    SELECT DISTINCT du.user_id FROM fact f JOIN dim_user du ON du.user_sk = f.user_sk, anchor
-    WHERE epoch_us(f.started_at) >= epoch_us(anchor.a) - 30 * 86400000000
-),
-inactive AS (SELECT user_id, plan_code FROM paying WHERE user_id NOT IN (SELECT user_id FROM active))"""
-
-INACTIVE_PAYING_USERS_SQL = _WITH_STAR + "," + _PAYING + "," + _INACTIVE + "\nSELECT user_id, plan_code FROM inactive ORDER BY user_id\n"
-
-
-PERIOD_MINUTES_BY_TIER_SQL = _WITH_STAR + """
+PERIOD_MINUTES_BY_TIER_SQL = """
 SELECT du.plan_code, CAST(sum(f.minutes_played) AS DECIMAL(20,2)) AS minutes
 FROM fact f JOIN dim_user du ON du.user_sk = f.user_sk
 WHERE f.started_at >= TIMESTAMPTZ '2024-01-01 00:00:00+00' AND f.started_at < TIMESTAMPTZ '2024-02-01 00:00:00+00'
 GROUP BY 1
 """
 
-_OBT = """
-obt AS (
-    SELECT f.event_id, f.started_at, du.user_id, du.plan_code, du.monthly_price, du.country,
-           dc.title, dc.artist_name, dc.content_type, dc.is_explicit, dd.device_type, dd.os_version,
-           dt.full_date, dt.year, dt.month, dt.iso_week, dt.weekday,
-           f.minutes_played, f.play_count, f.completed_plays
-    FROM fact f
-    JOIN dim_user du ON du.user_sk = f.user_sk
-    JOIN dim_content dc ON dc.content_sk = f.content_sk
-    LEFT JOIN dim_device dd ON dd.device_sk = f.device_sk
-    JOIN dim_date dt ON dt.date_key = f.date_key
-)"""
-
-OBT_PLAYBACK_SQL = _WITH_STAR + "," + _OBT + "\nSELECT * FROM obt\n"
-
-OBT_PREVIEW_SQL = _WITH_STAR + "," + _OBT + "\nSELECT * FROM obt ORDER BY started_at, event_id LIMIT 20\n"
-
-USER_TIER_SPLIT_SQL = _WITH_STAR + """
+USER_TIER_SPLIT_SQL = """
 SELECT du.user_id, du.plan_code, min(f.started_at) AS first_play, max(f.started_at) AS last_play,
        CAST(sum(f.play_count) AS BIGINT) AS plays, CAST(sum(f.minutes_played) AS DECIMAL(20,2)) AS minutes
 FROM fact f JOIN dim_user du ON du.user_sk = f.user_sk
@@ -211,27 +147,6 @@ GROUP BY 1, 2
 ORDER BY 1, 3, 2
 """
 
-OBT_MINUTES_BY_COUNTRY_TIER_SQL = _WITH_STAR + "," + _OBT + """
-SELECT country, plan_code, year, month, CAST(sum(play_count) AS BIGINT) AS plays,
-       CAST(count(DISTINCT user_id) AS BIGINT) AS listeners, CAST(sum(minutes_played) AS DECIMAL(20,2)) AS minutes
-FROM obt GROUP BY 1, 2, 3, 4
-"""
-
-OBT_DEVICE_MIX_SQL = _WITH_STAR + "," + _OBT + """
-SELECT device_type, content_type, CAST(sum(play_count) AS BIGINT) AS plays,
-       CAST(sum(minutes_played) AS DECIMAL(20,2)) AS minutes, CAST(sum(completed_plays) AS BIGINT) AS completed,
-       CAST(sum(completed_plays) AS DOUBLE) / CAST(sum(play_count) AS DOUBLE) AS completion_rate
-FROM obt GROUP BY 1, 2
-"""
-
-CHURN_THEN_INACTIVE_SQL = _WITH_STAR + "," + _PAYING + "," + _WEEKLY + "," + _INACTIVE + """
-SELECT u.user_id, p.plan_code, u.user_id IN (SELECT user_id FROM churn) AS declining,
-       u.user_id IN (SELECT user_id FROM inactive) AS inactive
-FROM (SELECT user_id FROM churn UNION SELECT user_id FROM inactive) u
-LEFT JOIN paying p ON p.user_id = u.user_id
-"""
-
-
 DIM_CONTENT_LOAD_SQL = "WITH " + DIMS_CTES + "\nSELECT * FROM dim_content\n"
 DIM_DEVICE_LOAD_SQL = "WITH " + DIMS_CTES + "\nSELECT * FROM dim_device\n"
 DIM_DATE_BUILD_SQL = "WITH " + DIMS_CTES + "\nSELECT * FROM dim_date\n"
@@ -332,7 +247,7 @@ SELECT user_id, timezone('UTC', CAST(date_trunc('week', CAST(timezone('UTC', sta
 FROM silver GROUP BY 1, 2
 """
 
-STREAMING_TIER_MINUTES_DAILY_SQL = _WITH_STAR + """
+STREAMING_TIER_MINUTES_DAILY_SQL = """
 SELECT du.plan_code, dt.full_date, CAST(sum(f.play_count) AS BIGINT) AS plays,
        CAST(sum(f.minutes_played) AS DECIMAL(20,2)) AS minutes
 FROM fact f JOIN dim_user du ON du.user_sk = f.user_sk JOIN dim_date dt ON dt.date_key = f.date_key
@@ -350,7 +265,7 @@ WHERE NOT (coalesce(regexp_full_match(event_id, '[0-9]+'), false) AND coalesce(r
 """
 
 
-DAILY_ACTIVE_LISTENERS_SQL = _WITH_STAR + """
+DAILY_ACTIVE_LISTENERS_SQL = """
 SELECT dt.full_date, du.plan_code, count(DISTINCT du.user_id) AS listeners, CAST(sum(f.play_count) AS BIGINT) AS plays,
        CAST(sum(f.minutes_played) AS DECIMAL(20,2)) AS minutes
 FROM fact f JOIN dim_user du ON du.user_sk = f.user_sk JOIN dim_date dt ON dt.date_key = f.date_key

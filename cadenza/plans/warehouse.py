@@ -87,6 +87,14 @@ def land_playback(store: Store, events: DataFrame, *, report: bool = False, **kw
     return land_batch(store, B.land_events(events, **kwargs), report=report)
 
 
+def append_batch(store: Store, batch: DataFrame) -> list[Part]:
+    """Append bronze text rows, such as ``bronze.land_events`` gives, with ids above every existing one."""
+    ensure_layers(store)
+    parts = store.stage("bronze", B.number_rows(batch, store.read("bronze")))
+    store.commit({"bronze": Change(parts, "append")})
+    return parts
+
+
 def append_deliveries(store: Store, raw: DataFrame, *, now=None) -> list[Part]:
     """Append raw deliveries unchecked; ids grow with ``delivery_id`` above every existing id.
 
@@ -129,7 +137,7 @@ def load_silver(
     fresh = S.insert_unseen(store.read("silver"), candidates, stamp)
     parts = store.stage("silver", fresh)
     if validate:
-        _validate(store, {"silver": parts})
+        check_staged(store, {"silver": parts})
     if stop_before_commit:
         raise Interrupted("silver load stopped before its commit")
     bronze = [replace(p, note=LOADED) if p.path else p for p in store.parts("bronze")]
@@ -138,26 +146,19 @@ def load_silver(
 
 
 # ---------------------------------------------------------------- gold
-# Rules that block a write. Key rules always do; not-null rules do for the
-# tables whose required columns are all produced by this library. Catalogue
-# attributes such as ``is_explicit`` and delivered text such as a play's
-# ``source`` are copied as delivered, so a NULL there is reported by
-# ``constraint_violations`` but does not stop the load (silver's typed
-# required columns are already enforced by the cast step).
-BLOCKING_NOT_NULL = frozenset({"history", "dim_user", "dim_date", "fact"})
+# Columns copied from catalogue or delivery as they are: a NULL there is reported by ``constraint_violations`` but
+# doesn't stop a load. Every other key or not-null rule does.
+NULL_ALLOWED = {"silver": {"source": ""}, "dim_content": {"is_explicit": False}}
 
 
-def _validate(store: Store, staged: dict[str, list[Part]]) -> None:
+def check_staged(store: Store, staged: dict[str, list[Part]]) -> None:
+    """Raise ``LoadRejected`` if staged parts break a key or leave a required column empty."""
     frames = {t: store.read_parts(t, parts) for t, parts in staged.items() if t in Q.CONTRACTS}
+    frames = {t: df.fillna(NULL_ALLOWED[t]) if t in NULL_ALLOWED else df for t, df in frames.items()}
     if not frames:
         return
     counts = Q.constraint_violations(frames).collect()
-
-    def blocking(rule: str) -> bool:
-        table, kind = rule.split(".")[0], rule.split(".")[-1]
-        return kind == "pk" or (kind == "not_null" and table in BLOCKING_NOT_NULL)
-
-    broken = [f"{r['rule']}={r['violations']}" for r in counts if r["violations"] and blocking(r["rule"])]
+    broken = [f"{r['rule']}={r['violations']}" for r in counts if r["violations"] and r["rule"].endswith((".pk", ".not_null"))]
     if broken:
         raise LoadRejected("load blocked by constraint violations: " + ", ".join(broken))
 
@@ -196,7 +197,7 @@ def rebuild_star(
     if not with_fact:
         staged["fact"] = []
         if validate:
-            _validate(store, staged)
+            check_staged(store, staged)
         return store.commit({**{t: Change(p, "replace") for t, p in staged.items()}, BACKFILL: Change([], "replace")})
     fact = G.with_month_key(
         G.build_fact(
@@ -206,7 +207,7 @@ def rebuild_star(
     )
     staged["fact"] = store.stage("fact", fact)
     if validate:
-        _validate(store, staged)
+        check_staged(store, staged)
     return store.commit({t: Change(p, "replace") for t, p in staged.items()})
 
 
@@ -239,9 +240,9 @@ def _replace_rows(
         staged = [Part("fact", p.path, p.month_key) for p in pending if p.path is not None]
     else:
         surviving = store.read("fact", months).filter(~inside)
-        recomputed = _recompute(store, store.read("silver").filter(inside))
+        recomputed = _recompute(store, store.read("silver", months).filter(inside))
         staged = store.stage("fact", surviving.unionByName(recomputed).select(*names(FACT_WITH_MONTH)))
-        _validate(store, {"fact": staged})
+        check_staged(store, {"fact": staged})
         note = f"{tag}{store.version}"
         marks = [Part(PENDING, p.path, p.month_key, note) for p in staged] + [Part(PENDING, None, None, note)]
         store.commit({PENDING: Change(marks, "append")})
@@ -293,7 +294,7 @@ def append_facts(store: Store) -> int:
     fact = store.read("fact")
     unseen = store.read("silver").join(fact.select(*Q.GRAIN), Q.GRAIN, "left_anti")
     parts = store.stage("fact", G.new_grains(fact, _recompute(store, unseen)))
-    _validate(store, {"fact": parts})
+    check_staged(store, {"fact": parts})
     return store.commit({"fact": Change(parts, "append")})
 
 
@@ -380,14 +381,20 @@ def _batch(path: str) -> str:
 
 
 def purge_events(store: Store, ids: DataFrame) -> dict[str, tuple[int, int]]:
-    """Erase the given event ids from fact, silver and bronze; one commit for all three.
+    """Erase the given event ids and report each layer's rows before and after; see ``erase_events``."""
+    before = {t: store.read(t).count() for t in ("bronze", "silver", "fact")}
+    erase_events(store, ids)
+    return {t: (n, store.read(t).count()) for t, n in before.items()}
+
+
+def erase_events(store: Store, ids: DataFrame, tables: tuple[str, ...] = ("fact", "silver", "bronze")) -> None:
+    """Erase the given event ids from the tables; one commit for all of them.
 
     Bronze rows match when their event id text is the id in plain decimal, so
     copies written with leading zeros, spaces or letters stay. Only the parts
     (per load or per month) that hold a purged row are rewritten.
     """
     ids = ids.select(F.col("event_id").cast("long").alias("_purge_id")).distinct()
-    before = {t: store.read(t).count() for t in ("bronze", "silver", "fact")}
 
     def by_number(df, doomed, anti=False):
         return df.join(doomed, df["event_id"] == doomed["_purge_id"], "left_anti" if anti else "left_semi")
@@ -397,14 +404,12 @@ def purge_events(store: Store, ids: DataFrame) -> dict[str, tuple[int, int]]:
         return df.join(text_ids, df["event_id"] == text_ids["_purge_text"], "left_anti" if anti else "left_semi")
 
     changes = {}
-    for table, match in (("fact", by_number), ("silver", by_number), ("bronze", by_text)):
-        change = _rewrite_without(store, table, ids, match)
+    for table in tables:
+        change = _rewrite_without(store, table, ids, by_text if table == "bronze" else by_number)
         if change is not None:
             changes[table] = change
     if changes:
         store.commit(changes)
-    after = {t: store.read(t).count() for t in ("bronze", "silver", "fact")}
-    return {t: (before[t], after[t]) for t in before}
 
 
 def replay_plan_changes(store: Store, sources: Sources, changes: DataFrame) -> list[dt.date]:

@@ -63,6 +63,7 @@ SUBSCRIPTIONS = _schema(
     ("status", STR),
 )
 PLAN_CHANGES = _schema(("change_id", LONG), ("user_id", LONG), ("plan_id", INT), ("changed_at", TS))
+PLAN_SWITCHES = _schema(("switch_id", LONG), ("user_id", LONG), ("plan_id", INT), ("requested_at", TS), ("effective_at", TS))
 MEDIA = _schema(
     ("content_id", LONG),
     ("artist_id", LONG),
@@ -83,6 +84,7 @@ SOURCES: dict[str, T.StructType] = {
     "plans": PLANS,
     "subscriptions": SUBSCRIPTIONS,
     "plan_changes": PLAN_CHANGES,
+    "plan_switches": PLAN_SWITCHES,
     "media": MEDIA,
     "artists": ARTISTS,
     "devices": DEVICES,
@@ -203,6 +205,19 @@ SUBSCRIPTION_CHANGES = _schema(("subscription_id", LONG), ("opened", BOOL), ("st
 # Row counts compared after each daily load.
 RECONCILIATION = _schema(("silver_rows", LONG), ("fact_rows", LONG), ("difference", LONG))
 
+# Minutes and plays per tier and month as each monthly close published them.
+CLOSES = _schema(
+    ("close_month", DATE),
+    ("plan_code", STR),
+    ("year", INT),
+    ("month", INT),
+    ("minutes", T.DecimalType(20, 2)),
+    ("plays", LONG),
+    ("prev_minutes", T.DecimalType(20, 2)),
+)
+# Events whose plays must never come back.
+ERASED = _schema(("event_id", LONG))
+
 WAREHOUSE_TABLES: dict[str, T.StructType] = {
     "bronze": BRONZE,
     "silver": SILVER,
@@ -217,10 +232,12 @@ WAREHOUSE_TABLES: dict[str, T.StructType] = {
     "replay_changes": REPLAY_CHANGES,
     "subscription_changes": SUBSCRIPTION_CHANGES,
     "reconciliation": RECONCILIATION,
+    "closes": CLOSES,
+    "erased": ERASED,
 }
 
-# Tables partitioned by event-time month.
-MONTH_PARTITIONED = frozenset({"fact"})
+# Tables partitioned by event-time month. In silver the month is only part of the path.
+MONTH_PARTITIONED = frozenset({"fact", "silver"})
 
 
 def names(schema: T.StructType) -> list[str]:

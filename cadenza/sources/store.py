@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadenza.functions.columns import month_key
 from cadenza.sources.schemas import MONTH_PARTITIONED, WAREHOUSE_TABLES
 
 MANIFEST_SCHEMA = T.StructType(
@@ -178,6 +179,8 @@ class Store:
         out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         path = self.new_batch_dir(table)
         if table in MONTH_PARTITIONED:
+            if "month_key" not in out.columns:
+                out = out.withColumn("month_key", month_key("started_at"))
             # Each task writes its rows of a month as one file sorted by start time, so
             # row-group statistics prune time filters. No extra shuffle: hashing on
             # month_key would send a whole month to one task.

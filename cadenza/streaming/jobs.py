@@ -17,6 +17,7 @@ committed rows ever reach a feed.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,6 +107,9 @@ def ingest_raw_stream(store: Store, raw_stream: DataFrame, checkpoint: str, stre
         bronze_parts = store.stage("bronze", rows)
         fresh = S.insert_unseen(store.read("silver"), S.clean_events(store.read_parts("bronze", bronze_parts)))
         silver_parts = store.stage("silver", fresh)
+        W.check_staged(store, {"silver": silver_parts})
+        # A later batch load must not read these rows again: an erased play would come back.
+        bronze_parts = [replace(p, note=W.LOADED) for p in bronze_parts]
         store.commit(
             {"bronze": Change(bronze_parts, "append"), "silver": Change(silver_parts, "append"), **_epoch_note(stream, epoch, silver_parts)}
         )
@@ -209,9 +213,7 @@ def streaming_weekly_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
     W.land_playback(store, sources.playback_events)
     W.append_deliveries(store, sources.raw_deliveries)
     W.load_silver(store)
-    for i, part in enumerate(store.parts("silver")):
-        if part.path is not None:
-            publish_feed(store, "silver", store.read_parts("silver", [part]), i)
+    publish_feed(store, "silver", store.read("silver"), 0)
     changes = _stream(spark, SILVER, feed_dir(store, "silver"), files_per_batch=1)
     _drain(weekly_minutes_stream(store, changes, f"{store.root}/_checkpoints/weekly"))
     return store.read("weekly_minutes")

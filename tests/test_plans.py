@@ -39,3 +39,9 @@ def test_the_period_report_scans_only_january(spark, small_dir):
     filters = re.findall(r"PartitionFilters: \[([^\]]*)\]", text)
     fact_filters = [f for f in filters if "month_key" in f]
     assert fact_filters and all(re.search(r"month_key#\d+ = 202401", f) for f in fact_filters)
+
+
+def test_silver_is_read_by_month(spark, small_dir):
+    store = q.warehouse(spark, small_dir)
+    assert {f.split("month_key=")[1][:6] for f in store.read("silver", [202401]).inputFiles()} == {"202401"}
+    assert len({f.split("month_key=")[1][:6] for f in store.read("silver").inputFiles()}) >= 4

@@ -9,17 +9,8 @@ from oracle import diff, duck_with_warehouse
 
 REPORTS = [
     "listening_by_tier",
-    "paying_users",
-    "weekly_trend",
-    "churn_risk",
-    "inactive_paying_users",
     "period_minutes_by_tier",
-    "obt_playback",
-    "obt_preview",
     "user_tier_split",
-    "obt_minutes_by_country_tier",
-    "obt_device_mix",
-    "churn_then_inactive",
     "late_events_by_day",
     "event_arrival_audit",
     "dim_content_load",

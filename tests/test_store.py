@@ -58,11 +58,11 @@ def test_a_fork_shares_files_but_not_commits(spark):
 def test_a_staged_table_with_a_repeated_key_is_not_published(spark):
     import pytest
 
-    from cadenza.plans.warehouse import LoadRejected, _validate
+    from cadenza.plans.warehouse import LoadRejected, check_staged
 
     store = Store(spark, tempfile.mkdtemp(prefix="store-"))
     dims = spark.createDataFrame([(1, 10, "phone", None), (1, 11, "tv", "v1")], "device_sk int, device_id long, device_type string, os_version string")
     parts = store.stage("dim_device", dims)
     with pytest.raises(LoadRejected, match="dim_device.pk=2"):
-        _validate(store, {"dim_device": parts})
+        check_staged(store, {"dim_device": parts})
     assert store.read("dim_device").count() == 0

@@ -109,8 +109,7 @@ def test_applied_plan_changes_match_the_reference_apart_from_new_ids(spark, smal
 def test_approximate_listeners_are_within_five_percent(spark, small_dir, con):
     approx = {(r["plan_code"], r["year"], r["month"]): (r["listeners_approx"], r["plays"]) for r in q.approx_listeners_by_tier(spark, small_dir).collect()}
     exact = con.execute(
-        sql._WITH_STAR
-        + """SELECT du.plan_code, dt.year, dt.month, count(DISTINCT du.user_id), sum(f.play_count)
+        """SELECT du.plan_code, dt.year, dt.month, count(DISTINCT du.user_id), sum(f.play_count)
              FROM fact f JOIN dim_user du ON du.user_sk = f.user_sk JOIN dim_date dt ON dt.date_key = f.date_key GROUP BY 1, 2, 3"""
     ).fetchall()
     assert len(exact) == len(approx)
@@ -122,7 +121,7 @@ def test_approximate_listeners_are_within_five_percent(spark, small_dir, con):
 def test_play_length_quantiles_are_order_statistics_within_tolerance(spark, small_dir, con):
     got = {r["plan_code"]: r for r in q.approx_play_length_quantiles(spark, small_dir).collect()}
     values = con.execute(
-        sql._WITH_STAR + "SELECT du.plan_code, list(f.minutes_played ORDER BY f.minutes_played) FROM fact f JOIN dim_user du ON du.user_sk = f.user_sk GROUP BY 1"
+        "SELECT du.plan_code, list(f.minutes_played ORDER BY f.minutes_played) FROM fact f JOIN dim_user du ON du.user_sk = f.user_sk GROUP BY 1"
     ).fetchall()
     for code, sorted_values in values:
         n = len(sorted_values)
@@ -139,7 +138,7 @@ def test_play_length_quantiles_are_order_statistics_within_tolerance(spark, smal
 def test_top_content_counts_are_exact_and_complete(spark, small_dir, con):
     got = q.approx_top_content(spark, small_dir).collect()
     exact = con.execute(
-        sql._WITH_STAR + "SELECT dc.content_id, count(*) AS n FROM fact f JOIN dim_content dc ON dc.content_sk = f.content_sk GROUP BY 1 ORDER BY n DESC, 1"
+        "SELECT dc.content_id, count(*) AS n FROM fact f JOIN dim_content dc ON dc.content_sk = f.content_sk GROUP BY 1 ORDER BY n DESC, 1"
     ).fetchall()
     counts = dict(exact)
     assert len(got) == min(20, len(exact))

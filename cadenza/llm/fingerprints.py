@@ -19,6 +19,10 @@ from cadenza.llm.textops import flat, grams, mix, slices
 PIECE, INNER = 16, 6
 
 
+#: Anchors with a smaller hash always count, one in 32. So long texts have more anchors, and a changed passage touches some.
+ALWAYS = 1 << 27
+
+
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions and 32-bit hashes of all closed syncmers in a byte string."""
     count = len(data) - PIECE + 1
@@ -36,7 +40,7 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprints(texts: pa.Array, size: int) -> list[list[tuple[int, int]]]:
-    """For each text its ``size`` smallest anchor hashes, each with the place where it first stands, by hash.
+    """For each text its ``size`` smallest anchor hashes and all below ``ALWAYS``, with the place where each first stands, by hash.
 
     A text too short for an anchor has one for its whole; an empty text has none.
     """
@@ -51,7 +55,8 @@ def fingerprints(texts: pa.Array, size: int) -> list[list[tuple[int, int]]]:
         for a, b, start, end in zip(of[:-1].tolist(), ends.tolist(), cuts[:-1].tolist(), cuts[1:].tolist()):
             if b > a:
                 own, where = np.unique(hashes[a:b], return_index=True)
-                found.append(list(zip(own[:size].tolist(), (places[a:b][where[:size]] - start).tolist())))
+                n = max(size, int(np.searchsorted(own, np.uint64(ALWAYS))))
+                found.append(list(zip(own[:n].tolist(), (places[a:b][where[:n]] - start).tolist())))
             elif end > start:
                 whole = np.zeros(1, np.uint64)
                 for word in part[start:end].astype(np.uint64):
@@ -67,7 +72,8 @@ def likeness(a: list[tuple[int, int]], b: list[tuple[int, int]], size: int) -> f
     if a == b:
         return 1.0
     first, second = dict(a), dict(b)
-    union = sorted(first.keys() | second.keys())[:size]
+    union = sorted(first.keys() | second.keys())
+    union = union[: max(size, bisect_left(union, ALWAYS))]
     places = sorted((first[h], second[h]) for h in union if h in first and h in second)
     rising: list[int] = []
     for _, place in places:
@@ -85,13 +91,16 @@ def _with_next(documents: DataFrame) -> DataFrame:
     """Documents in ranges of doc_id, one after another, each range followed by the first row of the next (``guard``)."""
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     marks = documents.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5], 10000)).first()[0] or []
-    part = F.coalesce(F.size(F.filter(F.array(*[F.lit(m) for m in sorted(set(marks))]), lambda m: m < F.col("doc_id"))), F.lit(0)) if marks else F.lit(0)
+    # One literal, however many ranges there are.
+    bounds = F.split(F.lit(",".join(str(m) for m in sorted(set(marks)))), ",").cast("array<long>")
+    part = F.coalesce(F.size(F.filter(bounds, lambda m: m < F.col("doc_id"))), F.lit(0)) if marks else F.lit(0)
     placed = documents.withColumn("part", part)
     firsts = sorted((r["part"], r["low"]) for r in placed.groupBy("part").agg(F.min("doc_id").alias("low")).collect())
-    copies = F.array(F.struct(F.col("part"), F.lit(0).alias("guard")))
-    for i, (own, low) in enumerate(firsts):
-        more = F.array(F.struct(F.col("part"), F.lit(0).alias("guard")), F.struct(F.lit(firsts[i - 1][0]).alias("part"), F.lit(1).alias("guard")))
-        copies = F.when((F.col("part") == own) & F.col("doc_id").eqNullSafe(F.lit(low)), more).otherwise(copies)
+    before = [(own, low, firsts[i - 1][0]) for i, (own, low) in enumerate(firsts)]
+    before = F.broadcast(documents.sparkSession.createDataFrame(before, "own int, low long, before int"))
+    placed = placed.join(before, (F.col("part") == F.col("own")) & F.col("doc_id").eqNullSafe(F.col("low")), "left")
+    copy = lambda part, guard: F.struct(F.col(part).alias("part"), F.lit(guard).alias("guard"))
+    copies = F.when(F.col("before").isNull(), F.array(copy("part", 0))).otherwise(F.array(copy("part", 0), copy("before", 1)))
     return placed.withColumn("copy", F.explode(copies)).select(F.col("copy.part").alias("part"), F.col("copy.guard").alias("guard"), "doc_id", "text").repartitionById(parts, F.col("part")).sortWithinPartitions("part", "guard", "doc_id", "text")
 
 
@@ -100,8 +109,8 @@ def edited_likeness(documents: DataFrame, size: int = 64) -> DataFrame:
 
     Returns ``doc_id, n_chars, edited, fingerprint, edited_fingerprint, near_edited, near_next``. The edit replaces
     the last quarter of the code points by as many from the start of the next document in order of doc_id; the first
-    follows the last. A null text is empty. Rows of one doc_id follow each other by text. ``size`` anchors make a
-    fingerprint; a likeness is then off by about 0.06 (one standard error).
+    follows the last. A null text is empty. Rows of one doc_id follow each other by text. At least ``size`` anchors
+    make a fingerprint; a likeness is then off by about 0.06 (one standard error), less for long texts.
     """
     documents = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     names = ["doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]

@@ -54,8 +54,10 @@ def labelled_strings(documents: DataFrame, sample: int = 5000) -> DataFrame:
     return plain.union(documents.sparkSession.range(2000).select(F.explode(kinds), F.lit(True)))
 
 
-def _codes(value: Column, at: Column) -> Column:
-    return (F.ascii(F.substring(value, at, F.lit(1))) - FIRST) * CODES + F.ascii(F.substring(value, at + 1, F.lit(1))) - FIRST
+def _pairs(value: Column) -> Column:
+    """A number for each character of a token with the one after it."""
+    codes = F.transform(F.filter(F.split(value, ""), lambda c: c != ""), lambda c: F.ascii(c) - FIRST)
+    return F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1), lambda a, b: a * CODES + b)
 
 
 def fit_ratios(strings: DataFrame) -> list[float]:
@@ -64,7 +66,7 @@ def fit_ratios(strings: DataFrame) -> list[float]:
     ``strings``: ``(value, random)``. A pair that was seen rarely counts by how common its second
     character is; with no strings at all every ratio is 0.
     """
-    pairs = strings.where(F.length("value") > 1).select("random", F.explode(F.transform(F.sequence(F.lit(1), F.length("value") - 1), lambda i: _codes(F.col("value"), i))).alias("pair"))
+    pairs = strings.where(F.length("value") > 1).select("random", F.explode(_pairs(F.col("value"))).alias("pair"))
     seen = {(r["random"], r["pair"]): r["n"] for r in pairs.groupBy("random", "pair").agg(F.count("*").alias("n")).collect()}
     logs = {}
     for kind in (False, True):
@@ -89,7 +91,7 @@ def find_secrets(documents: DataFrame, ratios: list[float], least: float = 12.0)
 
     def random(span: Column) -> Column:
         value = span["value"]
-        ratio = F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0), lambda sum_, i: sum_ + F.get(model, _codes(value, i)))
+        ratio = F.aggregate(_pairs(value), F.lit(0.0), lambda sum_, pair: sum_ + F.get(model, pair))
         clear = ~F.exists("_known", lambda other: (other["start"] < span["end"]) & (other["end"] > span["start"]))
         return value.rlike("[0-9]") & value.rlike("[A-Za-z]") & clear & (ratio >= least)
 

@@ -8,15 +8,16 @@ from collections import Counter
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cadenza.llm.boosted_trees import BoostedTrees
-from cadenza.llm.fingerprints import edited_likeness
+from cadenza.llm.fingerprints import edited_likeness, fingerprints, likeness
 from cadenza.llm.licenses import find_licenses
 from cadenza.llm.packing import packed_sequences, plan_slots
 from cadenza.llm.quality_rules import document_statistics
 from cadenza.llm.repeats import repeated_bytes
-from cadenza.llm.secrets import find_secrets, fit_ratios, labelled_strings, mask_secrets
+from cadenza.llm.secrets import CODES, find_secrets, fit_ratios, labelled_strings, mask_secrets
 from cadenza.llm.shingle_join import alike_pairs, similar_documents
 from cadenza.llm.suffix_array import common_prefixes, suffix_array
 
@@ -101,6 +102,30 @@ def test_fingerprints_follow_the_edit_and_the_next_document(documents, nothing,
     assert edited_likeness(nothing).count() == 0
 
 
+def test_a_changed_passage_shows_in_a_long_text(spark):
+    draw = random.Random(6)
+    words = lambda n: " ".join("".join(draw.choice("abcdefghij") for _ in range(6)) for _ in range(n))
+    head, tail = words(15_000), words(4_700)
+    own, other = (fingerprints(pa.array([f"{head} {words(300)} {tail}"]), 64)[0] for _ in range(2))
+    assert len(own) > 500 and 0.95 < likeness(own, other, 64) < 1
+
+
+def test_next_documents_with_many_more_partitions_than_rows(spark, documents):
+    wanted = sorted(map(tuple, edited_likeness(documents).collect()))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2000")
+    try:
+        assert sorted(map(tuple, edited_likeness(documents).collect())) == wanted
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_a_very_long_token_takes_seconds(spark):
+    # A made-up token of a million characters, as an embedded image has.
+    made = spark.createDataFrame([(1, "xz7" * 333_333)], "doc_id long, text string")
+    assert [len(r["secrets"]) for r in find_secrets(made, [0.0] * CODES * CODES).collect()] == [0]
+
+
 def test_packed_pieces_give_back_every_token(documents, nothing, rows):
     from tokenizers import Tokenizer
 

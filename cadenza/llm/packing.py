@@ -10,6 +10,7 @@ import os
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from threading import Timer
 from zlib import crc32
 
 import numpy as np
@@ -24,7 +25,8 @@ from cadenza.llm.graph import saved
 class Encoder:
     """Token ids of texts as little-endian bytes. Words between white space are tokenized once and then remembered.
 
-    For tokenizers that split at white space and drop it, a text's ids are those of its words in a row.
+    For tokenizers that split at white space and drop it, a text's ids are those of its words in a row. The process may
+    live on for other work, so the words are forgotten some seconds after the last text.
     """
 
     def __init__(self, path: str, remembered: int = 300_000) -> None:
@@ -32,8 +34,10 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.remembered, self.ids, self.older = Tokenizer.from_file(path), remembered, {}, {}
+        self.timer = Timer(0, self.forget)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
+        self.timer.cancel()
         words = [text.split() for text in texts]
         if len(self.ids) > self.remembered:
             self.ids, self.older = {}, self.ids
@@ -45,6 +49,16 @@ class Encoder:
             ids[word] = np.array(found.ids, "<u4").tobytes()
         return [b"".join([ids[word] for word in own]) for own in words]
 
+    def rest(self, seconds: float = 5.0) -> None:
+        """Forget the words unless a text comes within ``seconds``. A running ``encode`` keeps what it uses."""
+        self.timer.cancel()
+        self.timer = Timer(seconds, self.forget)
+        self.timer.daemon = True
+        self.timer.start()
+
+    def forget(self) -> None:
+        self.ids, self.older = {}, {}
+
 
 @lru_cache(1)
 def encoder(path: str) -> Encoder:
@@ -68,6 +82,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
                         rows.append((doc_id, piece, start // 4, len(own) // 4, crc32(own)))
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], ["doc_id", "piece", "start", "length", "ids_crc32"])
+        own_encoder.rest()
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, "doc_id long, piece int, start long, length long, ids_crc32 long")
 

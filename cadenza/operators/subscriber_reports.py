@@ -45,8 +45,8 @@ def user_plan_statement(fact: DataFrame, dim_user: DataFrame, users: Iterable[in
     )
 
 
-def tier_revenue_monthly(fact: DataFrame, dim_user: DataFrame, start=YEAR_START, end=YEAR_END) -> DataFrame:
-    """Revenue and listening per tier and UTC month of ``[start, end)``.
+def monthly_charges(dim_user: DataFrame, start=YEAR_START, end=YEAR_END) -> DataFrame:
+    """``(user_id, plan_code, month_key, charge)``: what each plan version adds to the UTC months of ``[start, end)``.
 
     A version adds its price for the part of the month that it is valid, an open one to the month's end; so a user on one
     version all month adds exactly its price.
@@ -58,10 +58,14 @@ def tier_revenue_monthly(fact: DataFrame, dim_user: DataFrame, start=YEAR_START,
     months = F.array(*[F.struct(F.lit(k).alias("month_key"), F.lit(micros(a)).alias("first"), F.lit(micros(b)).alias("last")) for k, a, b in zip(keys, firsts, lasts)])
     cut = dim_user.select("user_id", "plan_code", "monthly_price", F.unix_micros("valid_from").alias("_from"), F.unix_micros("valid_to").alias("_to"), F.explode(months).alias("m"))
     held = F.least("_to", "m.last") - F.greatest("_from", "m.first")
-    revenue = cut.filter(held > 0).groupBy("plan_code", "m.month_key").agg(
-        F.count_distinct("user_id").alias("subscribers"),
-        F.sum(F.col("monthly_price").cast("double") * (held / (F.col("m.last") - F.col("m.first")))).alias("revenue"),
-    )
+    charge = F.col("monthly_price").cast("double") * (held / (F.col("m.last") - F.col("m.first")))
+    return cut.filter(held > 0).select("user_id", "plan_code", "m.month_key", charge.alias("charge"))
+
+
+def tier_revenue_monthly(fact: DataFrame, dim_user: DataFrame, start=YEAR_START, end=YEAR_END) -> DataFrame:
+    """Revenue and listening per tier and UTC month of ``[start, end)``; see ``monthly_charges``."""
+    keys = month_keys_between(start, end)
+    revenue = monthly_charges(dim_user, start, end).groupBy("plan_code", "month_key").agg(F.count_distinct("user_id").alias("subscribers"), F.sum("charge").alias("revenue"))
     played = fact.filter(F.col("month_key").isin(keys)).groupBy("user_sk", "month_key").agg(F.sum("minutes_played").alias("minutes"))
     played = played.join(dim_user.select("user_sk", "plan_code"), "user_sk").groupBy("plan_code", "month_key").agg(F.sum("minutes").alias("minutes"))
     minutes = _minutes(F.col("minutes"))
@@ -76,6 +80,42 @@ def tier_revenue_monthly(fact: DataFrame, dim_user: DataFrame, start=YEAR_START,
     )
 
 
+def artist_payouts(fact: DataFrame, dim_user: DataFrame, dim_content: DataFrame, media: DataFrame, artists: DataFrame, start=YEAR_START, end=YEAR_END) -> DataFrame:
+    """Each month's subscription revenue, shared among artists by what each subscriber played.
+
+    What a user pays in a month goes to the artists they played in it, in proportion to minutes. A row without an artist,
+    there in every month, takes plays of titles without one and what users without any minutes paid. Plays are summed per
+    version and title first; hot titles and versions are then split over tasks.
+    """
+    keys = month_keys_between(start, end)
+    played = fact.filter(F.col("month_key").isin(keys)).groupBy("month_key", "user_sk", "content_sk").agg(F.sum("minutes_played").alias("minutes"))
+    titles = dim_content.select("content_sk", "content_id").join(media.select("content_id", "artist_id"), "content_id").select("content_sk", "artist_id")
+    by_version = spread_join(played, titles, "content_sk", salt_from="user_sk").groupBy("month_key", "user_sk", "artist_id").agg(F.sum("minutes").alias("minutes"))
+
+    versions = dim_user.select("user_sk", "user_id")
+    totals = played.groupBy("month_key", "user_sk").agg(F.sum("minutes").alias("minutes")).join(versions, "user_sk")
+    paid = monthly_charges(dim_user, start, end).groupBy("month_key", "user_id").agg(F.sum("charge").alias("charge"))
+    users = totals.groupBy("month_key", "user_id").agg(F.sum("minutes").alias("total")).join(paid, ["month_key", "user_id"], "full")
+    # One key for version and month, by which the plays of a hot account can be split.
+    version_month = (F.col("user_sk").cast("long") * 1_000_000 + F.col("month_key")).alias("version_month")
+    rates = totals.select("month_key", "user_id", version_month).join(users, ["month_key", "user_id"]).select(
+        "version_month", "user_id", F.when(F.col("total") > 0, F.coalesce("charge", F.lit(0.0)) / F.col("total").cast("double")).otherwise(0.0).alias("rate")
+    )
+    shares = spread_join(by_version.select("month_key", "artist_id", "minutes", version_month), rates, "version_month", salt_from="artist_id")
+    shares = shares.groupBy("month_key", "artist_id", "user_id").agg(F.sum("minutes").alias("minutes"), F.sum(F.col("minutes").cast("double") * F.col("rate")).alias("payout"))
+    shares = shares.groupBy("month_key", "artist_id").agg(F.count("*").alias("listeners"), F.sum("minutes").alias("minutes"), F.sum("payout").alias("payout"))
+
+    unplayed = users.filter(F.coalesce(F.col("total") <= 0, F.lit(True))).groupBy("month_key").agg(F.sum("charge").alias("payout"))
+    every_month = fact.sparkSession.createDataFrame([(k,) for k in keys], "month_key int").join(unplayed, "month_key", "left")
+    rest = every_month.select("month_key", F.lit(None).cast("long").alias("artist_id"), F.lit(0).cast("long").alias("listeners"), _minutes(F.lit(None)).alias("minutes"), "payout")
+    rows = shares.unionByName(rest).groupBy("month_key", "artist_id").agg(F.sum("listeners").alias("listeners"), F.sum("minutes").alias("minutes"), F.sum("payout").alias("payout"))
+    return rows.join(artists.select("artist_id", "artist_name"), "artist_id", "left").select(
+        F.floor(F.col("month_key") / 100).cast("int").alias("year"),
+        (F.col("month_key") % 100).cast("int").alias("month"),
+        "artist_id", "artist_name", "listeners", _minutes(F.col("minutes")).alias("minutes"), F.coalesce("payout", F.lit(0.0)).alias("payout"),
+    )
+
+
 def plan_switch_impact(fact: DataFrame, dim_user: DataFrame, days: int = 28, start=YEAR_START, end=YEAR_END) -> DataFrame:
     """Listening in the ``days`` before and after users moved from one plan code to another.
 

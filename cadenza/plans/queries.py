@@ -25,6 +25,7 @@ from cadenza.operators import history as H
 from cadenza.operators import propensity as P
 from cadenza.operators import quality as Q
 from cadenza.operators import silver as S
+from cadenza.operators import simultaneous, survival
 from cadenza.operators import subscriber_reports as R
 from cadenza.plans import closing
 from cadenza.plans import warehouse as W
@@ -234,6 +235,24 @@ def plan_switch_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.plan_switch_impact(s["fact"], s["dim_user"])
 
 
+def artist_payouts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's revenue shared among artists by what every subscriber played."""
+    s, sources = _star(spark, source_dir), Sources(spark, source_dir)
+    return R.artist_payouts(s["fact"], s["dim_user"], s["dim_content"], sources.media, sources.artists)
+
+
+def simultaneous_listening(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts that play several things at once, and how much listening time is counted twice."""
+    s = _star(spark, source_dir)
+    return simultaneous.simultaneous_listening(s["fact"], s["silver"], s["dim_user"])
+
+
+def paid_plan_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long users keep paying, by the plan they began on."""
+    sources = Sources(spark, source_dir)
+    return survival.paid_plan_survival(sources.subscriptions, sources.plans, sources.accounts)
+
+
 def churn_signal_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often falling or absent listening came before a cancellation."""
     s, sources = _star(spark, source_dir), Sources(spark, source_dir)
@@ -273,6 +292,13 @@ def late_switch_correction(spark: SparkSession, source_dir: str) -> DataFrame:
     return closing.correct_switches(store, sources, sources.plan_switches)
 
 
+def absorb_play_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows that change once corrected copies of loaded plays are taken in."""
+    store = _incremental_start(spark, source_dir, "corrections")
+    W.rebuild_star(store, Sources(spark, source_dir))
+    return closing.absorb_corrections(store)
+
+
 def monthly_close(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each month's published minutes per tier, and how later arrivals restated earlier months."""
     store = fresh_store(spark, "monthly-close")
@@ -487,6 +513,13 @@ def bronze_landing_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return U.bronze_landing_audit(store.read("bronze"))
 
 
+def delivery_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivered file: how many rows reached the fact, and why the others did not."""
+    tables = ("bronze", "silver", "dim_user", "dim_content", "dim_date", "fact")
+    store = warehouse(spark, source_dir)
+    return U.delivery_reconciliation(*[store.read(t) for t in tables])
+
+
 def late_events_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
     return U.late_events_by_day(_star(spark, source_dir)["silver"])
 

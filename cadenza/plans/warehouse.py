@@ -211,7 +211,8 @@ def rebuild_star(
     return store.commit({t: Change(p, "replace") for t, p in staged.items()})
 
 
-def _recompute(store: Store, silver: DataFrame) -> DataFrame:
+def recompute(store: Store, silver: DataFrame) -> DataFrame:
+    """The fact rows of silver events under the published dimensions."""
     dims = {t: store.read(t) for t in ("dim_user", "dim_content", "dim_device", "dim_date")}
     return G.with_month_key(G.build_fact(silver, dims["dim_user"], dims["dim_content"], dims["dim_device"], dims["dim_date"], disjoint_versions=True))
 
@@ -240,7 +241,7 @@ def _replace_rows(
         staged = [Part("fact", p.path, p.month_key) for p in pending if p.path is not None]
     else:
         surviving = store.read("fact", months).filter(~inside)
-        recomputed = _recompute(store, store.read("silver", months).filter(inside))
+        recomputed = recompute(store, store.read("silver", months).filter(inside))
         staged = store.stage("fact", surviving.unionByName(recomputed).select(*names(FACT_WITH_MONTH)))
         check_staged(store, {"fact": staged})
         note = f"{tag}{store.version}"
@@ -293,7 +294,7 @@ def append_facts(store: Store) -> int:
     """
     fact = store.read("fact")
     unseen = store.read("silver").join(fact.select(*Q.GRAIN), Q.GRAIN, "left_anti")
-    parts = store.stage("fact", G.new_grains(fact, _recompute(store, unseen)))
+    parts = store.stage("fact", G.new_grains(fact, recompute(store, unseen)))
     check_staged(store, {"fact": parts})
     return store.commit({"fact": Change(parts, "append")})
 

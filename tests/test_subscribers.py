@@ -1,17 +1,21 @@
 """Whole reports and jobs over a few hand-made plays, with every expected row written out."""
 
 import datetime as dt
+import random
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 
 from cadenza.operators import churn_checks as C
 from cadenza.operators import gold as G
+from cadenza.operators import simultaneous, survival
 from cadenza.operators import subscriber_reports as R
 from cadenza.plans import closing
 from cadenza.plans import queries as q
+from cadenza.plans import warehouse as W
 from cadenza.sources.readers import Sources
-from cadenza.sources.schemas import FACT_WITH_MONTH, HISTORY, SOURCES
+from cadenza.sources.schemas import DIM_USER, FACT_WITH_MONTH, HISTORY, SILVER, SOURCES
 from oracle import rows_of_spark
 
 SESSION = "00000000-0000-0000-0000-00000000000a"
@@ -179,3 +183,94 @@ def test_a_users_own_outcome_does_not_change_their_score(spark, small_dir):
     quiet = fact.where(f"started_at < timestamp'{newest - dt.timedelta(days=21)}' or started_at = timestamp'{newest}'").join(own, "user_sk", "left_semi").unionByName(fact.join(own, "user_sk", "left_anti"))
     again = {r["user_id"]: r["score"] for r in C.held_out_scores(quiet, users).collect()}
     assert again[judged] == scores[judged] and all(0 <= s <= 1 for s in scores.values())
+
+
+def test_revenue_follows_what_each_user_played(spark, folder):
+    found = {(r["month"], r["artist_id"]): (r["artist_name"], r["listeners"], str(r["minutes"]), round(r["payout"], 6)) for r in q.artist_payouts(spark, folder).collect()}
+    assert found[1, 7] == ("Ann", 3, "87.00", 19.98) and found[1, None] == (None, 0, "0.00", 0.0)
+    assert found[2, 7] == ("Ann", 1, "6.01", 15.99) and found[2, None] == (None, 0, "0.00", 9.99)  # user 3 paid and played nothing
+    assert found[4, 7] == ("Ann", 1, "1.00", 0.0) and len(found) == 7
+
+
+def test_payouts_add_up_to_each_months_revenue(spark, small_dir):
+    charged, paid = Counter(), Counter()
+    for r in q.tier_revenue_monthly(spark, small_dir).collect():
+        charged[r["month"]] += r["revenue"]
+    rows = q.artist_payouts(spark, small_dir).collect()
+    for r in rows:
+        paid[r["month"]] += r["payout"]
+    assert len({(r["month"], r["artist_id"]) for r in rows}) == len(rows)
+    assert {m: pytest.approx(v) for m, v in charged.items()} == paid and len(paid) == 4
+
+
+def test_overlaps_match_a_count_of_every_instant(spark):
+    # Two users, the first on one plan code at two prices; lengths from nothing to five hours, many of them touching.
+    dice = random.Random(5)
+    plays = [(i, dice.choice([1, 1, 2, 3]), dice.randrange(0, 240) * 10, dice.choice([0, 10, 10, 20, 300])) for i in range(160)] + [(900, 4, 0, 60), (901, 4, 60, 60)]
+    users = [(1, 1, None, "a", Decimal(1), at(2023, 1, 1), at(2023, 6, 1), False), (2, 1, None, "a", Decimal(2), at(2023, 6, 1), at(2023, 7, 1), False),
+             (3, 2, None, "b", Decimal(1), at(2023, 1, 1), None, True), (4, 3, None, "b", Decimal(1), at(2023, 1, 1), None, True)]
+    start = lambda minute: at(2024, 1, 31, 12) + dt.timedelta(minutes=minute)
+    fact = [(i, start(m), sk, 1, None, 0, Decimal(0), 1, 1, 202401) for i, sk, m, _ in plays]
+    silver = [(i, 0, 0, None, None, start(m), n * 60_000, True, None, False, start(m), start(m)) for i, _, m, n in plays]
+    frames = (spark.createDataFrame(rows, schema) for rows, schema in ((fact, FACT_WITH_MONTH), (silver, SILVER), (users, DIM_USER)))
+    wanted = []
+    for user, plan, keys in ((1, "a", (1, 2)), (2, "b", (3,))):
+        own = [(m, n) for _, sk, m, n in plays if sk in keys]
+        running = Counter(minute for m, n in own for minute in range(m, m + n))
+        wanted.append((user, plan, len(own), float(sum(n for _, n in own)), float(len(running)), max(running.values())))
+    assert sorted(tuple(r) for r in simultaneous.simultaneous_listening(*frames).collect()) == wanted
+
+
+def test_paid_spells_join_what_touches_and_keep_what_goes_on(spark):
+    day = lambda n: at(2024, 1, 1) + dt.timedelta(days=n)
+    rows = [
+        (1, 1, 2, day(0), day(10), "expired"), (2, 1, 4, day(10), day(20), "expired"), (3, 1, 2, day(21), day(26), "expired"),  # a gap of a day
+        (5, 2, 2, day(0), day(30), "expired"), (4, 2, 4, day(0), day(5), "expired"), (6, 2, 2, day(7), day(20), "expired"),  # one inside another
+        (7, 3, 2, day(0), None, "active"), (8, 4, 2, day(0), day(200), "active"), (9, 5, 1, day(0), day(9), "expired"), (10, 6, 2, day(5), day(5), "expired"), (11, 99, 2, day(0), day(5), "expired"),
+        (12, 6, 2, day(121), None, "active"), (13, 7, 2, day(101), day(121), "expired"),  # from and to the end of observation
+    ]
+    plans = spark.createDataFrame(TABLES["plans"], SOURCES["plans"])
+    accounts = spark.createDataFrame([(u, None, at(2023, 1, 1)) for u in range(1, 8)], SOURCES["accounts"])
+    subscriptions = spark.createDataFrame(rows, SOURCES["subscriptions"])
+    assert _rows(survival.paid_spells(subscriptions, plans, accounts)) == sorted([
+        ("1", "premium", "20", "True"), ("1", "premium", "5", "True"), ("2", "family", "30", "True"), ("3", "premium", "121", "False"), ("4", "premium", "121", "False"), ("7", "premium", "20", "True"),
+    ])
+    found = {(r["plan_code"], r["days"]): (r["at_risk"], r["ended"], round(r["survival"], 9)) for r in survival.paid_plan_survival(subscriptions, plans, accounts).collect()}
+    assert found == {("premium", 5): (5, 1, 0.8), ("premium", 20): (4, 2, 0.4), ("family", 30): (1, 1, 0.0)}
+
+
+def test_corrections_move_plays_once(spark, folder):
+    store, sources = q.fresh_store(spark, "corrections"), Sources(spark, folder)
+    W.land_playback(store, sources.playback_events)
+    W.load_silver(store)
+    # Play 2 again, with another length; play 3 twice, the later copy in January and first.
+    again = [_delivery(1, "003", "2024-01-31 10:00:00Z", "120000", at(2024, 3, 9)), _delivery(2, "3", "2024-02-01 00:00:00Z", "1", at(2024, 3, 8)), _delivery(3, "2", "2024-01-31 23:59:59Z", "900000", at(2024, 3, 5))]
+    W.append_deliveries(store, spark.createDataFrame(again, SOURCES["raw_deliveries"]))
+    W.load_silver(store)
+    W.rebuild_star(store, sources)
+    assert _rows(closing.absorb_corrections(store)) == [
+        ("2", "2024-01-31 23:59:59", "2024-01-31 23:59:59", "premium", "premium", "5.00", "15.00"),
+        ("3", "2024-02-01 00:00:00", "2024-01-31 10:00:00", "family", "premium", "1.01", "2.00"),
+    ]
+    assert store.read("fact").count() == store.read("silver").count() == 8
+    fact = _rows(store.read("fact"))
+    assert closing.absorb_corrections(store).isEmpty()
+    W.rebuild_star(store, sources)
+    assert _rows(store.read("fact")) == fact
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_every_landed_row_has_one_fate(spark, request, tables):
+    source_dir = request.getfixturevalue(tables)
+    store, fates = q.warehouse(spark, source_dir), Counter()
+    rows = q.delivery_reconciliation(spark, source_dir).collect()
+    for r in rows:
+        fates[r["fate"]] += r["rows"]
+    assert len({r[:3] for r in rows}) == len(rows) and sum(fates.values()) == store.read("bronze").count()
+    assert fates["in_fact"] == store.read("fact").count() and fates["not_loaded"] == 0
+    assert fates["no_plan_version"] + fates["unknown_content"] + fates["outside_calendar"] == q.missing_events(spark, source_dir).count()
+
+
+def test_fates_by_file(spark, folder):
+    found = {(r["source_file"], r["fate"]): r["rows"] for r in q.delivery_reconciliation(spark, folder).collect()}
+    assert found["plays_20240131.jsonl", "superseded"] == 1 and found["batch", "in_fact"] == 2 and ("batch", "superseded") not in found

@@ -25,6 +25,9 @@ UUID_PATTERN = r"\A[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[
 # A trailing zone designator: Z, +hh, +hhmm or +hh:mm.
 ZONE_SUFFIX_PATTERN = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 
+# A date without a time; its last part could pass for a zone designator.
+DATE_PATTERN = r"\A\s*[0-9]{4}(-[0-9]{1,2}){0,2}\s*\z"
+
 
 def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
@@ -43,13 +46,13 @@ def present_text(col: str | Column) -> Column:
 
 
 def parse_instant(col: str | Column) -> Column:
-    """Instant denoted by timestamp text; offsets are honoured, zone-less text is UTC.
+    """Instant denoted by timestamp text; offsets are honoured, zone-less text is UTC, a date alone its midnight.
 
     Uncastable text becomes NULL (callers decide whether that is an error).
     """
     c = _c(col)
     zoned = F.when(c.rlike(ZONE_SUFFIX_PATTERN), c).otherwise(F.concat(c, F.lit("Z")))
-    return zoned.try_cast("timestamp")
+    return F.when(c.rlike(DATE_PATTERN), utc_midnight(c.try_cast("date"))).otherwise(zoned.try_cast("timestamp"))
 
 
 def utc_date(col: str | Column) -> Column:

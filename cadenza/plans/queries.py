@@ -17,6 +17,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.functions.columns import to_instant, week_start_utc
 from cadenza.operators import analytics as A
 from cadenza.operators import audits as U
 from cadenza.operators import bronze as B
@@ -175,19 +176,21 @@ def churn_then_inactive(spark: SparkSession, source_dir: str) -> DataFrame:
 def churn_propensity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paying users scored by their likelihood to become churn risks (see ``operators.propensity``).
 
-    The model learns from weeks before a cutoff four weeks ahead of the newest
-    play and the four weeks after it; users are then scored on all weeks.
+    Only full weeks count: those before the Monday on or before the newest play. The model learns from all but the last
+    four of them what users did in those four; users are then scored on all. Who played in no full week has no score, and
+    nobody has one where plays don't reach back beyond the last four.
     """
     s = _star(spark, source_dir)
-    trend = A.weekly_trend(s["fact"], s["dim_user"])
-    newest = s["fact"].agg(F.max("started_at").alias("m")).collect()[0]["m"]
-    if newest is None:
-        return A.paying_users(s["dim_user"]).withColumn("churn_score", F.lit(None).cast("double"))
-    newest = newest.replace(tzinfo=dt.timezone.utc) if newest.tzinfo is None else newest
-    anchor = newest + dt.timedelta(microseconds=1)
-    cutoff = anchor - dt.timedelta(weeks=4)
-    scores, _ = P.churn_propensity(trend, A.paying_users(s["dim_user"]), cutoff, anchor)
-    return scores
+    trend, payers = A.weekly_trend(s["fact"], s["dim_user"]), A.paying_users(s["dim_user"])
+    end = s["fact"].agg(week_start_utc(F.max("started_at")).alias("end")).first()["end"]
+    unscored = payers.withColumn("churn_score", F.lit(None).cast("double"))
+    if end is None:
+        return unscored
+    end = to_instant(end)
+    trend, cutoff = trend.filter(F.col("week") < F.lit(end)), end - dt.timedelta(weeks=4)
+    if trend.filter(F.col("week") < F.lit(cutoff)).isEmpty():
+        return unscored
+    return P.churn_propensity(trend, payers, cutoff, end)[0]
 
 
 def plan_tier_migration(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cadenza.functions.columns import date_key, minutes_from_ms, month_key, week_start_utc
+from cadenza.functions.columns import date_key, minutes_from_ms, month_key, parse_instant, week_start_utc
 from cadenza.functions.skew import spread_join
 from cadenza.operators import analytics as A
 from cadenza.operators import gold as G
@@ -345,3 +345,14 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     assert sum(sizes) == 30000
     assert max(plain_sizes) > 10000
     assert max(sizes) < 0.25 * 30000
+
+
+def test_dates_without_a_time_are_utc_midnight_in_any_session_zone(spark):
+    texts = ["2024-01-05", "2024-1-5", "2024-01-05 00:00:00", "2024-01-05T02:00:00+02", "2024-01-05 00:00:00Z"]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        micros = spark.createDataFrame([(t,) for t in [*texts, "2024-13-05"]], "t string").select(F.unix_micros(parse_instant("t"))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [r[0] for r in micros] == [1_704_412_800_000_000] * len(texts) + [None]

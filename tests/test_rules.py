@@ -236,11 +236,19 @@ def test_spread_join_equals_a_plain_join_with_a_hot_key(spark):
 
 def test_dense_key_equals_global_row_number(spark):
     df = spark.range(0, 5000).select((F.col("id") * 37 % 4999).alias("a"), (F.col("id") % 3).alias("b")).distinct()
-    got = dense_key(df, "sk", ["a", "b"], rows_per_bucket=400)
+    got = dense_key(df, "sk", ["a", "b"], buckets=13)
     want = df.withColumn("sk", F.row_number().over(Window.orderBy("a", "b")).cast("int"))
     assert sorted(tuple(r) for r in got.select("a", "b", "sk").collect()) == sorted(tuple(r) for r in want.collect())
 
 
+def test_one_far_off_id_leaves_numbering_balanced(spark):
+    df = spark.range(0, 5000).select("id").union(spark.createDataFrame([(2**62,), (-(2**62),)], "id long"))
+    got = dense_key(df, "sk", ["id"], buckets=10)
+    assert [r["sk"] for r in got.orderBy("id").collect()] == list(range(1, 5003))
+    sizes = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 3000 and dense_key(df.filter("false"), "sk", ["id"]).isEmpty()
+
+
 def _star_for_ranks(spark, minutes):
     fact = spark.createDataFrame(
         [(i, ts(2024, 1, 1), sk, 1, None, 20240101, Decimal(m), 1, 0) for i, (sk, m) in enumerate(minutes)],

@@ -2,6 +2,7 @@
 
     python -m cadenza build   SOURCES WAREHOUSE            land, append raw deliveries, load silver, rebuild star
     python -m cadenza load    SOURCES WAREHOUSE            append raw deliveries, load silver, refresh touched days
+    python -m cadenza follow  SOURCES WAREHOUSE            take in what came since the last call: plays, switches, erasures
     python -m cadenza refresh WAREHOUSE START END          replace the fact rows of [START, END)
     python -m cadenza purge   SOURCES WAREHOUSE            erase the plays named in purge_requests
     python -m cadenza report  WAREHOUSE NAME [OUTPUT]      run a named report over the stored tables, show it or write it
@@ -21,6 +22,7 @@ from cadenza.plans import warehouse as W
 from cadenza.session import apply_recommended
 from cadenza.sources.readers import Sources
 from cadenza.sources.store import Store
+from cadenza.streaming import continuous
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -32,6 +34,9 @@ def main(argv: list[str] | None = None) -> None:
     load = sub.add_parser("load")
     load.add_argument("sources")
     load.add_argument("warehouse")
+    follow = sub.add_parser("follow")
+    follow.add_argument("sources")
+    follow.add_argument("warehouse")
     refresh = sub.add_parser("refresh")
     refresh.add_argument("warehouse")
     refresh.add_argument("start")
@@ -51,6 +56,8 @@ def main(argv: list[str] | None = None) -> None:
         q.full_build(Store(spark, args.warehouse), Sources(spark, args.sources))
     elif args.command == "load":
         W.daily_load(Store(spark, args.warehouse), Sources(spark, args.sources).raw_deliveries)
+    elif args.command == "follow":
+        continuous.follow(Store(spark, args.warehouse, continuous.TABLES), args.sources)
     elif args.command == "refresh":
         W.refresh_window(Store(spark, args.warehouse), args.start, args.end)
     elif args.command == "purge":

@@ -112,14 +112,19 @@ def flag_late(typed: DataFrame, threshold: dt.timedelta = LATE_AFTER) -> DataFra
     return typed.withColumn("is_late", delay > F.lit(limit_us))
 
 
-def dedup_latest(flagged: DataFrame, key: str = "event_id") -> DataFrame:
+def newest_copies(flagged: DataFrame, key: str = "event_id") -> DataFrame:
     """One row per ``key``: the copy with the latest ``ingested_at``, ties to the greater ``bronze_id``.
 
     The per-key top-1 is planned as a window group limit: each task keeps only
     its best row per key before the final pick.
     """
     w = Window.partitionBy(key).orderBy(F.col("ingested_at").desc(), F.col("bronze_id").desc())
-    return flagged.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank", "bronze_id")
+    return flagged.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
+
+def dedup_latest(flagged: DataFrame, key: str = "event_id") -> DataFrame:
+    """The newest copy per ``key``, without its ``bronze_id``."""
+    return newest_copies(flagged, key).drop("bronze_id")
 
 
 def clean_events(bronze: DataFrame, late_after: dt.timedelta = LATE_AFTER) -> DataFrame:

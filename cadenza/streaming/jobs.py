@@ -38,14 +38,18 @@ STREAMS = "_stream_epochs"
 
 def _done(store: Store, stream: str, epoch: int) -> bool:
     """Whether this stream (identified by its checkpoint folder) already committed ``epoch``."""
-    return any(p.note == f"{stream}#{epoch}" for p in store.notes(STREAMS))
+    return any(int(p.note.rpartition("#")[2]) >= epoch for p in store.notes(STREAMS) if p.note.rpartition("#")[0] == stream)
 
 
-def _epoch_note(stream: str, epoch: int, parts: list[Part] = ()) -> dict[str, Change]:
-    """The change that records an epoch as committed, with the parts it added."""
+def _epoch_note(store: Store, stream: str, epoch: int, parts: list[Part] = ()) -> dict[str, Change]:
+    """The change that records an epoch as committed, with the parts it added.
+
+    It takes the place of the stream's last note, as only the newest epoch can be replayed; so notes don't pile up.
+    """
     note = f"{stream}#{epoch}"
+    others = [p for p in store.parts(STREAMS) if p.note.rpartition("#")[0] != stream]
     added = [Part(STREAMS, p.path, p.month_key, note) for p in parts]
-    return {STREAMS: Change([*added, Part(STREAMS, None, None, note)], "append")}
+    return {STREAMS: Change([*others, *added, Part(STREAMS, None, None, note)], "replace")}
 
 
 def feed_dir(store: Store, table: str) -> str:
@@ -111,7 +115,7 @@ def ingest_raw_stream(store: Store, raw_stream: DataFrame, checkpoint: str, stre
         # A later batch load must not read these rows again: an erased play would come back.
         bronze_parts = [replace(p, note=W.LOADED) for p in bronze_parts]
         store.commit(
-            {"bronze": Change(bronze_parts, "append"), "silver": Change(silver_parts, "append"), **_epoch_note(stream, epoch, silver_parts)}
+            {"bronze": Change(bronze_parts, "append"), "silver": Change(silver_parts, "append"), **_epoch_note(store, stream, epoch, silver_parts)}
         )
         publish_feed(store, "silver", store.read_parts("silver", silver_parts), epoch, stream)
 
@@ -150,7 +154,7 @@ def maintain_fact_stream(store: Store, silver_changes: DataFrame, checkpoint: st
         if _done(store, stream, epoch):
             return
         days = [r["d"] for r in batch.select(utc_date("started_at").alias("d")).distinct().collect()]
-        W.refresh_days(store, days, extra=_epoch_note(stream, epoch))
+        W.refresh_days(store, days, extra=_epoch_note(store, stream, epoch))
 
     return (
         silver_changes.writeStream.foreachBatch(per_batch)
@@ -176,7 +180,7 @@ def _merge_result(store: Store, table: str, updates: DataFrame, keys: list[str],
     """Replace the rows of ``keys`` present in ``updates`` (update-mode output) and note the epoch."""
     current = store.read(table)
     merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    store.commit({table: Change(store.stage(table, merged), "replace"), **_epoch_note(stream, epoch)})
+    store.commit({table: Change(store.stage(table, merged), "replace"), **_epoch_note(store, stream, epoch)})
 
 
 WEEKLY = SC._schema(("user_id", SC.LONG), ("week", SC.TS), ("plays", SC.LONG), ("minutes", SC.T.DecimalType(20, 2)))
@@ -281,7 +285,7 @@ def quarantine_stream(store: Store, raw_stream: DataFrame, checkpoint: str, stre
     def per_batch(batch: DataFrame, epoch: int) -> None:
         store.refresh()
         if not _done(store, stream, epoch):
-            store.commit({"stream_quarantine": Change(store.stage("stream_quarantine", batch), "append"), **_epoch_note(stream, epoch)})
+            store.commit({"stream_quarantine": Change(store.stage("stream_quarantine", batch), "append"), **_epoch_note(store, stream, epoch)})
 
     return (
         rejected.writeStream.foreachBatch(per_batch)

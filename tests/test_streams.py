@@ -44,12 +44,21 @@ def test_quarantine_stream_restart_neither_loses_nor_repeats(spark, small_dir):
 
 def test_a_replayed_epoch_is_skipped(spark, small_dir):
     store = _quarantine_store(spark)
-    store.commit(J._epoch_note("some-checkpoint", 0))
+    store.commit(J._epoch_note(store, "some-checkpoint", 0))
     assert J._done(store, "some-checkpoint", 0)
     assert not J._done(store, "some-checkpoint", 1)
     assert not J._done(store, "other-checkpoint", 0)
 
 
+def test_a_stream_keeps_one_note(spark):
+    store = _quarantine_store(spark)
+    for epoch in range(3):
+        store.commit(J._epoch_note(store, "a", epoch))
+    store.commit(J._epoch_note(store, "b", 0))
+    assert len(store.notes(J.STREAMS)) == 2
+    assert J._done(store, "a", 2) and not J._done(store, "a", 3) and not J._done(store, "b", 1)
+
+
 def test_a_source_may_be_a_file_or_a_folder(spark, small_dir):
     folder = tempfile.mkdtemp(prefix="layout-")
     spark.read.parquet(f"{small_dir}/raw_deliveries.parquet").repartition(3).write.parquet(f"{folder}/raw_deliveries.parquet")

@@ -1,8 +1,8 @@
 """Licence notices in texts, by phrases and by a positional index over notice templates.
 
-The index holds the rarest words of each template, as the corpus itself counts them. A text that has such words
-votes for the place where each template would start; where votes agree, the template is laid over the text. It
-counts when enough words match and the phrase that makes the notice binding stands where it should.
+The index holds the rarest words of each template, as the corpus itself counts them. Where two such words stand in a text
+as far apart as in the template, or nearly so, the template is laid over the text. It counts when enough words match in
+order and the phrases that make out the licence stand there unbroken. So comment marks within a notice don't hide it.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,24 +20,32 @@ from pyspark.sql import functions as F
 #: Phrases that name a licence by themselves, with its label.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Label, notice, and the phrase in it that must be there.
+#: Label, notice, and the phrases in it that must be there.
 TEMPLATES = [
-    ("mit", "released under the mit license", "mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "permission is hereby granted free of charge"),
-    ("apache", "licensed under the apache license version 2 0", "apache license version 2"),
-    ("gpl", "this work is licensed under the gnu general public license version 3", "gnu general public license"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", "gnu general public license"),
-    ("lgpl", "under the terms of the gnu lesser general public license", "lesser general public license"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "redistribution and use in source and binary forms"),
-    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "permission to use copy modify"),
-    ("mpl", "this source code form is subject to the terms of the mozilla public license", "mozilla public license"),
-    ("cc-by", "licensed under cc by 4 0", "cc by 4"),
-    ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
-    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    ("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd"),
-    ("cc0", "this work is released under cc0 1 0 universal public domain dedication", "public domain dedication"),
-    ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software released into the public domain"),
-    ("all-rights-reserved", "all rights reserved", "all rights reserved"),
+    ("mit", "released under the MIT License", "mit license"),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "permission is hereby granted free of charge"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.", "copies or substantial portions of the software"),
+    ("apache", "Licensed under the Apache License, Version 2.0", "apache license version 2"),
+    ("apache", "You may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0", "apache org licenses"),
+    ("gpl", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License", "gnu general public license"),
+    ("gpl-2", "This work is licensed under the GNU General Public License version 2", "general public license version 2"),
+    ("gpl-2", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version", "gnu general public license", "version 2"),
+    ("gpl-3", "This work is licensed under the GNU General Public License version 3", "general public license version 3"),
+    ("gpl-3", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version", "gnu general public license", "version 3"),
+    ("lgpl", "under the terms of the GNU Lesser General Public License", "lesser general public license"),
+    ("agpl", "under the terms of the GNU Affero General Public License", "affero general public license"),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", "redistribution and use in source and binary forms"),
+    ("bsd-3", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.", "endorse or promote products"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted", "permission to use copy modify"),
+    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License", "mozilla public license"),
+    ("mpl", "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.", "copy of the mpl"),
+    ("cc-by", "licensed under CC BY 4.0", "cc by 4"),
+    ("cc-by-sa", "licensed under CC BY-SA 4.0", "cc by sa"),
+    ("cc-by-nc", "licensed under CC BY-NC 4.0", "cc by nc"),
+    ("cc-by-nd", "licensed under CC BY-ND 4.0", "cc by nd"),
+    ("cc0", "This work is released under CC0 1.0 Universal Public Domain Dedication", "public domain dedication"),
+    ("unlicense", "This is free and unencumbered software released into the public domain.", "unencumbered software released into the public domain"),
+    ("all-rights-reserved", "All rights reserved", "all rights reserved"),
 ]
 
 #: Bytes of words become themselves, A-Z in lower case, all others a space.
@@ -52,9 +61,9 @@ def _texts(batch: pa.RecordBatch, column: int) -> list[bytes]:
     return pc.fill_null(batch.column(column).cast(pa.binary()), b"").to_pylist()
 
 
-def word_rarity(documents: DataFrame, templates: list[tuple[str, str, str]]) -> dict[bytes, float]:
+def word_rarity(documents: DataFrame, templates: list[tuple[str, ...]]) -> dict[bytes, float]:
     """The inverse document frequency, over all documents, of every word of the templates."""
-    vocabulary = {w for _, notice, _ in templates for w in folded_words(notice.encode())}
+    vocabulary = {w for _, notice, *_ in templates for w in folded_words(notice.encode())}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
@@ -71,42 +80,60 @@ def word_rarity(documents: DataFrame, templates: list[tuple[str, str, str]]) ->
 
 
 class NoticeIndex:
-    """Positional postings of the ``rare`` rarest words of each template."""
-
-    def __init__(self, templates: list[tuple[str, str, str]], rarity: dict[bytes, float], rare: int = 3) -> None:
-        self.notices, self.postings = [], {}
-        for label, notice, phrase in templates:
-            words, key = folded_words(notice.encode()), folded_words(phrase.encode())
-            place = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
-            for word in sorted(set(words), key=lambda w: (-rarity[w], w))[:rare]:
+    """Positional postings of the rarest words of each template.
+
+    So many words of a template are posted that two of them are left in any text that matches well enough.
+    """
+
+    def __init__(self, templates: list[tuple[str, ...]], rarity: dict[bytes, float], least: float) -> None:
+        self.notices, self.postings, self.least = [], {}, least
+        for label, notice, *phrases in templates:
+            words = folded_words(notice.encode())
+            missing = int((1 - least) * len(words))
+            for word in sorted(set(words), key=lambda w: (-rarity[w], w))[: missing + 2]:
                 for i, other in enumerate(words):
                     if other == word:
                         self.postings.setdefault(word, []).append((len(self.notices), i))
-            self.notices.append((label, words, place, key))
+            self.notices.append((label, words, missing, [b" " + phrase.encode() + b" " for phrase in phrases]))
         self.words = frozenset(self.postings)
 
-    def find(self, words: list[bytes], least: float) -> list[tuple[str, int, int, float]]:
+    def find(self, words: list[bytes]) -> list[tuple[str, int, int, float]]:
         """``(label, first word, end word, share of words matched)`` of each notice that stands in the text."""
         if self.words.isdisjoint(words):
             return []
-        starts = {(n, at - i) for at, word in enumerate(words) if word in self.words for n, i in self.postings[word]}
-        found = []
-        for n, start in sorted(starts):
-            label, notice, place, key = self.notices[n]
-            if start + place >= 0 and words[start + place : start + place + len(key)] == key:
-                match = sum(a == b for a, b in zip(notice[max(0, -start) :], words[max(0, start) : start + len(notice)])) / len(notice)
-                if match >= least:
-                    found.append((label, max(0, start), min(len(words), start + len(notice)), match))
+        starts = sorted((n, at - i, i) for at, word in enumerate(words) if word in self.words for n, i in self.postings[word])
+        found, last, end = [], None, 0
+        for (n, start, i), (other, near, j) in zip(starts, starts[1:]):
+            if n != last:
+                last, end = n, 0
+            # Two different words of one template agree on where it begins, but for words put in or left out.
+            if n == other and i != j and near - start <= self.notices[n][2]:
+                notice = self._aligned(n, words, start)
+                if notice and notice[1] >= end:
+                    found.append(notice)
+                    end = notice[2]
         return found
 
+    def _aligned(self, n: int, words: list[bytes], start: int) -> tuple[str, int, int, float] | None:
+        """The template laid over the text around ``start``; words put in between cost nothing but their own place."""
+        label, notice, slack, phrases = self.notices[n]
+        first = max(0, start - slack)
+        window = words[first : max(0, start + len(notice) + 2 * slack)]
+        text = b" " + b" ".join(window) + b" "
+        if not all(phrase in text for phrase in phrases):
+            return None
+        blocks = [b for b in SequenceMatcher(None, notice, window, autojunk=False).get_matching_blocks() if b.size]
+        match = sum(b.size for b in blocks) / len(notice)
+        return (label, first + blocks[0].b, first + blocks[-1].b + blocks[-1].size, match) if match >= self.least else None
+
 
-def find_licenses(documents: DataFrame, least: float = 0.75, templates: list[tuple[str, str, str]] = TEMPLATES) -> DataFrame:
+def find_licenses(documents: DataFrame, least: float = 0.75, templates: list[tuple[str, ...]] = TEMPLATES) -> DataFrame:
     """``(doc_id, n_words, phrases, notices)``: where phrases and notices stand in each text, counted in words.
 
     ``phrases``: ``(label, start)`` of every place of a phrase of ``PHRASES``. ``notices``: ``(label, start, end,
     match)`` of every template of which at least the share ``least`` of the words match. A null text has no words.
     """
-    index = NoticeIndex(templates, word_rarity(documents, templates))
+    index = NoticeIndex(templates, word_rarity(documents, templates), least)
     phrases = [(b" " + phrase.encode() + b" ", label) for phrase, label in PHRASES.items()]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +149,7 @@ def find_licenses(documents: DataFrame, least: float = 0.75, templates: list[tup
                         at = joined.find(phrase, at + 1)
                 counts.append(len(words))
                 places.append(own)
-                notices.append([dict(zip(("label", "start", "end", "match"), x)) for x in index.find(words, least)])
+                notices.append([dict(zip(("label", "start", "end", "match"), x)) for x in index.find(words)])
             place = pa.struct([("label", pa.string()), ("start", pa.int64())])
             notice = pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("match", pa.float64())])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(places, pa.list_(place)), pa.array(notices, pa.list_(notice))], ["doc_id", "n_words", "phrases", "notices"])

@@ -203,3 +203,13 @@ def test_licences_by_phrase_and_by_notice(spark):
     assert [p["start"] for p in found[0]["phrases"]] == [3, 5]
     assert "cc-by-nc" in {n["label"] for n in found[1]["notices"]} and not found[1]["phrases"]
     assert not found[2]["notices"] and found[3]["n_words"] == 0
+
+
+def test_notices_with_words_put_in_and_versions_told_apart(spark):
+    gpl = "dnl under the terms of the GNU General Public License as published by\ndnl the Free Software Foundation; either version {} of the License, or\ndnl (at your option) any later version."
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a\ndnl copy of this software and associated documentation files"
+    lesser = "under the terms of the GNU Lesser General Public License"
+    texts = [gpl.format(2), gpl.format(3), grant, lesser, "word " * 3000 + grant + " word" * 3000 + " " + grant, "granted to any person, free of charge: a copy of the software", grant[:60], ""]
+    found = {r["doc_id"]: r["notices"] for r in find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [{n["label"] for n in found[i]} for i in range(8)] == [{"gpl-2"}, {"gpl-3"}, {"mit"}, {"lgpl"}, {"mit"}, set(), set(), set()]
+    assert [(n["start"], n["end"], n["match"]) for n in found[4]] == [(3000, 3021, 1.0), (6021, 6042, 1.0)]

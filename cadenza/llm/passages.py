@@ -20,6 +20,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,6 +95,11 @@ class Windows:
         self.symbols, self.opens = symbols[~pair], np.append(opens[~pair], True)
 
 
+def _in_order(table: pa.Table) -> pa.Table:
+    """The documents of a part in an order that depends on them alone: Spark may deliver them in another one each time."""
+    return table.take(pc.sort_indices(table, [("doc_id", "ascending"), ("text", "ascending")]))
+
+
 def _split(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of all words, where each text's words start, and the first words of all windows."""
     words, starts = word_hashes(*flat(table["text"]), False)
@@ -184,6 +190,7 @@ def without_repeated_passages(documents: DataFrame, width: int = 35, part_bytes:
         return _table(_sent(symbols(*_split(table, width)).symbols, table["part"][0].as_py(), shards)[0], ["shard", "part", "base", "names"])
 
     def send_windows(table: pa.Table, found: pa.Table) -> pa.Table:
+        table = _in_order(table)
         (words, starts, at), part = _split(table, width), table["part"][0].as_py()
         counted = symbols(words, starts, at)
         alone = np.append(0, np.cumsum(~_shared(found, _sent(counted.symbols, part, shards)[1])))
@@ -197,6 +204,7 @@ def without_repeated_passages(documents: DataFrame, width: int = 35, part_bytes:
         return _table(rows, ["shard", "part", "base", "names"])
 
     def remove(table: pa.Table, found: pa.Table) -> pa.Table:
+        table = _in_order(table)
         own = {base: packed for base, packed in zip(found["base"].to_pylist(), found["found"].to_pylist()) if base < 0}
         at = _unpack(own[-1])[_shared(found, np.frombuffer(own[-2], "<u4").astype(np.int64))]
         texts = [(text or "").encode().split() for text in table["text"].to_pylist()]

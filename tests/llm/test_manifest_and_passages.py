@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +63,26 @@ def test_repeated_passages_go_wherever_they_stand(spark, documents, nothing, row
     assert without_repeated_passages(nothing).count() == 0
 
 
+def test_passages_of_documents_that_arrive_in_another_order_each_time(spark):
+    passage = " ".join(f"p{i}" for i in range(12))
+    rows = [(i // 2, f"{' '.join(f'w{i}x{j}' for j in range(i % 7))} {passage if i % 3 else ''} end{i}") for i in range(60)]
+
+    def shuffled(batches):
+        for batch in batches:
+            order = list(range(batch.num_rows))
+            random.SystemRandom().shuffle(order)
+            yield batch.take(pa.array(order))
+
+    schema = "doc_id long, text string"
+    documents = spark.createDataFrame(rows, schema).coalesce(1).mapInArrow(shuffled, schema)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        found = without_repeated_passages(documents, 9, 900).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert sorted(map(tuple, found), key=str) == _plain_passages(rows, 9)
+
+
 def test_passages_of_few_different_words(spark):
     draw = random.Random(2)
     rows = [(i % 50, " ".join(draw.choice("ab" if i % 2 else "abcdefgh") for _ in range(draw.randrange(60)))) for i in range(60)]

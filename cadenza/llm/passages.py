@@ -20,11 +20,10 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadenza.llm.recurrence import FOUND, SENT, as_table, in_order, pack, repeated, sent, shared_names, unpack
 from cadenza.llm.textops import flat, mix, word_hashes
 
 #: Rounds before symbols are counted; they then stand for about three words.
@@ -95,11 +94,6 @@ class Windows:
         self.symbols, self.opens = symbols[~pair], np.append(opens[~pair], True)
 
 
-def _in_order(table: pa.Table) -> pa.Table:
-    """The documents of a part in an order that depends on them alone: Spark may deliver them in another one each time."""
-    return table.take(pc.sort_indices(table, [("doc_id", "ascending"), ("text", "ascending")]))
-
-
 def _split(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of all words, where each text's words start, and the first words of all windows."""
     words, starts = word_hashes(*flat(table["text"]), False)
@@ -107,66 +101,6 @@ def _split(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return words, starts, np.flatnonzero(np.arange(len(words)) + width <= upto)
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Ascending numbers below 2**32, compressed."""
-    return zstandard.compress(np.diff(values, prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    raw = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    return np.cumsum(np.ascontiguousarray(raw.reshape(4, -1).T).view("<u4").ravel().astype(np.int64))
-
-
-_SENT = "shard long, part long, base long, names binary"
-_FOUND = "part long, base long, found binary"
-
-
-def _table(rows: list[tuple], names: list[str]) -> pa.Table:
-    kinds = [pa.binary() if name in ("names", "found") else pa.int64() for name in names]
-    return pa.table([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names)
-
-
-def _sent(names: np.ndarray, part: int, shards: int) -> tuple[list[tuple], np.ndarray]:
-    """Rows with the distinct names for each shard, and which of the distinct names each name is.
-
-    The lowest bit of a sent name says that it occurs more than once in this part.
-    """
-    distinct, which, counts = np.unique(names | np.uint64(1), return_inverse=True, return_counts=True)
-    distinct = distinct ^ (counts == 1).astype(np.uint64)
-    shard = ((distinct >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-    cuts = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(shard))
-    return [(int(shard[a]), part, a, distinct[a:b].tobytes()) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())], which
-
-
-def _repeated(table: pa.Table) -> pa.Table:
-    """For each part the places, in its list of distinct names, of those that occur more than once in the corpus."""
-    parts, bases, packs = (table[name].to_pylist() for name in ("part", "base", "names"))
-    if table["shard"][0].as_py() < 0:
-        return _table(list(zip(parts, bases, packs)), ["part", "base", "found"])
-    sizes = np.array([len(p) // 8 for p in packs])
-    names = np.frombuffer(b"".join(packs), np.uint64)
-    order = np.argsort(names)
-    same = names[order][1:] | np.uint64(1)
-    same = same == (names[order][:-1] | np.uint64(1))
-    shared = names & np.uint64(1) == 1
-    shared[order[1:][same]] = shared[order[:-1][same]] = True
-    ends, rows = np.cumsum(sizes), []
-    for part, base, a, b in zip(parts, bases, (ends - sizes).tolist(), ends.tolist()):
-        found = np.flatnonzero(shared[a:b])
-        if len(found):
-            rows.append((part, 0, _pack(found + base)))
-    return _table(rows, ["part", "base", "found"])
-
-
-def _shared(found: pa.Table, which: np.ndarray) -> np.ndarray:
-    """Which names are shared, by the places that the shards sent back."""
-    shared = np.zeros(int(which.max(initial=-1)) + 1, bool)
-    for base, packed in zip(found["base"].to_pylist(), found["found"].to_pylist()):
-        if base >= 0:
-            shared[_unpack(packed)] = True
-    return shared[which]
-
-
 def without_repeated_passages(documents: DataFrame, width: int = 35, part_bytes: int = 4 << 20) -> DataFrame:
     """``(doc_id, n_words, n_removed, kept)``: each text without the passages that also stand elsewhere.
 
@@ -187,26 +121,26 @@ def without_repeated_passages(documents: DataFrame, width: int = 35, part_bytes:
         return windows
 
     def send_symbols(table: pa.Table) -> pa.Table:
-        return _table(_sent(symbols(*_split(table, width)).symbols, table["part"][0].as_py(), shards)[0], ["shard", "part", "base", "names"])
+        return as_table(sent(symbols(*_split(table, width)).symbols, table["part"][0].as_py(), shards)[0], ["shard", "part", "base", "names"])
 
     def send_windows(table: pa.Table, found: pa.Table) -> pa.Table:
-        table = _in_order(table)
+        table = in_order(table)
         (words, starts, at), part = _split(table, width), table["part"][0].as_py()
         counted = symbols(words, starts, at)
-        alone = np.append(0, np.cumsum(~_shared(found, _sent(counted.symbols, part, shards)[1])))
+        alone = np.append(0, np.cumsum(~shared_names(found, sent(counted.symbols, part, shards)[1])))
         at = at[alone[counted.last] == alone[counted.first]]
         windows = Windows(words, starts, at, width)
         while (windows.first < windows.last).any():
             windows.compress(True)
-        rows, which = _sent(windows.names, part, shards)
+        rows, which = sent(windows.names, part, shards)
         # The part's own windows travel along, so that they needn't be named again.
-        rows += [(-1 - part, part, -1, _pack(at)), (-1 - part, part, -2, which.astype("<u4").tobytes())]
-        return _table(rows, ["shard", "part", "base", "names"])
+        rows += [(-1 - part, part, -1, pack(at)), (-1 - part, part, -2, which.astype("<u4").tobytes())]
+        return as_table(rows, ["shard", "part", "base", "names"])
 
     def remove(table: pa.Table, found: pa.Table) -> pa.Table:
-        table = _in_order(table)
+        table = in_order(table)
         own = {base: packed for base, packed in zip(found["base"].to_pylist(), found["found"].to_pylist()) if base < 0}
-        at = _unpack(own[-1])[_shared(found, np.frombuffer(own[-2], "<u4").astype(np.int64))]
+        at = unpack(own[-1])[shared_names(found, np.frombuffer(own[-2], "<u4").astype(np.int64))]
         texts = [(text or "").encode().split() for text in table["text"].to_pylist()]
         ends = np.cumsum([len(words) for words in texts])
         edges = np.bincount(at, minlength=ends[-1] + 1) - np.bincount(at + width, minlength=ends[-1] + 1)
@@ -217,8 +151,8 @@ def without_repeated_passages(documents: DataFrame, width: int = 35, part_bytes:
         columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.binary()))]
         return pa.table([table["doc_id"], *columns[:2], columns[2].cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    shared = grouped.applyInArrow(send_symbols, _SENT).groupBy("shard").applyInArrow(_repeated, _FOUND)
-    shared = grouped.cogroup(shared.groupBy("part")).applyInArrow(send_windows, _SENT).groupBy("shard").applyInArrow(_repeated, _FOUND)
+    shared = grouped.applyInArrow(send_symbols, SENT).groupBy("shard").applyInArrow(repeated, FOUND)
+    shared = grouped.cogroup(shared.groupBy("part")).applyInArrow(send_windows, SENT).groupBy("shard").applyInArrow(repeated, FOUND)
     return grouped.cogroup(shared.groupBy("part")).applyInArrow(remove, "doc_id long, n_words long, n_removed long, kept string")
 
 

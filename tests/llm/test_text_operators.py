@@ -16,7 +16,7 @@ from cadenza.llm.fingerprints import edited_likeness, fingerprints, likeness
 from cadenza.llm.licenses import find_licenses
 from cadenza.llm.packing import packed_sequences, plan_slots
 from cadenza.llm.quality_rules import document_statistics
-from cadenza.llm.repeats import repeated_bytes
+from cadenza.llm.repeats import _Runs, repeated_bytes
 from cadenza.llm.secrets import CODES, find_secrets, fit_ratios, labelled_strings, mask_secrets
 from cadenza.llm.shingle_join import alike_pairs, similar_documents
 from cadenza.llm.suffix_array import common_prefixes, suffix_array
@@ -52,6 +52,18 @@ def test_repeated_bytes_go_and_the_first_document_keeps_them(documents, nothing,
     assert repeated_bytes(nothing).count() == 0
 
 
+def test_short_strings_repeat_too(spark, rows):
+    found = repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string"), 16, 700).collect()
+    assert {r["doc_id"]: (r["n_bytes"], bytes(r["kept"])) for r in found} == _without_repeats(rows, 16)
+
+
+def test_texts_that_only_share_frequent_words_have_no_core_in_common():
+    draw = np.random.default_rng(8)
+    texts = [" of the said ".join(draw.bytes(8).hex() for _ in range(20)) for _ in range(200)]
+    core = _Runs(pa.table({"doc_id": range(200), "text": texts}), 50).core
+    assert len(core) > 2000 and len(np.unique(core)) == len(core)
+
+
 def _shingles(text, width):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))} if words else set()

@@ -181,6 +181,14 @@ def test_history_rejects_equal_starts(spark):
         H.build_history(subs, _plans(spark), _accounts(spark)).collect()
 
 
+def test_history_never_sends_all_accounts_through_the_driver(spark):
+    subs = spark.createDataFrame([(10, 1, 2, ts(2023, 1, 1), None, "active")], SUBSCRIPTIONS)
+    accounts = spark.range(5).selectExpr("id AS user_id", "'se' AS country")  # known to be small, so Spark would broadcast it
+    hist = H.build_history(subs, _plans(spark), accounts)
+    assert "Broadcast" not in hist._jdf.queryExecution().executedPlan().toString()
+    assert [r["user_id"] for r in hist.collect()] == [1]
+
+
 def test_apply_then_revert_restores_subscriptions_even_with_a_repeated_plan(spark):
     subs = spark.createDataFrame(
         [

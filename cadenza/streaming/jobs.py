@@ -176,11 +176,14 @@ def streaming_fact_maintenance(spark: SparkSession, source_dir: str) -> DataFram
 
 
 # ------------------------------------------------------------------ running aggregates
-def _merge_result(store: Store, table: str, updates: DataFrame, keys: list[str], stream: str, epoch: int) -> None:
-    """Replace the rows of ``keys`` present in ``updates`` (update-mode output) and note the epoch."""
-    current = store.read(table)
-    merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
-    store.commit({table: Change(store.stage(table, merged), "replace"), **_epoch_note(store, stream, epoch)})
+def _add_totals(store: Store, table: str, added: DataFrame, keys: list[str], stream: str, epoch: int) -> None:
+    """Add the plays and minutes of one micro-batch to the running totals per ``keys``, and note the epoch.
+
+    The totals stand in the table alone. A stream that kept them as its own state would load and save every piece of it
+    in each micro-batch, however few keys there are.
+    """
+    totals = store.read(table).unionByName(added.select(*keys, "plays", "minutes")).groupBy(*keys).agg(F.sum("plays").alias("plays"), F.sum("minutes").alias("minutes"))
+    store.commit({table: Change(store.stage(table, totals), "replace"), **_epoch_note(store, stream, epoch)})
 
 
 WEEKLY = SC._schema(("user_id", SC.LONG), ("week", SC.TS), ("plays", SC.LONG), ("minutes", SC.T.DecimalType(20, 2)))
@@ -189,21 +192,21 @@ TIER_DAILY = SC._schema(("plan_code", SC.STR), ("full_date", SC.DATE), ("plays",
 
 def weekly_minutes_stream(store: Store, silver_stream: DataFrame, checkpoint: str, stream: str | None = None):
     """Running plays and minutes per (user, UTC week); late events update their own week."""
-    agg = silver_stream.groupBy("user_id", week_start_utc("started_at").alias("week")).agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.sum(minutes_from_ms("ms_played")).cast("decimal(20,2)").alias("minutes"),
-    )
 
     stream = stream or checkpoint
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         store.refresh()
-        if not _done(store, stream, epoch):
-            _merge_result(store, "weekly_minutes", batch, ["user_id", "week"], stream, epoch)
+        if _done(store, stream, epoch):
+            return
+        added = batch.groupBy("user_id", week_start_utc("started_at").alias("week")).agg(
+            F.count(F.lit(1)).alias("plays"),
+            F.sum(minutes_from_ms("ms_played")).cast("decimal(20,2)").alias("minutes"),
+        )
+        _add_totals(store, "weekly_minutes", added, ["user_id", "week"], stream, epoch)
 
     return (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(per_batch)
+        silver_stream.writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -224,26 +227,26 @@ def streaming_weekly_minutes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tier_minutes_daily_stream(store: Store, fact_stream: DataFrame, checkpoint: str, stream: str | None = None):
-    """Running plays and minutes per (plan_code, day) of a fact stream joined to the dimensions."""
+    """Running plays and minutes per (plan_code, day) of a fact stream joined to the dimensions.
+
+    Plays are summed per user version and day first, so a hot account reaches the join as a handful of rows.
+    """
     users = store.read("dim_user").select("user_sk", "plan_code")
     days = F.broadcast(store.read("dim_date").select("date_key", "full_date"))
-    agg = (
-        fact_stream.join(users, "user_sk")
-        .join(days, "date_key")
-        .groupBy("plan_code", "full_date")
-        .agg(F.sum("play_count").cast("long").alias("plays"), F.sum("minutes_played").cast("decimal(20,2)").alias("minutes"))
-    )
 
     stream = stream or checkpoint
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         store.refresh()
-        if not _done(store, stream, epoch):
-            _merge_result(store, "tier_daily", batch, ["plan_code", "full_date"], stream, epoch)
+        if _done(store, stream, epoch):
+            return
+        added = batch.groupBy("user_sk", "date_key").agg(
+            F.sum("play_count").cast("long").alias("plays"), F.sum("minutes_played").cast("decimal(20,2)").alias("minutes")
+        )
+        _add_totals(store, "tier_daily", added.join(users, "user_sk").join(days, "date_key"), ["plan_code", "full_date"], stream, epoch)
 
     return (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(per_batch)
+        fact_stream.writeStream.foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

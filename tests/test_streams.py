@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from cadenza.sources.schemas import RAW_DELIVERIES, WAREHOUSE_TABLES
+from cadenza.sources.schemas import RAW_DELIVERIES, SILVER, WAREHOUSE_TABLES
 from cadenza.sources.store import Store
 from cadenza.streaming import jobs as J
 
@@ -69,3 +69,16 @@ def test_a_source_may_be_a_file_or_a_folder(spark, small_dir):
         J._drain(stream.writeStream.foreachBatch(lambda batch, _: seen.append(batch.count())).option("checkpointLocation", tempfile.mkdtemp(prefix="c-")).trigger(availableNow=True).start())
         counts.append(sum(seen))
     assert counts == [whole, whole]
+
+
+def test_running_totals_stand_in_the_table_alone(spark, tmp_path):
+    """Two micro-batches add up, also for a week both of them hold, and the stream keeps no state of its own beside the table."""
+    store = Store(spark, f"{tmp_path}/store", {**WAREHOUSE_TABLES, "weekly_minutes": J.WEEKLY}, new=True)
+    for epoch, ms in enumerate((60000, 120000)):
+        play = spark.range(1).selectExpr("7L AS user_id", "timestamp'2024-01-03 10:00:00' AS started_at", f"{ms} AS ms_played")
+        rows = play.select(*[F.col(f.name) if f.name in play.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in SILVER.fields])
+        J.publish_feed(store, "silver", rows, epoch)
+        changes = J._stream(spark, SILVER, J.feed_dir(store, "silver"), files_per_batch=1)
+        J._drain(J.weekly_minutes_stream(store, changes, f"{tmp_path}/checkpoint"))
+    assert [(r["user_id"], r["plays"], float(r["minutes"])) for r in store.read("weekly_minutes").collect()] == [(7, 2, 3.0)]
+    assert not (tmp_path / "checkpoint" / "state").exists()

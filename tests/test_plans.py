@@ -4,6 +4,8 @@ import re
 
 from cadenza.operators import analytics as A
 from cadenza.operators import gold as G
+from cadenza.operators import history as H
+from cadenza.operators import silver as S
 from cadenza.plans import queries as q
 
 
@@ -45,3 +47,16 @@ def test_silver_is_read_by_month(spark, small_dir):
     store = q.warehouse(spark, small_dir)
     assert {f.split("month_key=")[1][:6] for f in store.read("silver", [202401]).inputFiles()} == {"202401"}
     assert len({f.split("month_key=")[1][:6] for f in store.read("silver").inputFiles()}) >= 4
+
+
+def test_plays_are_sorted_once_to_be_deduplicated_and_not_at_all_to_find_their_plan(spark):
+    plays = spark.range(100).selectExpr("id event_id", "id % 7 user_id", "timestamp_seconds(id) started_at", "timestamp_seconds(id) ingested_at", "id bronze_id")
+    versions = spark.range(7).selectExpr("id user_id", "timestamp_seconds(0) valid_from", "cast(null as timestamp) valid_to")
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        joined, newest = (df._jdf.queryExecution().executedPlan().toString() for df in (H.point_in_time_join(plays, versions), S.newest_copies(plays)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
+    assert "ShuffledHashJoin" in joined and "SortMergeJoin" not in joined.split("ShuffledHashJoin")[0]
+    assert len(re.findall(r"\bSort \[", newest)) == 1

@@ -7,6 +7,7 @@ from cadenza.operators import gold as G
 from cadenza.operators import history as H
 from cadenza.operators import silver as S
 from cadenza.plans import queries as q
+from cadenza.plans import warehouse as W
 
 
 def _plan(df) -> str:
@@ -60,3 +61,15 @@ def test_plays_are_sorted_once_to_be_deduplicated_and_not_at_all_to_find_their_p
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
     assert "ShuffledHashJoin" in joined and "SortMergeJoin" not in joined.split("ShuffledHashJoin")[0]
     assert len(re.findall(r"\bSort \[", newest)) == 1
+
+
+def test_plays_that_the_fact_lacks_are_looked_for_once(spark, small_dir, tmp_path, monkeypatch):
+    store = q.warehouse(spark, small_dir).fork(str(tmp_path / "append"))
+    fact = store.read("fact")
+    store.write("fact", fact.filter("event_id % 5 > 0"))
+    resolved, recompute = [], W.recompute
+    monkeypatch.setattr(W, "recompute", lambda to, plays: resolved.append(plays) or recompute(to, plays))
+    W.append_facts(store)
+    assert "Join" not in resolved[0]._jdf.queryExecution().executedPlan().toString()
+    assert resolved[0].count() == fact.filter("event_id % 5 = 0").count() + q.missing_events(spark, small_dir).count()
+    assert store.read("fact").exceptAll(fact).isEmpty() and fact.exceptAll(store.read("fact")).isEmpty()

@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from cadenza.operators import propensity
 from cadenza.plans import queries as q
 from cadenza.plans import warehouse as W
 from cadenza.sources.readers import Sources
@@ -72,3 +73,10 @@ def test_a_purge_works_in_a_folder_with_spaces(spark, small_dir):
     erased = _ids(store.read("fact").orderBy("event_id").limit(2))
     W.purge_events(store, spark.createDataFrame([(i,) for i in erased], "event_id long"))
     assert len(erased) == 2 and not erased & _ids(store.read("fact"))
+
+
+def test_churn_scores_read_a_stored_trend(spark, small_dir, monkeypatch):
+    read, score = [], propensity.churn_propensity
+    monkeypatch.setattr(propensity, "churn_propensity", lambda trend, *rest: read.extend(trend.inputFiles()) or score(trend, *rest))
+    q.churn_propensity(spark, small_dir)
+    assert read and all("/weekly-trend-" in f for f in read)

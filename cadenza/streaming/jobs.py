@@ -165,12 +165,16 @@ def maintain_fact_stream(store: Store, silver_changes: DataFrame, checkpoint: st
 
 
 def streaming_fact_maintenance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact kept current while raw deliveries stream into silver; equals a build over the final silver."""
+    """The fact kept current while raw deliveries stream into silver; equals a build over the final silver.
+
+    A micro-batch takes all silver rows that wait, however many files they stand in, because each one rewrites the months
+    it touches.
+    """
     store, sources = _silver_after_load_one(spark, source_dir, "stream-fact")
     W.rebuild_star(store, sources)
     raw = source_stream(spark, source_dir, "raw_deliveries", RAW_DELIVERIES)
     _drain(ingest_raw_stream(store, raw, f"{store.root}/_checkpoints/silver_ingest"))
-    changes = _stream(spark, SILVER, feed_dir(store, "silver"), files_per_batch=1)
+    changes = _stream(spark, SILVER, feed_dir(store, "silver"))
     _drain(maintain_fact_stream(store, changes, f"{store.root}/_checkpoints/fact_maintenance"))
     return store.read("fact")
 

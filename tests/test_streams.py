@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from cadenza.plans import warehouse as W
 from cadenza.sources.schemas import RAW_DELIVERIES, SILVER, WAREHOUSE_TABLES
 from cadenza.sources.store import Store
 from cadenza.streaming import jobs as J
@@ -82,3 +83,10 @@ def test_running_totals_stand_in_the_table_alone(spark, tmp_path):
         J._drain(J.weekly_minutes_stream(store, changes, f"{tmp_path}/checkpoint"))
     assert [(r["user_id"], r["plays"], float(r["minutes"])) for r in store.read("weekly_minutes").collect()] == [(7, 2, 3.0)]
     assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_waiting_silver_rows_refresh_the_fact_once(spark, small_dir, monkeypatch):
+    refreshed, refresh = [], W.refresh_days
+    monkeypatch.setattr(W, "refresh_days", lambda store, days, **more: refreshed.append(days) or refresh(store, days, **more))
+    J.streaming_fact_maintenance(spark, small_dir)
+    assert len(refreshed) == 1
